@@ -1,0 +1,30 @@
+"""Joins against the small dimension tables (instrument list, vendor codes).
+
+A dimension is broadcast only after its row count has been checked against a
+bound; a list that outgrows the bound is joined by shuffle instead, so a
+wrong assumption about its size costs speed, never an executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every task: a few MB for instrument rows.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
+    large ``dim`` turns out to be.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
+def listed_symbols(instruments: DataFrame) -> DataFrame:
+    """Distinct listed symbols, ready to join against ticks."""
+    return bounded_broadcast(instruments.select("symbol").distinct())
