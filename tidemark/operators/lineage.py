@@ -24,32 +24,39 @@ def interval_counts(messages: DataFrame, width: str = "5 seconds", time_col: str
     )
 
 
-def running_total(counts: DataFrame, value_col: str, time_col: str, out_col: str) -> DataFrame:
-    """Running sum of ``value_col`` in ``time_col`` order, computed per day.
-
-    Each day is summed in its own window partition; the totals of earlier days
-    (one row per day) are then added. No step holds more than a day of rows.
+def running_aggregate(
+    rows: DataFrame, value_col: str, order_col: str, out_col: str, how: str = "sum", include_current: bool = True
+) -> DataFrame:
+    """Running sum or max of ``value_col`` in ``order_col`` order, computed per
+    UTC day of ``order_col``.
+
+    Each day is accumulated in its own window partition, then the totals of
+    earlier days (one row per day) are added, so no step holds more than one
+    day of rows. With ``include_current=False`` each row gets the figure of
+    the rows strictly before it.
     """
-    day = utc_date(F.col(time_col))
-    with_day = counts.withColumn("_day", day)
+    agg = {"sum": F.sum, "max": F.max}[how]
+    combine = (lambda a, b: a + b) if how == "sum" else (lambda a, b: F.greatest(a, b))
+    empty = F.lit(0) if how == "sum" else F.lit(None)
+    last = 0 if include_current else -1
+    with_day = rows.withColumn("_day", utc_date(F.col(order_col)))
     within = with_day.withColumn(
-        "_within", F.sum(value_col).over(Window.partitionBy("_day").orderBy(time_col))
+        "_within",
+        agg(value_col).over(Window.partitionBy("_day").orderBy(order_col).rowsBetween(Window.unboundedPreceding, last)),
     )
-    per_day = with_day.groupBy("_day").agg(F.sum(value_col).alias("_day_total"))
+    per_day = with_day.groupBy("_day").agg(agg(value_col).alias("_day_figure"))
     before = per_day.withColumn(
-        "_before",
-        F.coalesce(F.sum("_day_total").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
+        "_before", agg("_day_figure").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_day", "_before")
-    return within.join(before, "_day").withColumn(out_col, F.col("_within") + F.col("_before")).drop(
-        "_day", "_within", "_before"
-    )
+    joined = within.join(before, "_day")
+    figure = F.coalesce(combine(F.col("_within"), F.col("_before")), F.col("_within"), F.col("_before"), empty)
+    return joined.withColumn(out_col, figure).drop("_day", "_within", "_before")
 
 
 def ingest_rate(messages: DataFrame, width: str = "5 seconds") -> DataFrame:
     """Messages per second in each interval of broker time, with the running total."""
     counts = interval_counts(messages, width).withColumn("rate", F.col("messages") / F.lit(interval_seconds(width)))
-    return running_total(counts, "messages", "window_start", "running_total").select(
+    return running_aggregate(counts, "messages", "window_start", "running_total").select(
         "window_start", "window_end", "messages", "rate", F.col("running_total").cast("bigint").alias("running_total")
     )
 

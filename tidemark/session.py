@@ -14,6 +14,7 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,12 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Streams, checkpoints and lineage-cutting writes go below it; a folder on
-    one machine's local disk would not survive the loss of that machine.
+    one machine's local disk would not survive the loss of that machine. When
+    the session names no such folder, the table warehouse (shared by
+    definition) holds them instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder every executor can reach")
-    return path
+    if path:
+        return path
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir names a shared folder")
+    return os.path.join(warehouse, "_tidemark_work")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -59,6 +59,16 @@ def stream_messages(
     return reader.schema(MESSAGE_SCHEMA).load(path)
 
 
+def stream_feed(spark: SparkSession, source_dir: str, options: dict | None = None) -> DataFrame:
+    """The message-log table of a folder of input tables, read as a stream.
+
+    A file stream watches a folder; the file-name filter picks the log's
+    files out of it.
+    """
+    opts = {"pathGlobFilter": f"{FEED_TABLE}.parquet", **(options or {})}
+    return stream_messages(spark, source_dir, "parquet", opts)
+
+
 def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_messages(spark, table_path(source_dir, FEED_TABLE))
 
