@@ -46,14 +46,14 @@ def tick(symbol="AAA", t="2025-03-03 03:45:00", ltp=100.0, volume=10, **kw):
     """One clean-tick dict with derived fields filled in."""
     from datetime import date
 
-    bid = kw.pop("bid", round(ltp - 0.02, 2))
-    ask = kw.pop("ask", round(ltp + 0.02, 2))
+    bid = kw.pop("bid", round(ltp - 0.02, 2) if ltp is not None else 1.0)
+    ask = kw.pop("ask", round(ltp + 0.02, 2) if ltp is not None else 1.04)
     when = ts(t) if t is not None else None
     row = {
         "symbol": symbol, "exchange": "NSE", "sector": "Energy", "ltp": ltp, "bid": bid, "ask": ask,
         "volume": volume, "side": "BUY", "event_time": when,
         "spread": round(ask - bid, 4) if ask is not None and bid is not None else None,
-        "trade_value": round(ltp * volume, 2) if volume is not None else None,
+        "trade_value": round(ltp * volume, 2) if volume is not None and ltp is not None else None,
         "event_date": when.date() if when else None,
     }
     row.update(kw)

@@ -13,24 +13,37 @@ from pyspark.sql import functions as F
 NAN = float("nan")
 
 
+# Decimal places kept when a mean of arbitrary doubles is summed exactly.
+MEAN_SCALE = 20
+# Values at or beyond this size take the plain double path.
+_EXACT_LIMIT = 1e17
+
+
+def _exactable(value: Column) -> Column:
+    return value.isNull() | (~F.isnan(value) & (F.abs(value) < _EXACT_LIMIT))
+
+
 def exact_sum(value: Column, scale: int) -> Column:
     """Aggregate: sum of doubles that carry at most ``scale`` decimals, as a double.
 
-    Nulls are skipped and an all-null group gives null; a NaN makes the result NaN.
+    Nulls are skipped and an all-null group gives null. A group holding NaN,
+    an infinity or a huge value is summed as plain doubles, so NaN still makes
+    the sum NaN.
     """
-    finite = F.when(~F.isnan(value), value).cast(f"decimal(38,{scale})")
-    return F.when(F.bool_or(F.isnan(value)), F.lit(NAN)).otherwise(F.sum(finite).cast("double"))
+    exact = F.sum(value.cast(f"decimal(38,{scale})")).cast("double")
+    return F.when(F.bool_or(~_exactable(value)), F.sum(value)).otherwise(exact)
 
 
-def exact_mean(value: Column, scale: int) -> Column:
-    """Aggregate: mean of doubles that carry at most ``scale`` decimals.
+def exact_mean(value: Column, scale: int = MEAN_SCALE) -> Column:
+    """Aggregate: mean of doubles whose result does not depend on row order.
 
-    The sum is exact; the division by the count of non-null values is done once,
-    in double precision.
+    Each value is taken to ``scale`` decimals and summed as a decimal; the
+    division by the count of non-null values is done once, in double
+    precision. Groups holding NaN, infinities or huge values fall back to the
+    plain double mean.
     """
-    finite = F.when(~F.isnan(value), value).cast(f"decimal(38,{scale})")
-    total = F.sum(finite).cast("double")
-    return F.when(F.bool_or(F.isnan(value)), F.lit(NAN)).otherwise(total / F.count(value))
+    exact = F.sum(value.cast(f"decimal(38,{scale})")).cast("double") / F.count(value)
+    return F.when(F.bool_or(~_exactable(value)), F.avg(value)).otherwise(exact)
 
 
 def ratio_pct(numerator: Column, denominator: Column) -> Column:

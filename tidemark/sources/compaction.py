@@ -86,8 +86,9 @@ def compact_layer(
 
 
 def served_view(spark: SparkSession, sink: str, compacted: str, partition_col: str, fmt: str = "parquet") -> DataFrame:
-    """Compacted dates from the compacted copy, newer dates from the live sink."""
+    """Compacted dates from the compacted copy; newer dates, and rows without a
+    date, from the live sink."""
     done = spark.read.format(fmt).load(compacted)
     live = spark.read.format(fmt).load(sink)
     last_done = done.select(F.max(partition_col)).scalar()
-    return done.unionByName(live.filter(F.col(partition_col) > last_done))
+    return done.unionByName(live.filter((F.col(partition_col) > last_done) | F.col(partition_col).isNull()))
