@@ -23,6 +23,11 @@ def _exactable(value: Column) -> Column:
     return value.isNull() | (~F.isnan(value) & (F.abs(value) < _EXACT_LIMIT))
 
 
+def _as_decimal(value: Column, scale: int) -> Column:
+    """The value as a decimal; null where it cannot be one (NaN, infinite, huge)."""
+    return F.when(_exactable(value), value).cast(f"decimal(38,{scale})")
+
+
 def exact_sum(value: Column, scale: int) -> Column:
     """Aggregate: sum of doubles that carry at most ``scale`` decimals, as a double.
 
@@ -30,7 +35,7 @@ def exact_sum(value: Column, scale: int) -> Column:
     an infinity or a huge value is summed as plain doubles, so NaN still makes
     the sum NaN.
     """
-    exact = F.sum(value.cast(f"decimal(38,{scale})")).cast("double")
+    exact = F.sum(_as_decimal(value, scale)).cast("double")
     return F.when(F.bool_or(~_exactable(value)), F.sum(value)).otherwise(exact)
 
 
@@ -42,7 +47,7 @@ def exact_mean(value: Column, scale: int = MEAN_SCALE) -> Column:
     precision. Groups holding NaN, infinities or huge values fall back to the
     plain double mean.
     """
-    exact = F.sum(value.cast(f"decimal(38,{scale})")).cast("double") / F.count(value)
+    exact = F.sum(_as_decimal(value, scale)).cast("double") / F.count(value)
     return F.when(F.bool_or(~_exactable(value)), F.avg(value)).otherwise(exact)
 
 
