@@ -25,7 +25,10 @@ def parse_payload(payload: Column) -> Column:
 
 
 def _strict_json(payload: Column) -> Column:
-    return F.regexp_replace(payload, _NON_NUMERIC_VALUE, "$1null$3")
+    rewritten = F.regexp_replace(payload, _NON_NUMERIC_VALUE, "$1null$3")
+    return F.when(payload.contains("NaN") | payload.contains("Inf") | payload.contains("INF"), rewritten).otherwise(
+        payload
+    )
 
 
 def payload_field_names(payload: Column) -> Column:

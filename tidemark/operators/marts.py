@@ -35,11 +35,22 @@ def symbol_daily(candles: DataFrame) -> DataFrame:
 
 
 def latest_day(df: DataFrame, date_col: str = "event_date") -> DataFrame:
-    """Rows on the largest date of ``df``. The maximum is a scalar subquery, so
-    on a date-partitioned table it prunes to one partition."""
+    """Rows on the largest date of a stored table. The maximum is a scalar
+    subquery: on a date-partitioned table it reads one partition. Over a
+    computed input prefer ``keep_latest_date``, which needs no second pass."""
     return df.filter(F.col(date_col) == df.select(F.max(date_col)).scalar())
 
 
+def keep_latest_date(small: DataFrame, date_col: str = "event_date") -> DataFrame:
+    """Rows of ``small`` on its largest date, in one pass.
+
+    ``small`` must be an aggregate with a few rows per date (sectors, or a
+    top-k per date): the unpartitioned window gathers it in one task.
+    """
+    latest = F.max(date_col).over(Window.partitionBy())
+    return small.withColumn("_latest", latest).filter(F.col(date_col) == F.col("_latest")).drop("_latest")
+
+
 def _sector_figures(daily: DataFrame) -> DataFrame:
     return daily.groupBy("event_date", "sector").agg(
         F.count_distinct("symbol").alias("num_symbols"),
@@ -51,8 +62,12 @@ def _sector_figures(daily: DataFrame) -> DataFrame:
 
 
 def sector_performance(daily: DataFrame) -> DataFrame:
-    """Per sector on the latest trading day; a sector idle that day has no row."""
-    return _sector_figures(latest_day(daily))
+    """Per sector on the latest trading day; a sector idle that day has no row.
+
+    The figures are built per (date, sector), a table of dates times sectors,
+    and the latest date is kept from that small table.
+    """
+    return keep_latest_date(_sector_figures(daily))
 
 
 def sector_performance_history(daily: DataFrame) -> DataFrame:
@@ -86,14 +101,16 @@ def daily_vwap(daily: DataFrame) -> DataFrame:
 def top_movers(daily: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest open-to-close moves on the latest day, ranked.
 
-    ``orderBy().limit()`` is planned as a top-k that keeps ``k`` rows per task;
-    the numbering then runs over those ``k`` rows only.
+    Each date keeps its own top ``k`` (a window partitioned by date), then the
+    latest date is kept from those ``k`` rows per date, so no step gathers
+    the whole mart in one task and the mart is read once.
     """
-    moves = latest_day(daily).select(
+    moves = daily.select(
         "event_date", "symbol", "exchange", "sector",
         percent_change(F.col("day_close"), F.col("day_open")).alias("pct_change"),
     ).filter(F.col("pct_change").isNotNull())
     order = [F.col("pct_change").desc(), F.col("symbol").asc(), F.col("exchange").asc()]
-    top = moves.orderBy(*order).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", "event_date", "symbol", "exchange", "sector", "pct_change").orderBy("rank")
+    per_date = moves.withColumn("rank", F.row_number().over(Window.partitionBy("event_date").orderBy(*order)))
+    top = keep_latest_date(per_date.filter(F.col("rank") <= k))
+    return top.select(F.col("rank").cast("int").alias("rank"), "event_date", "symbol", "exchange", "sector",
+                      "pct_change").orderBy("rank")

@@ -61,15 +61,17 @@ def parse_ticks(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Parses the JSON payload into the nine wire columns, ``event_time`` typed.
 
     Keeps the incoming columns (lineage) and adds ``event_time_text`` with the
-    raw text of the event time.
+    raw text of the event time. The payload is parsed once per message: the
+    parsed struct is expanded by a generator, so later filters on its fields
+    cannot be pushed below it and re-parse the text.
     """
-    parsed = df.withColumn("_tick", parse_payload(F.col(payload_col)))
-    fields = [F.col(f"_tick.{name}").alias(name) for name in WIRE_FIELDS if name != "event_time"]
-    return parsed.select(
-        *[c for c in df.columns if c not in WIRE_FIELDS],
-        *fields,
-        F.col("_tick.event_time").alias("event_time_text"),
-        parse_event_time(F.col("_tick.event_time")).alias("event_time"),
+    keep = [c for c in df.columns if c not in WIRE_FIELDS]
+    expanded = df.select(*keep, F.inline(F.array(parse_payload(F.col(payload_col)))))
+    return expanded.select(
+        *keep,
+        *[name for name in WIRE_FIELDS if name != "event_time"],
+        F.col("event_time").alias("event_time_text"),
+        parse_event_time(F.col("event_time")).alias("event_time"),
     )
 
 
@@ -105,9 +107,14 @@ def with_tick_metrics(df: DataFrame) -> DataFrame:
 
 
 def reject_reason(payload_col: str = "payload") -> Column:
-    """The first ingest rule a parsed message breaks, or null for a valid tick."""
+    """The first ingest rule a parsed message breaks, or null for a valid tick.
+
+    A valid tick is always a JSON object, so the object test only runs for
+    messages that fail validation.
+    """
     return (
-        F.when(~is_json_object(F.col(payload_col)), F.lit("not_json"))
+        F.when(is_valid_tick(), F.lit(None).cast("string"))
+        .when(~is_json_object(F.col(payload_col)), F.lit("not_json"))
         .when(F.col("symbol").isNull(), F.lit("no_symbol"))
         .when(F.coalesce(F.col("ltp") <= 0, F.lit(True)), F.lit("bad_ltp"))
         .when(F.coalesce(F.col("bid") <= 0, F.lit(True)), F.lit("bad_bid"))

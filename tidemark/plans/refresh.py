@@ -165,7 +165,6 @@ def replay_silver_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame
     use_utc(spark)
     paths = LakePaths(fresh_dir(spark, "replay"))
     write_bronze(read_feed(spark, source_dir), paths.bronze)
-    replay_silver(spark, paths.bronze, paths.silver)
     return replay_silver(spark, paths.bronze, paths.silver)
 
 
