@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from tidemark.operators.candles import candles, stage_candles
 from tidemark.operators.marts import symbol_daily
 from tidemark.operators.ticks import bronze_as_messages, clean_ticks, to_bronze
-from tidemark.schemas import CANDLE_COLUMNS, CANDLE_KEY, SILVER_COLUMNS, SYMBOL_DAILY_COLUMNS
+from tidemark.schemas import BRONZE_SCHEMA, CANDLE_COLUMNS, CANDLE_KEY, SILVER_COLUMNS, SYMBOL_DAILY_COLUMNS
 from tidemark.session import use_utc
 from tidemark.sources.sinks import replace_partitions
 from tidemark.sources.tables import read_feed
@@ -31,7 +31,7 @@ def replay_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> Da
     """Rebuilds clean ticks from stored bronze payloads and replaces the silver
     partitions of the dates they fall on. No watermark applies, so no tick is
     lost as late. Returns the stored silver table."""
-    bronze = spark.read.parquet(bronze_path)
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
     replace_partitions(clean_ticks(bronze_as_messages(bronze)), silver_path, ["event_date"])
     return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
 

@@ -51,7 +51,8 @@ def mart_symbol_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_sector_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers.sectors(spark, source_dir)
+    """The sector mart, as its readers see it: largest turnover first."""
+    return layers.sectors(spark, source_dir).orderBy(F.col("sector_turnover").desc_nulls_last(), "sector")
 
 
 def mart_symbol_volatility(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.encode import encode_messages as _encode
 from tidemark.plans import layers
-from tidemark.schemas import CANDLE_COLUMNS, SILVER_COLUMNS
+from tidemark.schemas import BRONZE_SCHEMA, CANDLE_COLUMNS, SILVER_COLUMNS
 from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.sinks import append_stream
 from tidemark.sources.tables import stream_feed
@@ -40,7 +40,7 @@ def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     messages = stream_feed(spark, source_dir)
     _drain(append_stream(medallion.bronze_stream(messages), paths.bronze, paths.checkpoint("bronze"),
                          ["ingest_date"], DRAIN))
-    return spark.read.parquet(paths.bronze)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(paths.bronze)
 
 
 def _silver_into(spark: SparkSession, source_dir: str, paths: medallion.LakePaths, starting=None) -> None:
