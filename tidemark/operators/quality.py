@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import as_of_literal, lookback
+from tidemark.operators import rules
 from tidemark.operators.dimensions import bounded_broadcast
 
 KNOWN_SIDES = ["BUY", "SELL"]
@@ -143,36 +144,28 @@ def enforce(report: DataFrame) -> list:
     return rows
 
 
-def _model_report(model: str, df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
-    counts = df.agg(*[expr.alias(name) for name, expr in rules])
-    long = counts.unpivot([], [n for n, _ in rules], "rule", "observed")
-    return long.select(F.lit(model).alias("model"), "rule", F.col("observed").cast("bigint").alias("observed"),
-                       (F.col("observed") == 0).alias("passed"))
+def _model_report(model: str, df: DataFrame, checks: list) -> DataFrame:
+    return rules.report(df, checks).select(F.lit(model).alias("model"), "rule", "observed", "passed")
 
 
 def model_tests(ticks: DataFrame, daily: DataFrame, sectors: DataFrame, volatility: DataFrame) -> DataFrame:
-    """The nine data tests on the clean ticks and the three marts, as one report."""
-    dup_pairs = daily.groupBy("event_date", "symbol").count().agg(
-        F.count_if(F.col("count") > 1).alias("event_date_symbol_unique")
+    """The nine data tests on the clean ticks and the three marts, as one report.
+
+    Each table's rules run in one aggregation; the uniqueness test counts the
+    (event_date, symbol) keys held by more than one daily row.
+    """
+    daily_unique = rules.unique(daily, ["event_date", "symbol"], "event_date_symbol_unique").select(
+        F.lit("mart_symbol_daily").alias("model"), "rule", "observed", "passed"
     )
-    daily_counts = _model_report("mart_symbol_daily", daily, [
-        ("symbol_not_null", F.count_if(F.col("symbol").isNull())),
-        ("event_date_not_null", F.count_if(F.col("event_date").isNull())),
-        ("day_close_not_null", F.count_if(F.col("day_close").isNull())),
-        ("day_volume_non_negative", F.count_if(_breaks(F.col("day_volume") < 0))),
-    ])
     return (
-        _model_report("silver", ticks, [
-            ("symbol_not_null", F.count_if(F.col("symbol").isNull())),
-            ("ltp_not_null", F.count_if(F.col("ltp").isNull())),
-        ])
-        .unionByName(daily_counts)
-        .unionByName(_model_report("mart_symbol_daily", dup_pairs,
-                                   [("event_date_symbol_unique", F.first("event_date_symbol_unique"))]))
-        .unionByName(_model_report("mart_sector_performance", sectors,
-                                   [("sector_not_null", F.count_if(F.col("sector").isNull()))]))
-        .unionByName(_model_report("mart_symbol_volatility", volatility,
-                                   [("symbol_not_null", F.count_if(F.col("symbol").isNull()))]))
+        _model_report("silver", ticks, [rules.not_null("symbol"), rules.not_null("ltp")])
+        .unionByName(_model_report("mart_symbol_daily", daily, [
+            rules.not_null("symbol"), rules.not_null("event_date"), rules.not_null("day_close"),
+            rules.in_range("day_volume", 0, name="day_volume_non_negative"),
+        ]))
+        .unionByName(daily_unique)
+        .unionByName(_model_report("mart_sector_performance", sectors, [rules.not_null("sector")]))
+        .unionByName(_model_report("mart_symbol_volatility", volatility, [rules.not_null("symbol")]))
     )
 
 

@@ -9,21 +9,23 @@ reported as the step's detail, and the steps after it are skipped.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import marts, quality
 from tidemark.operators.candles import stage_candles
 from tidemark.plans.backfill import backfill_gold, build_lake, replay_silver, write_bronze
-from tidemark.schemas import SILVER_COLUMNS, SYMBOL_DAILY_COLUMNS
+from tidemark.schemas import BRONZE_SCHEMA, CANDLE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SYMBOL_DAILY_COLUMNS
 from tidemark.session import fresh_dir, use_utc
-from tidemark.sources.catalog import LAYER_TABLES, register_tables as _register
+from tidemark.sources.catalog import LAYER_TABLES, materialize, register_tables as _register
 from tidemark.sources.compaction import compact_layer
 from tidemark.sources.tables import read_feed
 from tidemark.streaming.medallion import LakePaths
 
 SESSION_CLOSE = "2025-03-14T10:00:00+00:00"
 PARTITION_COLUMNS = {"bronze": "ingest_date", "silver": "event_date", "gold": "event_date"}
+LAYER_SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": CANDLE_SCHEMA}
 MART_TABLES = ["mart_symbol_daily", "mart_symbol_volatility", "mart_sector_performance"]
 
 
@@ -35,7 +37,8 @@ def compact_all(spark: SparkSession, paths: LakePaths, target_root: str) -> Data
     """Compacts the closed partitions of the three layers; one report row per
     compacted partition."""
     reports = [
-        compact_layer(spark, layer, paths.table(layer), os.path.join(target_root, layer), PARTITION_COLUMNS[layer])
+        compact_layer(spark, layer, paths.table(layer), os.path.join(target_root, layer), PARTITION_COLUMNS[layer],
+                      schema=LAYER_SCHEMAS[layer])
         for layer in ("bronze", "silver", "gold")
     ]
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
@@ -43,18 +46,18 @@ def compact_all(spark: SparkSession, paths: LakePaths, target_root: str) -> Data
 
 def build_marts(spark: SparkSession, paths: LakePaths, schema: str) -> dict[str, str]:
     """Rebuilds the three marts by full overwrite, as catalog tables under
-    ``paths.root/marts``. The sector mart reads the stored daily mart."""
+    ``paths.root/marts``. The staged candles are a view; the sector mart reads
+    the stored daily mart."""
     locations = {name: os.path.join(paths.root, "marts", name) for name in MART_TABLES}
-    candles = stage_candles(spark.read.parquet(paths.gold))
-    writes = [
-        ("mart_symbol_daily", marts.symbol_daily(candles)),
-        ("mart_symbol_volatility", marts.symbol_volatility(candles)),
-    ]
-    for name, df in writes:
-        df.write.mode("overwrite").option("path", locations[name]).saveAsTable(f"{schema}.{name}")
+    materialize(stage_candles(spark.read.schema(CANDLE_SCHEMA).parquet(paths.gold)), "stg_ohlc_1min", "view")
+    candles = spark.table("stg_ohlc_1min")
+    materialize(marts.symbol_daily(candles), f"{schema}.mart_symbol_daily", "table",
+                locations["mart_symbol_daily"])
+    materialize(marts.symbol_volatility(candles), f"{schema}.mart_symbol_volatility", "table",
+                locations["mart_symbol_volatility"])
     daily = spark.table(f"{schema}.mart_symbol_daily").select(*SYMBOL_DAILY_COLUMNS)
-    (marts.sector_performance(daily).write.mode("overwrite")
-     .option("path", locations["mart_sector_performance"]).saveAsTable(f"{schema}.mart_sector_performance"))
+    materialize(marts.sector_performance(daily), f"{schema}.mart_sector_performance", "table",
+                locations["mart_sector_performance"])
     return locations
 
 
@@ -77,7 +80,7 @@ def refresh(spark: SparkSession, paths: LakePaths, schema: str = "market", as_of
         skip_rest("register")
         return steps
 
-    silver = spark.read.parquet(paths.silver).select(*SILVER_COLUMNS)
+    silver = spark.read.schema(SILVER_SCHEMA).parquet(paths.silver).select(*SILVER_COLUMNS)
     try:
         quality.enforce(quality.tick_gate(silver, as_of))
         steps.append(("gate", "ok", "all five rules passed"))
@@ -136,19 +139,20 @@ def refresh_marts(spark: SparkSession, source_dir: str, as_of=SESSION_CLOSE) ->
     """Builds the layers from the log under a fresh folder, runs the refresh
     and returns its step report."""
     paths = build_lake(spark, source_dir, fresh_dir(spark, "refresh"))
-    steps = refresh(spark, paths, schema=_fresh_schema(spark, "market"), as_of=as_of)
+    steps = refresh(spark, paths, schema=_fresh_schema("market"), as_of=as_of)
     return spark.createDataFrame(steps, "step string, status string, detail string")
 
 
-def _fresh_schema(spark: SparkSession, base: str) -> str:
-    return f"{base}_{os.path.basename(fresh_dir(spark, 'x')).split('-')[-1]}"
+def _fresh_schema(base: str) -> str:
+    """A schema name no earlier run has used."""
+    return f"{base}_{uuid.uuid4().hex[:12]}"
 
 
 def register_tables(spark: SparkSession, source_dir: str, schema: str | None = None) -> DataFrame:
     """Builds the layers from the log, registers them twice (the second run
     must change nothing) and returns the row counts readable by name."""
     paths = build_lake(spark, source_dir, fresh_dir(spark, "register"))
-    schema = schema or _fresh_schema(spark, "market")
+    schema = schema or _fresh_schema("market")
     _register(spark, schema, layer_locations(paths)).collect()
     return _register(spark, schema, layer_locations(paths))
 

@@ -69,3 +69,18 @@ def register_tables(spark: SparkSession, schema: str, locations: dict[str, str],
     for extra in counts[1:]:
         result = result.unionByName(extra)
     return result
+
+
+def materialize(df: DataFrame, name: str, kind: str, location: str | None = None) -> None:
+    """Publishes ``df`` under ``name``: ``"view"`` for a staging model (a
+    lazy, session-scoped view, nothing stored), ``"table"`` for a mart (stored
+    by full overwrite, at ``location`` when given)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+    elif kind == "table":
+        writer = df.write.mode("overwrite")
+        if location:
+            writer = writer.option("path", location)
+        writer.saveAsTable(name)
+    else:
+        raise ValueError(f"unknown kind {kind!r}; expected 'view' or 'table'")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class CompactionMismatch(RuntimeError):
@@ -42,6 +43,7 @@ def compact_layer(
     partition_col: str,
     fmt: str = "parquet",
     max_records_per_file: int = 5_000_000,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Rewrites the closed partitions of ``source`` into ``target`` and returns
     (layer, partition_value, rows_before, rows_after, files_before, files_after).
@@ -49,7 +51,8 @@ def compact_layer(
     Raises ``CompactionMismatch`` when any compacted partition's row count
     differs from its source.
     """
-    table = spark.read.format(fmt).load(source)
+    reader = spark.read.format(fmt)
+    table = (reader.schema(schema) if schema is not None else reader).load(source)
     newest = table.select(F.max(partition_col)).scalar()
     closed = table.filter(F.col(partition_col) < newest)
     before = partition_files(closed, partition_col)
@@ -67,7 +70,8 @@ def compact_layer(
         .partitionBy(partition_col)
         .save(target)
     )
-    compacted = spark.read.format(fmt).load(target)
+    reader = spark.read.format(fmt)
+    compacted = (reader.schema(schema) if schema is not None else reader).load(target)
     after = partition_files(compacted, partition_col).select(
         "partition_value", F.col("rows").alias("rows_after"), F.col("files").alias("files_after")
     )
