@@ -28,6 +28,22 @@ def build_session(app_name: str = "tidemark", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
+def sized_conf(input_bytes: int, cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Settings sized for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Shuffle partitions start at the input size over the target partition size
+    (at least twice the cores), so each reduce task holds about
+    ``target_partition_bytes`` before adaptive execution merges small ones;
+    scan splits use the same target.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
+
 def use_utc(spark: SparkSession) -> None:
     """Dates and clock arithmetic in the jobs are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
