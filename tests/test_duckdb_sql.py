@@ -12,7 +12,7 @@ BATCH = [
     "recent_tick_count", "active_symbols", "sector_turnover_recent", "close_series_watchlist", "latest_candles",
     "last_price_per_symbol", "tick_gate", "unknown_symbol_ticks", "instrument_mismatches", "stale_symbols",
     "reconcile_layers", "offset_gaps", "ingest_rate", "ingest_lag_by_minute", "payload_field_census",
-    "reference_prices", "tag_instruments", "duplicate_ticks",
+    "reference_prices", "tag_instruments", "duplicate_ticks", "future_dated_ticks",
 ]
 
 

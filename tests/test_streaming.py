@@ -94,3 +94,9 @@ def test_late_rows_are_valid_ticks(spark, small_dir):
     late = streams.late_rows_dropped(spark, small_dir)
     assert late.filter(F.col("event_time") > F.col("watermark")).count() == 0
     assert set(r[0] for r in late.select("dropped_by").distinct().collect()) <= {"dedup", "candles"}
+
+
+def test_late_rows_by_day_adds_up(spark, small_dir):
+    late = streams.late_rows_dropped(spark, small_dir)
+    by_day = streams.late_rows_by_day(spark, small_dir)
+    assert by_day.agg(F.sum("ticks")).collect()[0][0] == late.count() or late.count() == 0

@@ -163,3 +163,18 @@ def duplicate_ticks(valid: DataFrame) -> DataFrame:
         F.sum(F.col("_n") - 1).cast("bigint").alias("removed"),
         F.count_if(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
     )
+
+
+def future_dated_ticks(messages: DataFrame, lead: str = "30 seconds") -> DataFrame:
+    """Valid ticks whose event time lies ahead of the broker clock by more than
+    ``lead``. One such tick moves a live stream's watermark forward by its
+    lead, and every tick that follows it within that lead is dropped as late."""
+    parsed = parse_ticks(with_payload_text(messages))
+    valid = parsed.filter(is_valid_tick() & F.col("event_time").isNotNull())
+    lead_us = F.unix_micros("event_time") - F.unix_micros("timestamp")
+    return valid.filter(F.col("event_time") > F.col("timestamp") + F.expr(f"INTERVAL {lead}")).select(
+        "topic", "partition", "offset", "symbol", "event_time",
+        F.col("timestamp").alias("kafka_ingest_time"),
+        (lead_us / 1e6).alias("lead_s"),
+        F.col("event_time_text"),
+    )

@@ -318,6 +318,13 @@ FROM (SELECT symbol, event_time, ltp, volume, CAST(event_time AS DATE) AS event_
       FROM valid GROUP BY symbol, event_time, ltp, volume HAVING count(*) > 1)
 GROUP BY event_date, symbol"""
 
+FUTURE_DATED_TICKS = _with(_PARSED) + """
+SELECT topic, "partition", "offset", symbol, event_time, timezone('UTC', "timestamp") AS kafka_ingest_time,
+       (epoch_us(event_time) - epoch_us("timestamp")) / 1e6 AS lead_s, event_time_text
+FROM classified
+WHERE reason IS NULL AND event_time IS NOT NULL
+  AND epoch_us(event_time) - epoch_us("timestamp") > 30000000"""
+
 # Query name to the SQL that states its result.
 BY_QUERY = {
     "stage_ticks": STAGED_TICKS,
@@ -349,6 +356,7 @@ BY_QUERY = {
     "reference_prices": REFERENCE_PRICES,
     "tag_instruments": TAG_INSTRUMENTS,
     "duplicate_ticks": DUPLICATE_TICKS,
+    "future_dated_ticks": FUTURE_DATED_TICKS,
     "replay_silver_from_bronze": CLEAN_TICKS,
     "ingest_silver_ticks": CLEAN_TICKS,
     "ingest_from_offsets": CLEAN_TICKS,

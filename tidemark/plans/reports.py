@@ -200,6 +200,10 @@ def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.rejected_messages(layers.feed(spark, source_dir))
 
 
+def future_dated_ticks(spark: SparkSession, source_dir: str, lead: str = "30 seconds") -> DataFrame:
+    return lineage.future_dated_ticks(layers.feed(spark, source_dir), lead)
+
+
 def ingest_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.ingest_funnel(layers.feed(spark, source_dir))
 

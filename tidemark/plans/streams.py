@@ -19,7 +19,7 @@ from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.sinks import append_stream
 from tidemark.sources.tables import stream_feed
 from tidemark.streaming import medallion
-from tidemark.streaming.late import late_ticks
+from tidemark.streaming.late import late_ticks, late_ticks_by_day
 from tidemark.streaming.offsets import from_offsets
 from tidemark.streaming.rate import stream_ingest_rate as _stream_rate
 
@@ -111,6 +111,11 @@ def late_rows_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_ticks(layers.feed(spark, source_dir))
 
 
+def late_rows_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and step, the ticks a live stream would drop as late."""
+    return late_ticks_by_day(late_ticks(layers.feed(spark, source_dir)))
+
+
 def encode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean ticks encoded back into keyed JSON messages."""
     return _encode(layers.silver(spark, source_dir))

@@ -74,3 +74,14 @@ def late_ticks(
     return dropped_dedup.withColumn("arrived", F.col("timestamp")).select(*out).unionByName(
         dropped_candles.select(*out)
     )
+
+
+def late_ticks_by_day(late: DataFrame) -> DataFrame:
+    """Per event date and step: how many ticks a live stream would drop as
+    late, their volume, and the largest gap between watermark and event time."""
+    gap_us = F.unix_micros("watermark") - F.unix_micros("event_time")
+    return late.groupBy("event_date", "dropped_by").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.sum("volume").alias("volume"),
+        (F.max(gap_us) / 1e6).alias("max_behind_s"),
+    )
