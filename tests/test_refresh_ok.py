@@ -41,3 +41,17 @@ def test_rule_constructors(spark):
                    "side_known": (1, False), "ask_ge_bid": (0, True), "has_spread": (0, True),
                    "has_nope": (1, False), "rows_present": (3, True)}
     assert unique(df, ["event_date", "exchange"]).collect()[0]["observed"] == 1
+
+
+def test_second_refresh_is_refused_while_one_runs(spark, scratch):
+    import pytest
+
+    from tidemark.sources.locks import AlreadyRunning, run_lock
+
+    lock = os.path.join(scratch, "_refresh.lock")
+    with run_lock(spark, lock):
+        with pytest.raises(AlreadyRunning):
+            with run_lock(spark, lock):
+                pass
+    with run_lock(spark, lock):
+        pass

@@ -20,6 +20,7 @@ from tidemark.schemas import BRONZE_SCHEMA, CANDLE_SCHEMA, SILVER_COLUMNS, SILVE
 from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.catalog import LAYER_TABLES, materialize, register_tables as _register
 from tidemark.sources.compaction import compact_layer
+from tidemark.sources.locks import run_lock
 from tidemark.sources.tables import read_feed
 from tidemark.streaming.medallion import LakePaths
 
@@ -63,7 +64,17 @@ def build_marts(spark: SparkSession, paths: LakePaths, schema: str) -> dict[str,
 
 def refresh(spark: SparkSession, paths: LakePaths, schema: str = "market", as_of=SESSION_CLOSE,
             compact_root: str | None = None) -> list[tuple[str, str, str]]:
-    """Runs the refresh over the stored layers; returns (step, status, detail)."""
+    """Runs the refresh over the stored layers; returns (step, status, detail).
+
+    Holds a run lock under the lake root, so two refreshes of one lake never
+    overlap; a second one raises ``AlreadyRunning``.
+    """
+    with run_lock(spark, os.path.join(paths.root, "_refresh.lock")):
+        return _refresh_steps(spark, paths, schema, as_of, compact_root)
+
+
+def _refresh_steps(spark: SparkSession, paths: LakePaths, schema: str, as_of,
+                   compact_root: str | None) -> list[tuple[str, str, str]]:
     use_utc(spark)
     steps: list[tuple[str, str, str]] = []
 

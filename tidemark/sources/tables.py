@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.schemas import MESSAGE_SCHEMA
 
 FEED_TABLE = "feed_messages"
+# Intake cap per trigger for a Kafka source: bounds a micro-batch after a
+# backlog builds up.
+MAX_OFFSETS_PER_TRIGGER = 200_000
 INSTRUMENT_TABLE = "instruments"
 VENDOR_BAR_TABLE = "vendor_bars"
 
@@ -53,9 +56,11 @@ def stream_messages(
     many offsets). For a file drop the schema is fixed, so no inference runs,
     and ``maxFilesPerTrigger`` bounds a trigger instead.
     """
-    reader = spark.readStream.format(fmt).options(**(options or {}))
+    opts = dict(options or {})
     if fmt == "kafka":
-        return reader.load()
+        opts.setdefault("maxOffsetsPerTrigger", str(MAX_OFFSETS_PER_TRIGGER))
+        return spark.readStream.format(fmt).options(**opts).load()
+    reader = spark.readStream.format(fmt).options(**opts)
     return reader.schema(MESSAGE_SCHEMA).load(path)
 
 
