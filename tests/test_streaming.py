@@ -100,3 +100,19 @@ def test_late_rows_by_day_adds_up(spark, small_dir):
     late = streams.late_rows_dropped(spark, small_dir)
     by_day = streams.late_rows_by_day(spark, small_dir)
     assert by_day.agg(F.sum("ticks")).collect()[0][0] == late.count() or late.count() == 0
+
+
+def test_restart_from_checkpoint_equals_one_run(spark, scratch):
+    src = os.path.join(scratch, "log")
+    first = [tick_json(event_time=_t(f"00:{s:02d}"), ltp=10.0 + s) for s in range(0, 30, 3)]
+    second = [tick_json(event_time=_t(f"00:{s:02d}"), ltp=10.0 + s) for s in range(30, 60, 3)] + first[:2]
+    _drop_file(spark, src, first, "2025-03-03 04:00:31")
+    stopped = medallion.LakePaths(os.path.join(scratch, "stopped"))
+    _run_silver(spark, src, stopped)
+    _drop_file(spark, src, second, "2025-03-03 04:01:01")
+    _run_silver(spark, src, stopped)
+    once = medallion.LakePaths(os.path.join(scratch, "once"))
+    _run_silver(spark, src, once)
+    a, b = spark.read.parquet(stopped.silver), spark.read.parquet(once.silver)
+    assert a.count() == 20
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

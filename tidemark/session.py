@@ -18,6 +18,15 @@ JOB_CONF = {
 }
 
 
+# For streams whose dedup or window state outgrows executor memory: state in
+# RocksDB off the JVM heap, committed as changelogs.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "tidemark", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the job settings; ``conf`` adds to or overrides them."""
     builder = SparkSession.builder.appName(app_name)
