@@ -94,3 +94,21 @@ def test_reference_prices(spark):
         "feed_symbol string, bar_time timestamp, open double, high double, low double, close double, volume bigint")
     got = {r["symbol"]: (r["price"], r["source"]) for r in reference_prices(inst, bars).collect()}
     assert got == {"A": (11.0, "vendor"), "B": (6.0, "fallback"), "C": (None, "fallback"), "D": (None, "fallback")}
+
+
+def test_vendor_bar_gaps_counts(spark):
+    from datetime import datetime, timezone
+
+    from tidemark.operators.vendor import vendor_bar_gaps
+
+    def t(h, m):
+        return datetime(2025, 3, 14, h, m, tzinfo=timezone.utc)
+
+    bars = spark.createDataFrame(
+        [("A", t(3, 45), 1.0, 1.0, 1.0, 1.0, 1), ("A", t(3, 45), 1.0, 1.0, 1.0, 1.0, 1),   # exact repeat
+         ("A", t(3, 46), 1.0, 1.0, 1.0, 1.0, 1), ("A", t(3, 46), 1.0, 1.0, 1.0, 2.0, 1),   # restated close
+         ("A", t(10, 0), 1.0, 1.0, 1.0, 1.0, None), ("A", t(3, 44), 1.0, 1.0, 1.0, float("nan"), 1)],
+        "feed_symbol string, bar_time timestamp, open double, high double, low double, close double, volume bigint")
+    row = vendor_bar_gaps(bars).collect()[0]
+    assert (row["bars"], row["minutes"], row["missing_minutes"], row["outside_session"], row["repeated"],
+            row["restated"]) == (6, 2, 373, 2, 1, 1)

@@ -325,6 +325,25 @@ FROM classified
 WHERE reason IS NULL AND event_time IS NOT NULL
   AND epoch_us(event_time) - epoch_us("timestamp") > 30000000"""
 
+VENDOR_BAR_GAPS = """
+WITH versions AS (
+    SELECT feed_symbol, bar_time, count(*) AS copies FROM vendor_bars
+    GROUP BY feed_symbol, bar_time, "open", high, low, "close", volume
+), minutes AS (
+    SELECT feed_symbol, bar_time, sum(copies) AS rows_, count(*) AS versions,
+           (epoch(bar_time)::BIGINT % 86400) // 60 AS minute_of_day
+    FROM versions GROUP BY feed_symbol, bar_time
+)
+SELECT feed_symbol, CAST(timezone('UTC', bar_time) AS DATE) AS bar_date,
+       CAST(sum(rows_) AS BIGINT) AS bars,
+       count(*) FILTER (WHERE minute_of_day >= 225 AND minute_of_day < 600) AS minutes,
+       375 - count(*) FILTER (WHERE minute_of_day >= 225 AND minute_of_day < 600) AS missing_minutes,
+       CAST(COALESCE(sum(rows_) FILTER (WHERE minute_of_day < 225 OR minute_of_day >= 600), 0) AS BIGINT)
+           AS outside_session,
+       CAST(sum(rows_ - versions) AS BIGINT) AS repeated,
+       count(*) FILTER (WHERE versions > 1) AS restated
+FROM minutes GROUP BY 1, 2"""
+
 # Query name to the SQL that states its result.
 BY_QUERY = {
     "stage_ticks": STAGED_TICKS,
@@ -357,6 +376,7 @@ BY_QUERY = {
     "tag_instruments": TAG_INSTRUMENTS,
     "duplicate_ticks": DUPLICATE_TICKS,
     "future_dated_ticks": FUTURE_DATED_TICKS,
+    "vendor_bar_gaps": VENDOR_BAR_GAPS,
     "replay_silver_from_bronze": CLEAN_TICKS,
     "ingest_silver_ticks": CLEAN_TICKS,
     "ingest_from_offsets": CLEAN_TICKS,

@@ -121,6 +121,12 @@ def last_price_per_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
     return serving.last_price_per_symbol(layers.silver(spark, source_dir))
 
 
+def vendor_bar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.operators.vendor import vendor_bar_gaps as gaps
+
+    return gaps(read_vendor_bars(spark, source_dir))
+
+
 def reference_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return _reference_prices(read_instruments(spark, source_dir), read_vendor_bars(spark, source_dir))
 
