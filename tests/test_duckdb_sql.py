@@ -13,7 +13,7 @@ BATCH = [
     "last_price_per_symbol", "tick_gate", "unknown_symbol_ticks", "instrument_mismatches", "stale_symbols",
     "reconcile_layers", "offset_gaps", "ingest_rate", "ingest_lag_by_minute", "payload_field_census",
     "reference_prices", "tag_instruments", "duplicate_ticks", "future_dated_ticks",
-    "vendor_bar_gaps",
+    "vendor_bar_gaps", "candle_vendor_drift",
 ]
 
 

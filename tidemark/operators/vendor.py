@@ -46,3 +46,34 @@ def vendor_bar_gaps(bars: DataFrame, session_open: str = "03:45", session_close:
         (F.lit(end - first) - F.col("minutes")).cast("bigint").alias("missing_minutes"),
         F.col("outside_session").cast("bigint"), F.col("repeated").cast("bigint"), F.col("restated").cast("bigint"),
     )
+
+
+def vendor_minute_close(bars: DataFrame) -> DataFrame:
+    """Per vendor code and minute: the bar's close, ignoring null and NaN
+    closes; of restated versions of one minute, the largest close (the rule
+    the reference prices use)."""
+    usable = bars.filter(F.col("close").isNotNull() & ~F.isnan("close"))
+    return usable.groupBy("feed_symbol", "bar_time").agg(F.max("close").alias("vendor_close"))
+
+
+def candle_vendor_drift(candles: DataFrame, instruments: DataFrame, bars: DataFrame) -> DataFrame:
+    """Our one-minute close against the vendor's close for the same minute,
+    for listed symbols with a vendor code, as a percent difference.
+
+    Candles and vendor minutes are both large, so they meet in a shuffle join
+    on (vendor code, minute); the instrument list that maps symbols to codes
+    is broadcast after a size check.
+    """
+    from tidemark.operators.dimensions import bounded_broadcast
+
+    codes = bounded_broadcast(instruments.filter(F.col("feed_symbol").isNotNull()).select("symbol", "feed_symbol"))
+    ours = candles.join(codes, "symbol").select(
+        "symbol", "exchange", "feed_symbol", F.col("window_start").alias("minute"), "close"
+    )
+    theirs = vendor_minute_close(bars).withColumnRenamed("bar_time", "minute")
+    joined = ours.join(theirs, ["feed_symbol", "minute"])
+    return joined.select(
+        "symbol", "exchange", "minute", "close", "vendor_close",
+        ((F.col("close") - F.col("vendor_close")) / F.nullif(F.col("vendor_close"), F.lit(0.0)) * 100.0)
+        .alias("drift_pct"),
+    )

@@ -344,6 +344,17 @@ SELECT feed_symbol, CAST(timezone('UTC', bar_time) AS DATE) AS bar_date,
        count(*) FILTER (WHERE versions > 1) AS restated
 FROM minutes GROUP BY 1, 2"""
 
+CANDLE_VENDOR_DRIFT = _with(_PARSED, _CANDLES) + """
+, vendor AS (
+    SELECT feed_symbol, timezone('UTC', bar_time) AS minute, max("close") AS vendor_close FROM vendor_bars
+    WHERE "close" IS NOT NULL AND NOT isnan("close") GROUP BY 1, 2
+)
+SELECT c.symbol, c.exchange, c.window_start AS minute, c."close", v.vendor_close,
+       (c."close" - v.vendor_close) / nullif(v.vendor_close, 0) * 100.0 AS drift_pct
+FROM candles c
+JOIN instruments i ON c.symbol = i.symbol AND i.feed_symbol IS NOT NULL
+JOIN vendor v ON v.feed_symbol = i.feed_symbol AND v.minute = c.window_start"""
+
 # Query name to the SQL that states its result.
 BY_QUERY = {
     "stage_ticks": STAGED_TICKS,
@@ -377,6 +388,7 @@ BY_QUERY = {
     "duplicate_ticks": DUPLICATE_TICKS,
     "future_dated_ticks": FUTURE_DATED_TICKS,
     "vendor_bar_gaps": VENDOR_BAR_GAPS,
+    "candle_vendor_drift": CANDLE_VENDOR_DRIFT,
     "replay_silver_from_bronze": CLEAN_TICKS,
     "ingest_silver_ticks": CLEAN_TICKS,
     "ingest_from_offsets": CLEAN_TICKS,

@@ -127,6 +127,12 @@ def vendor_bar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return gaps(read_vendor_bars(spark, source_dir))
 
 
+def candle_vendor_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.operators.vendor import candle_vendor_drift as drift
+
+    return drift(layers.gold(spark, source_dir), read_instruments(spark, source_dir), read_vendor_bars(spark, source_dir))
+
+
 def reference_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return _reference_prices(read_instruments(spark, source_dir), read_vendor_bars(spark, source_dir))
 
