@@ -13,7 +13,8 @@ BATCH = [
     "last_price_per_symbol", "tick_gate", "unknown_symbol_ticks", "instrument_mismatches", "stale_symbols",
     "reconcile_layers", "offset_gaps", "ingest_rate", "ingest_lag_by_minute", "payload_field_census",
     "reference_prices", "tag_instruments", "duplicate_ticks", "future_dated_ticks",
-    "vendor_bar_gaps", "candle_vendor_drift",
+    "vendor_bar_gaps", "candle_vendor_drift", "tick_rules_full_table", "tick_suite_recent",
+    "tick_rule_violations", "model_tests", "daily_key_duplicates", "sector_ranking", "top_movers_latest_day",
 ]
 
 
@@ -37,3 +38,11 @@ def test_clean_ticks_match_sql(spark, small_dir, odd_dir):
 
 def test_replay_matches_sql(spark, small_dir):
     _check(spark, small_dir, refresh.replay_silver_from_bronze(spark, small_dir), duckdb_sql.CLEAN_TICKS)
+
+
+def test_stream_jobs_match_sql(spark, small_dir):
+    from tidemark.plans import streams
+
+    for name in ["stream_gold_candles", "stream_ingest_rate", "run_medallion_streams", "ingest_bronze"]:
+        _check(spark, small_dir, getattr(streams, name)(spark, small_dir), duckdb_sql.BY_QUERY[name])
+    _check(spark, small_dir, refresh.register_tables(spark, small_dir), duckdb_sql.BY_QUERY["register_tables"])

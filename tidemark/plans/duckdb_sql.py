@@ -355,6 +355,125 @@ FROM candles c
 JOIN instruments i ON c.symbol = i.symbol AND i.feed_symbol IS NOT NULL
 JOIN vendor v ON v.feed_symbol = i.feed_symbol AND v.minute = c.window_start"""
 
+CLOSED_ONE_MINUTE_CANDLES = _with(_PARSED, _CANDLES) + """
+SELECT * FROM candles
+WHERE window_end <= (SELECT max(event_time) FROM silver) - INTERVAL 1 MINUTE"""
+
+CLOSED_INGEST_RATE = """
+WITH w AS (
+    SELECT floor(epoch_us("timestamp") / 5000000)::BIGINT * 5000000 AS ws, count(*) AS messages
+    FROM feed_messages GROUP BY 1
+)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, messages,
+       messages / 5.0 AS rate
+FROM w
+WHERE ws + 5000000 <= (SELECT epoch_us(max("timestamp")) FROM feed_messages) - 10000000"""
+
+_ROW_RULES = """
+, flagged AS (
+    SELECT s.*, s.symbol IN (SELECT symbol FROM instruments) AS listed FROM {ticks} s
+), rule_rows AS (
+    SELECT 'has_symbol' AS rule, 0 AS observed, 0 AS ord FROM (SELECT 1)
+    UNION ALL SELECT 'has_ltp', 0, 1 UNION ALL SELECT 'has_bid', 0, 2 UNION ALL SELECT 'has_ask', 0, 3
+    UNION ALL SELECT 'has_volume', 0, 4 UNION ALL SELECT 'has_event_time', 0, 5 UNION ALL SELECT 'has_spread', 0, 6
+    UNION ALL SELECT 'symbol_not_null', count(*) FILTER (WHERE symbol IS NULL), 7 FROM flagged
+    UNION ALL SELECT 'ltp_not_null', count(*) FILTER (WHERE ltp IS NULL), 8 FROM flagged
+    UNION ALL SELECT 'event_time_not_null', count(*) FILTER (WHERE event_time IS NULL), 9 FROM flagged
+    UNION ALL SELECT 'ltp_positive', count(*) FILTER (WHERE NOT isnan(ltp) AND ltp <= 0), 10 FROM flagged
+    UNION ALL SELECT 'bid_positive', count(*) FILTER (WHERE NOT isnan(bid) AND bid <= 0), 11 FROM flagged
+    UNION ALL SELECT 'volume_at_least_1', count(*) FILTER (WHERE volume < 1), 12 FROM flagged
+    UNION ALL SELECT 'spread_non_negative', count(*) FILTER (WHERE NOT isnan(spread) AND spread < 0), 13 FROM flagged
+    UNION ALL SELECT 'side_known', count(*) FILTER (WHERE side NOT IN ('BUY', 'SELL')), 14 FROM flagged
+    UNION ALL SELECT 'symbol_known', count(*) FILTER (WHERE symbol IS NOT NULL AND NOT listed), 15 FROM flagged
+    UNION ALL SELECT 'exchange_known', count(*) FILTER (WHERE exchange NOT IN ('NSE', 'BSE')), 16 FROM flagged
+    UNION ALL SELECT 'ask_ge_bid', count(*) FILTER (WHERE NOT isnan(ask) AND NOT isnan(bid) AND ask < bid), 17
+        FROM flagged
+)"""
+
+TICK_RULES_FULL_TABLE = _with(_PARSED) + _ROW_RULES.format(ticks="silver") + """
+SELECT rule, CAST(observed AS BIGINT) AS observed, observed = 0 AS passed FROM rule_rows"""
+
+TICK_SUITE_RECENT = _with(_PARSED) + """
+, recent AS (SELECT * FROM silver WHERE event_time >= TIMESTAMP '2025-03-14 09:00:00')""" + \
+    _ROW_RULES.format(ticks="recent") + """
+SELECT rule, CAST(observed AS BIGINT) AS observed, observed = 0 AS passed FROM rule_rows
+WHERE (SELECT count(*) FROM recent) > 0"""
+
+TICK_RULE_VIOLATIONS = _with(_PARSED) + """
+, flagged AS (SELECT s.*, s.symbol IN (SELECT symbol FROM instruments) AS listed FROM silver s)
+, broken AS (
+    SELECT 'symbol_not_null' AS rule, * FROM flagged WHERE symbol IS NULL
+    UNION ALL SELECT 'ltp_not_null', * FROM flagged WHERE ltp IS NULL
+    UNION ALL SELECT 'event_time_not_null', * FROM flagged WHERE event_time IS NULL
+    UNION ALL SELECT 'ltp_positive', * FROM flagged WHERE NOT isnan(ltp) AND ltp <= 0
+    UNION ALL SELECT 'bid_positive', * FROM flagged WHERE NOT isnan(bid) AND bid <= 0
+    UNION ALL SELECT 'volume_at_least_1', * FROM flagged WHERE volume < 1
+    UNION ALL SELECT 'spread_non_negative', * FROM flagged WHERE NOT isnan(spread) AND spread < 0
+    UNION ALL SELECT 'side_known', * FROM flagged WHERE side NOT IN ('BUY', 'SELL')
+    UNION ALL SELECT 'symbol_known', * FROM flagged WHERE symbol IS NOT NULL AND NOT listed
+    UNION ALL SELECT 'exchange_known', * FROM flagged WHERE exchange NOT IN ('NSE', 'BSE')
+    UNION ALL SELECT 'ask_ge_bid', * FROM flagged WHERE NOT isnan(ask) AND NOT isnan(bid) AND ask < bid
+)
+SELECT rule, symbol, event_time, ltp, volume, exchange, sector, bid, ask, side, spread FROM broken"""
+
+_MARTS = _with(_PARSED, _CANDLES, _DAILY, _SECTOR_FIGURES) + """
+, sectors AS (SELECT * FROM sector_figures WHERE event_date = (SELECT max(event_date) FROM daily))
+, volatility AS (SELECT DISTINCT event_date, symbol, sector FROM candles)"""
+
+MODEL_TESTS = _MARTS + """
+, t AS (
+    SELECT 'silver' AS model, 'symbol_not_null' AS rule, count(*) FILTER (WHERE symbol IS NULL) AS observed
+    FROM silver
+    UNION ALL SELECT 'silver', 'ltp_not_null', count(*) FILTER (WHERE ltp IS NULL) FROM silver
+    UNION ALL SELECT 'mart_symbol_daily', 'symbol_not_null', count(*) FILTER (WHERE symbol IS NULL) FROM daily
+    UNION ALL SELECT 'mart_symbol_daily', 'event_date_not_null', count(*) FILTER (WHERE event_date IS NULL) FROM daily
+    UNION ALL SELECT 'mart_symbol_daily', 'day_close_not_null', count(*) FILTER (WHERE day_close IS NULL) FROM daily
+    UNION ALL SELECT 'mart_symbol_daily', 'day_volume_non_negative', count(*) FILTER (WHERE day_volume < 0) FROM daily
+    UNION ALL SELECT 'mart_symbol_daily', 'event_date_symbol_unique', count(*)
+        FROM (SELECT event_date, symbol FROM daily GROUP BY ALL HAVING count(*) > 1)
+    UNION ALL SELECT 'mart_sector_performance', 'sector_not_null', count(*) FILTER (WHERE sector IS NULL) FROM sectors
+    UNION ALL SELECT 'mart_symbol_volatility', 'symbol_not_null', count(*) FILTER (WHERE symbol IS NULL)
+        FROM volatility
+)
+SELECT model, rule, CAST(observed AS BIGINT) AS observed, observed = 0 AS passed FROM t"""
+
+DAILY_KEY_DUPLICATES = _with(_PARSED, _CANDLES, _DAILY) + """
+SELECT event_date, symbol, count(*) AS rows,
+       list_sort(list_distinct(list(exchange) FILTER (WHERE exchange IS NOT NULL))) AS exchanges,
+       list_sort(list_distinct(list(sector) FILTER (WHERE sector IS NOT NULL))) AS sectors
+FROM daily GROUP BY event_date, symbol HAVING count(*) > 1"""
+
+SECTOR_RANKING = _with(_PARSED, _CANDLES, _DAILY, _SECTOR_FIGURES) + """
+SELECT CAST(row_number() OVER (ORDER BY sector_turnover DESC NULLS LAST, sector ASC NULLS LAST) AS INTEGER)
+           AS position, *
+FROM sector_figures WHERE event_date = (SELECT max(event_date) FROM daily)"""
+
+TOP_MOVERS_LATEST_DAY = _with(_PARSED, _CANDLES, _DAILY) + """
+, moves AS (
+    SELECT event_date, symbol, exchange, sector, (day_close - day_open) / nullif(day_open, 0) * 100.0 AS pct_change
+    FROM daily WHERE event_date = (SELECT max(event_date) FROM daily)
+)
+SELECT CAST(row_number() OVER (ORDER BY pct_change DESC, symbol, exchange) AS INTEGER) AS rank, *
+FROM moves WHERE pct_change IS NOT NULL
+ORDER BY rank LIMIT 10"""
+
+REGISTERED_LAYER_COUNTS = _with(_PARSED, _CANDLES) + """
+SELECT 'bronze_market_ticks' AS table_name, (SELECT count(*) FROM feed_messages) AS row_count
+UNION ALL SELECT 'silver_market_ticks', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold_ohlc_1min', (SELECT count(*) FROM candles)"""
+
+STREAMED_LAYER_COUNTS = _with(_PARSED, _CANDLES) + """
+SELECT 'bronze' AS layer, (SELECT count(*) FROM feed_messages) AS rows
+UNION ALL SELECT 'silver', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold', (SELECT count(*) FROM candles
+                          WHERE window_end <= (SELECT max(event_time) FROM silver) - INTERVAL 1 MINUTE)"""
+
+RAW_LAYER = """
+SELECT decode("key") AS kafka_key, decode(value) AS payload, topic, "partition", "offset",
+       timezone('UTC', "timestamp") AS kafka_ingest_time,
+       strftime(CAST(timezone('UTC', now()) AS DATE), '%Y-%m-%d') AS ingest_date
+FROM feed_messages"""
+
 # Query name to the SQL that states its result.
 BY_QUERY = {
     "stage_ticks": STAGED_TICKS,
@@ -392,4 +511,17 @@ BY_QUERY = {
     "replay_silver_from_bronze": CLEAN_TICKS,
     "ingest_silver_ticks": CLEAN_TICKS,
     "ingest_from_offsets": CLEAN_TICKS,
+    "stream_gold_candles": CLOSED_ONE_MINUTE_CANDLES,
+    "stream_ingest_rate": CLOSED_INGEST_RATE,
+    "incremental_symbol_daily": SYMBOL_DAILY,
+    "tick_rules_full_table": TICK_RULES_FULL_TABLE,
+    "tick_suite_recent": TICK_SUITE_RECENT,
+    "tick_rule_violations": TICK_RULE_VIOLATIONS,
+    "model_tests": MODEL_TESTS,
+    "daily_key_duplicates": DAILY_KEY_DUPLICATES,
+    "sector_ranking": SECTOR_RANKING,
+    "top_movers_latest_day": TOP_MOVERS_LATEST_DAY,
+    "register_tables": REGISTERED_LAYER_COUNTS,
+    "run_medallion_streams": STREAMED_LAYER_COUNTS,
+    "ingest_bronze": RAW_LAYER,
 }
