@@ -89,3 +89,15 @@ def test_candles_of_wider_width_roll_up(spark, small_dir):
                          "sector").agg(F.sum("volume").alias("volume"), F.sum("tick_count").alias("tick_count"),
                                        F.max("high").alias("high"), F.min("low").alias("low"))
     assert _same(five.select(rolled.columns), rolled)
+
+
+def test_quarantine_of_rejects_is_idempotent(spark, small_dir, scratch):
+    from tidemark.operators.lineage import rejected_messages
+
+    paths = backfill.build_lake(spark, small_dir, scratch)
+    target = os.path.join(scratch, "quarantine")
+    first = backfill.quarantine_rejects(spark, paths.bronze, target).count()
+    again = backfill.quarantine_rejects(spark, paths.bronze, target)
+    expected = rejected_messages(layers.feed(spark, small_dir))
+    assert _same(again.select(expected.columns), expected)
+    assert first == again.count()

@@ -164,6 +164,18 @@ def clean_ticks(messages: DataFrame) -> DataFrame:
     return silver_columns(dedup_earliest(candidates))
 
 
+def stage_ticks(ticks: DataFrame) -> DataFrame:
+    """Typed view over the clean ticks that re-checks ``ltp > 0`` and
+    ``ask >= bid`` (a null fails, NaN passes), in the staged column order."""
+    kept = ticks.filter(F.coalesce((F.col("ltp") > 0) & (F.col("ask") >= F.col("bid")), F.lit(False)))
+    return kept.select(
+        "symbol", "exchange", "sector",
+        F.col("ltp").cast("double"), F.col("bid").cast("double"), F.col("ask").cast("double"),
+        F.col("volume").cast("bigint"), F.col("spread").cast("double"), F.col("trade_value").cast("double"),
+        "side", "event_time", "event_date",
+    )
+
+
 def tag_instruments(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Keeps ticks of listed symbols (exact match) and takes exchange and sector
     from the instrument list, nulls and untidy labels included."""

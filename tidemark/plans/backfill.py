@@ -36,6 +36,18 @@ def replay_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> Da
     return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
 
 
+def quarantine_rejects(spark: SparkSession, bronze_path: str, quarantine_path: str) -> DataFrame:
+    """Writes the messages of stored bronze that never become clean ticks,
+    with the first rule each breaks, as a quarantine table beside bronze.
+    Returns the stored quarantine rows."""
+    from tidemark.operators.lineage import rejected_messages
+    from tidemark.sources.sinks import write_quarantine
+
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    write_quarantine(rejected_messages(bronze_as_messages(bronze)), quarantine_path, "kafka_ingest_time")
+    return spark.read.parquet(quarantine_path).drop("quarantine_date")
+
+
 def backfill_gold(spark: SparkSession, silver_path: str, gold_path: str, width: str = "1 minute") -> DataFrame:
     """Candles for every window of the stored clean ticks, newest included,
     replacing the candle partitions of those dates. Returns the stored table."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import marts, quality
 from tidemark.operators.candles import stage_candles
+from tidemark.operators.ticks import stage_ticks
 from tidemark.plans.backfill import backfill_gold, build_lake, replay_silver, write_bronze
 from tidemark.schemas import BRONZE_SCHEMA, CANDLE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SYMBOL_DAILY_COLUMNS
 from tidemark.session import fresh_dir, use_utc
@@ -50,6 +51,8 @@ def build_marts(spark: SparkSession, paths: LakePaths, schema: str) -> dict[str,
     ``paths.root/marts``. The staged candles are a view; the sector mart reads
     the stored daily mart."""
     locations = {name: os.path.join(paths.root, "marts", name) for name in MART_TABLES}
+    silver = spark.read.schema(SILVER_SCHEMA).parquet(paths.silver)
+    materialize(stage_ticks(silver), "stg_market_ticks", "view")
     materialize(stage_candles(spark.read.schema(CANDLE_SCHEMA).parquet(paths.gold)), "stg_ohlc_1min", "view")
     candles = spark.table("stg_ohlc_1min")
     materialize(marts.symbol_daily(candles), f"{schema}.mart_symbol_daily", "table",

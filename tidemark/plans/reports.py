@@ -16,13 +16,13 @@ from tidemark.operators import consistency, lineage, marts, quality, serving
 from tidemark.operators.reference import reference_prices as _reference_prices
 from tidemark.operators.ticks import (
     parse_ticks,
+    stage_ticks as _stage_ticks,
     tag_instruments as _tag_instruments,
     valid_ticks,
     with_payload_text,
     with_tick_metrics,
 )
 from tidemark.plans import layers
-from tidemark.schemas import STAGED_TICK_COLUMNS
 from tidemark.sources.tables import read_instruments, read_vendor_bars
 
 SESSION_CLOSE = "2025-03-14T10:00:00+00:00"
@@ -32,14 +32,7 @@ SESSION_CLOSE = "2025-03-14T10:00:00+00:00"
 
 def stage_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed view over the clean ticks re-checking ``ltp > 0`` and ``ask >= bid``."""
-    ticks = layers.silver(spark, source_dir)
-    kept = ticks.filter(F.coalesce((F.col("ltp") > 0) & (F.col("ask") >= F.col("bid")), F.lit(False)))
-    return kept.select(
-        "symbol", "exchange", "sector",
-        F.col("ltp").cast("double"), F.col("bid").cast("double"), F.col("ask").cast("double"),
-        F.col("volume").cast("bigint"), F.col("spread").cast("double"), F.col("trade_value").cast("double"),
-        "side", "event_time", "event_date",
-    ).select(*STAGED_TICK_COLUMNS)
+    return _stage_ticks(layers.silver(spark, source_dir))
 
 
 def stage_candles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,3 +52,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Full overwrite, as the marts are rebuilt on every refresh."""
     df.write.format(fmt).mode("overwrite").save(path)
+
+
+def write_quarantine(df: DataFrame, path: str, time_col: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Writes rejected or rule-breaking rows as a quarantine table, partitioned
+    by the UTC date of ``time_col`` (``quarantine_date``); a rerun replaces the
+    dates it covers, so the table never holds a row twice."""
+    from pyspark.sql import functions as F
+
+    from tidemark.functions import utc_date
+
+    dated = df.withColumn("quarantine_date", utc_date(F.col(time_col)))
+    replace_partitions(dated, path, ["quarantine_date"], fmt)
