@@ -116,3 +116,28 @@ def test_restart_from_checkpoint_equals_one_run(spark, scratch):
     a, b = spark.read.parquet(stopped.silver), spark.read.parquet(once.silver)
     assert a.count() == 20
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_late_replay_follows_the_stream(spark, scratch):
+    """The replayed late rows are exactly the ones the stream drops, on a
+    log delivered one file per trigger."""
+    from pyspark.sql import functions as F
+
+    from tidemark.streaming.late import late_ticks
+
+    src = os.path.join(scratch, "log")
+    files = [
+        ([tick_json(event_time=_t("00:40"), ltp=3.0), tick_json(event_time=_t("00:10"), ltp=1.0)], "2025-03-03 04:00:41"),
+        ([tick_json(event_time=_t("02:00"), ltp=5.0)], "2025-03-03 04:02:01"),
+        ([tick_json(event_time=_t("00:20"), ltp=9.0), tick_json(event_time=_t("02:10"), ltp=6.0)], "2025-03-03 04:02:11"),
+        ([tick_json(event_time=_t("00:30"), ltp=100.0), tick_json(event_time=_t("03:45"), ltp=7.0)], "2025-03-03 04:03:46"),
+    ]
+    for payloads, start in files:
+        _drop_file(spark, src, payloads, start)
+    paths = medallion.LakePaths(os.path.join(scratch, "lake"))
+    _run_silver(spark, src, paths)
+    kept = sorted(r["ltp"] for r in spark.read.parquet(paths.silver).collect())
+    assert kept == [1.0, 3.0, 5.0, 6.0, 7.0, 9.0]
+    log = spark.read.parquet(src)
+    late = late_ticks(log, dedup_trigger="10 seconds").filter(F.col("dropped_by") == "dedup")
+    assert sorted(r["ltp"] for r in late.collect()) == [100.0]

@@ -1,8 +1,8 @@
 """Which ticks would a live stream drop as late?
 
-A streaming job drops a row when its event time is at or before the
-watermark in force for its micro-batch: the latest event time seen in
-earlier batches minus the delay. This batch job replays that rule over the
+A streaming job's stateful step drops a row when its event time is at or
+before the watermark the previous micro-batch started with (the latest event
+time seen before that batch, minus the delay). This batch job replays that rule over the
 message log, taking each trigger interval of broker arrival time as one
 micro-batch, and keeps the ticks the dedup step (30 s) and then the candle
 step (1 min) would have dropped. Those ticks otherwise survive only in bronze.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.lineage import running_aggregate
+from tidemark.operators.lineage import previous_key, running_aggregate
 from tidemark.operators.ticks import (
     ARRIVAL_ORDER,
     dedup_earliest,
@@ -26,12 +26,21 @@ from tidemark.schemas import SILVER_COLUMNS
 
 
 def _watermarks(rows: DataFrame, time_col: str, trigger: str, delay: str, out_col: str) -> DataFrame:
-    """Per arrival batch: the watermark in force, from earlier batches only."""
+    """Per arrival batch: the cutoff below which its rows count as late.
+
+    A batch starts with a watermark from the batches before it (latest event
+    time less the delay); a stateful step drops rows against the watermark
+    the previous batch started with, so the cutoff trails by one batch.
+    """
     batches = rows.groupBy(F.window(time_col, trigger).start.alias("_batch")).agg(
         F.max("event_time").alias("_batch_max")
     )
-    seen = running_aggregate(batches, "_batch_max", "_batch", "_seen", how="max", include_current=False)
-    return seen.select("_batch", (F.col("_seen") - F.expr(f"INTERVAL {delay}")).alias(out_col))
+    at_start = running_aggregate(batches, "_batch_max", "_batch", "_seen", how="max", include_current=False)
+    with_prev = previous_key(at_start.select("_batch"), "_batch", "_prev_batch")
+    prev_marks = at_start.select(F.col("_batch").alias("_prev_batch"), F.col("_seen").alias("_prev_seen"))
+    return with_prev.join(prev_marks, "_prev_batch", "left").select(
+        "_batch", (F.col("_prev_seen") - F.expr(f"INTERVAL {delay}")).alias(out_col)
+    )
 
 
 def _late(rows: DataFrame, time_col: str, trigger: str, delay: str) -> DataFrame:
