@@ -141,3 +141,18 @@ def test_late_replay_follows_the_stream(spark, scratch):
     log = spark.read.parquet(src)
     late = late_ticks(log, dedup_trigger="10 seconds").filter(F.col("dropped_by") == "dedup")
     assert sorted(r["ltp"] for r in late.collect()) == [100.0]
+
+
+def test_stream_keeps_earliest_copy_within_a_micro_batch(spark, scratch):
+    from tidemark.schemas import MESSAGE_SCHEMA
+    from helpers import ts
+
+    src = os.path.join(scratch, "log")
+    same = dict(event_time=_t("00:10"), ltp=1.0)
+    later = (b"AAA", tick_json(side="SELL", **same).encode(), "t", 0, 9, ts("2025-03-03 04:00:20"))
+    earlier = (b"AAA", tick_json(side="BUY", **same).encode(), "t", 1, 3, ts("2025-03-03 04:00:11"))
+    spark.createDataFrame([later, earlier], MESSAGE_SCHEMA).coalesce(1).write.parquet(src)
+    paths = medallion.LakePaths(os.path.join(scratch, "lake"))
+    _run_silver(spark, src, paths)
+    rows = spark.read.parquet(paths.silver).collect()
+    assert [r["side"] for r in rows] == ["BUY"]

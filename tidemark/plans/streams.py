@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.encode import encode_messages as _encode
 from tidemark.plans import layers
-from tidemark.schemas import BRONZE_SCHEMA, CANDLE_COLUMNS, SILVER_COLUMNS
+from tidemark.schemas import BRONZE_SCHEMA, CANDLE_COLUMNS, CANDLE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.sinks import append_stream
 from tidemark.sources.tables import stream_feed
@@ -22,6 +22,7 @@ from tidemark.streaming import medallion
 from tidemark.streaming.late import late_ticks, late_ticks_by_day
 from tidemark.streaming.offsets import from_offsets
 from tidemark.streaming.rate import stream_ingest_rate as _stream_rate
+from tidemark.streaming.silver_writer import start_silver_query
 
 DRAIN = {"availableNow": True}
 
@@ -47,8 +48,7 @@ def _silver_into(spark: SparkSession, source_dir: str, paths: medallion.LakePath
     messages = stream_feed(spark, source_dir)
     if starting:
         messages = from_offsets(messages, starting)
-    _drain(append_stream(medallion.silver_stream(messages), paths.silver, paths.checkpoint("silver"),
-                         ["event_date"], DRAIN))
+    _drain(start_silver_query(messages, paths.silver, paths.checkpoint("silver"), DRAIN, medallion.DEDUP_DELAY))
 
 
 def ingest_silver_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def ingest_silver_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     paths = medallion.LakePaths(fresh_dir(spark, "silver"))
     _silver_into(spark, source_dir, paths)
-    return spark.read.parquet(paths.silver).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(paths.silver).select(*SILVER_COLUMNS)
 
 
 def ingest_from_offsets(spark: SparkSession, source_dir: str, starting: dict | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def ingest_from_offsets(spark: SparkSession, source_dir: str, starting: dict | N
     use_utc(spark)
     paths = medallion.LakePaths(fresh_dir(spark, "from-offsets"))
     _silver_into(spark, source_dir, paths, starting or {})
-    return spark.read.parquet(paths.silver).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(paths.silver).select(*SILVER_COLUMNS)
 
 
 def stream_gold_candles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def stream_gold_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = medallion.LakePaths(fresh_dir(spark, "gold"))
     _silver_into(spark, source_dir, paths)
     _drain(medallion.start_gold(spark, paths, DRAIN))
-    return spark.read.parquet(paths.gold).select(*CANDLE_COLUMNS)
+    return spark.read.schema(CANDLE_SCHEMA).parquet(paths.gold).select(*CANDLE_COLUMNS)
 
 
 def run_medallion_streams(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,8 +90,10 @@ def run_medallion_streams(spark: SparkSession, source_dir: str) -> DataFrame:
     _drain(*queries)
     paths = medallion.LakePaths(root)
     counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layer).alias("layer"), "rows")
-        for layer, path in (("bronze", paths.bronze), ("silver", paths.silver), ("gold", paths.gold))
+        spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(layer).alias("layer"), "rows")
+        for layer, path, schema in (("bronze", paths.bronze, BRONZE_SCHEMA), ("silver", paths.silver, SILVER_SCHEMA),
+                                    ("gold", paths.gold, CANDLE_SCHEMA))
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 

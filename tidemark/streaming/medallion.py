@@ -28,6 +28,7 @@ from tidemark.operators.ticks import (
 from tidemark.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from tidemark.sources.sinks import append_stream
 from tidemark.sources.tables import stream_messages
+from tidemark.streaming.silver_writer import path_exists, start_silver_query
 
 BRONZE_TRIGGER = {"processingTime": "5 seconds"}
 SILVER_TRIGGER = {"processingTime": "5 seconds"}
@@ -66,7 +67,9 @@ def bronze_stream(messages: DataFrame) -> DataFrame:
 
 
 def silver_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Clean ticks from a message stream: parse, validate, derive, dedup."""
+    """Clean ticks from a message stream with Spark's streaming dedup: lighter
+    than the silver writer, but among copies of one tick that arrive in the
+    same micro-batch it keeps whichever it meets first."""
     parsed = parse_ticks(with_payload_text(messages))
     clean = with_tick_metrics(valid_ticks(parsed)).select(*SILVER_COLUMNS)
     return dedup_stream(clean, delay=delay)
@@ -88,9 +91,12 @@ def start_bronze(spark, source, paths: LakePaths, fmt="parquet", options=None, t
 
 
 def start_silver(spark, source, paths: LakePaths, fmt="parquet", options=None, trigger=None) -> StreamingQuery:
+    """The clean-tick stream: each micro-batch deduplicated deterministically
+    (earliest arrival kept) and checked against the stored ticks before it is
+    appended; see ``tidemark.streaming.silver_writer``."""
     messages = stream_messages(spark, source, fmt, options)
-    return append_stream(silver_stream(messages), paths.silver, paths.checkpoint("silver"),
-                         ["event_date"], trigger or SILVER_TRIGGER)
+    return start_silver_query(messages, paths.silver, paths.checkpoint("silver"), trigger or SILVER_TRIGGER,
+                              DEDUP_DELAY)
 
 
 def start_gold(spark, paths: LakePaths, trigger=None, silver_options=None) -> StreamingQuery:
@@ -102,10 +108,11 @@ def start_gold(spark, paths: LakePaths, trigger=None, silver_options=None) -> St
                          ["event_date"], trigger or GOLD_TRIGGER)
 
 
-def await_first_commit(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Blocks until ``query`` has finished a micro-batch (or stopped)."""
+def await_first_commit(spark: SparkSession, query: StreamingQuery, path: str, timeout_s: float = 600.0) -> None:
+    """Blocks until ``query`` has completed a micro-batch that left its table
+    at ``path`` (or has stopped)."""
     deadline = time.monotonic() + timeout_s
-    while query.isActive and query.lastProgress is None:
+    while query.isActive and (query.lastProgress is None or not path_exists(spark, path)):
         if time.monotonic() > deadline:
             raise TimeoutError(f"stream {query.id} made no progress in {timeout_s} s")
         time.sleep(0.2)
@@ -123,7 +130,7 @@ def start_medallion(spark, source, root: str, fmt="parquet", options=None, trigg
     triggers = triggers or {}
     bronze_q = start_bronze(spark, source, paths, fmt, options, triggers.get("bronze"))
     silver_q = start_silver(spark, source, paths, fmt, options, triggers.get("silver"))
-    await_first_commit(silver_q)
+    await_first_commit(spark, silver_q, paths.silver)
     return [bronze_q, silver_q, start_gold(spark, paths, triggers.get("gold"))]
 
 
