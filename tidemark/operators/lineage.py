@@ -53,25 +53,6 @@ def running_aggregate(
     return joined.withColumn(out_col, figure).drop("_day", "_within", "_before")
 
 
-def previous_key(rows: DataFrame, order_col: str, out_col: str) -> DataFrame:
-    """Adds ``out_col``: the ``order_col`` value of the row before, in
-    ``order_col`` order (null for the first row).
-
-    Computed within each UTC day, and for a day's first row from the previous
-    day's last value (one row per day), so no step holds more than a day.
-    """
-    with_day = rows.withColumn("_day", utc_date(F.col(order_col)))
-    within = F.lag(order_col).over(Window.partitionBy("_day").orderBy(order_col))
-    days = with_day.groupBy("_day").agg(F.max(order_col).alias("_last"))
-    prev_day = days.select("_day", F.lag("_last").over(Window.orderBy("_day")).alias("_prev_day_last"))
-    return (
-        with_day.withColumn("_within", within)
-        .join(prev_day, "_day")
-        .withColumn(out_col, F.coalesce(F.col("_within"), F.col("_prev_day_last")))
-        .drop("_day", "_within", "_prev_day_last")
-    )
-
-
 def ingest_rate(messages: DataFrame, width: str = "5 seconds") -> DataFrame:
     """Messages per second in each interval of broker time, with the running total."""
     counts = interval_counts(messages, width).withColumn("rate", F.col("messages") / F.lit(interval_seconds(width)))

@@ -10,10 +10,9 @@ step (1 min) would have dropped. Those ticks otherwise survive only in bronze.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.lineage import previous_key, running_aggregate
 from tidemark.operators.ticks import (
     ARRIVAL_ORDER,
     dedup_earliest,
@@ -26,20 +25,21 @@ from tidemark.schemas import SILVER_COLUMNS
 
 
 def _watermarks(rows: DataFrame, time_col: str, trigger: str, delay: str, out_col: str) -> DataFrame:
-    """Per arrival batch: the cutoff below which its rows count as late.
+    """Per arrival batch: the cutoff at or below which its rows count as late.
 
     A batch starts with a watermark from the batches before it (latest event
     time less the delay); a stateful step drops rows against the watermark
-    the previous batch started with, so the cutoff trails by one batch.
+    the previous batch started with, so the cutoff comes from the batches
+    before the previous one. The table holds one row per trigger interval of
+    the log's time span (not per tick), so one ordered window over it is
+    small, and it meets the ticks again through a join on the batch.
     """
     batches = rows.groupBy(F.window(time_col, trigger).start.alias("_batch")).agg(
         F.max("event_time").alias("_batch_max")
     )
-    at_start = running_aggregate(batches, "_batch_max", "_batch", "_seen", how="max", include_current=False)
-    with_prev = previous_key(at_start.select("_batch"), "_batch", "_prev_batch")
-    prev_marks = at_start.select(F.col("_batch").alias("_prev_batch"), F.col("_seen").alias("_prev_seen"))
-    return with_prev.join(prev_marks, "_prev_batch", "left").select(
-        "_batch", (F.col("_prev_seen") - F.expr(f"INTERVAL {delay}")).alias(out_col)
+    before_previous = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)
+    return batches.select(
+        "_batch", (F.max("_batch_max").over(before_previous) - F.expr(f"INTERVAL {delay}")).alias(out_col)
     )
 
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 import os
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ from tidemark.operators.ticks import (
     with_tick_metrics,
 )
 from tidemark.schemas import SILVER_COLUMNS, SILVER_SCHEMA, TICK_KEY
+from tidemark.sources.tables import spread_small_scan
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -100,7 +102,7 @@ class SilverWriter:
 
     def clean(self, messages: DataFrame) -> DataFrame:
         """Steps 1 to 3 over one micro-batch of messages."""
-        parsed = parse_ticks(with_payload_text(messages))
+        parsed = parse_ticks(with_payload_text(spread_small_scan(messages)))
         rows = with_tick_metrics(valid_ticks(parsed)).select(*SILVER_COLUMNS, *ARRIVAL_ORDER)
         if self._cutoff is not None:
             rows = rows.filter(F.col("event_time").isNull() | (F.col("event_time") > F.lit(self._cutoff)))
@@ -110,23 +112,28 @@ class SilverWriter:
         spark = messages.sparkSession
         if not self._loaded:
             self._load(spark)
-        batch = self.clean(messages)
-        bounds = batch.agg(
-            F.min("event_time").alias("lo"), F.max("event_time").alias("hi"),
-            F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"),
-            F.count_if(F.col("event_time").isNull()).alias("untimed"), F.count(F.lit(1)).alias("rows"),
-        ).collect()[0]
-        if bounds["rows"]:
-            fresh = batch
-            stored = self._stored(spark, self._partitions(bounds))
-            if stored is not None:
-                in_range = F.col("event_time").isNull() if bounds["untimed"] else F.lit(False)
-                if bounds["lo"] is not None:
-                    in_range = in_range | F.col("event_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
-                known = stored.filter(in_range).select(*TICK_KEY)
-                fresh = batch.join(known, _null_safe(batch, known, TICK_KEY), "left_anti")
-            fresh.write.mode("append").partitionBy("event_date").parquet(self.path)
-        self._advance(bounds["hi"])
+        # The cleaned micro-batch feeds both its bounds and the write: keep it
+        # for the length of this micro-batch (bounded by the trigger's intake cap).
+        batch = self.clean(messages).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bounds = batch.agg(
+                F.min("event_time").alias("lo"), F.max("event_time").alias("hi"),
+                F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"),
+                F.count_if(F.col("event_time").isNull()).alias("untimed"), F.count(F.lit(1)).alias("rows"),
+            ).collect()[0]
+            if bounds["rows"]:
+                fresh = batch
+                stored = self._stored(spark, self._partitions(bounds))
+                if stored is not None:
+                    in_range = F.col("event_time").isNull() if bounds["untimed"] else F.lit(False)
+                    if bounds["lo"] is not None:
+                        in_range = in_range | F.col("event_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+                    known = stored.filter(in_range).select(*TICK_KEY)
+                    fresh = batch.join(known, _null_safe(batch, known, TICK_KEY), "left_anti")
+                fresh.write.mode("append").partitionBy("event_date").parquet(self.path)
+            self._advance(bounds["hi"])
+        finally:
+            batch.unpersist()
 
     def _partitions(self, bounds) -> list[str]:
         names = []
