@@ -81,8 +81,12 @@ def spread_small_scan(df: DataFrame, factor: int = 2) -> DataFrame:
     which can leave most cores idle during the JSON parse. A large log has
     many more splits than cores and is left as it is, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a session without the RDD interface: leave the scan as it is
+    if splits < cores:
         return df.repartition(cores * factor)
     return df
 
