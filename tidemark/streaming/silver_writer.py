@@ -84,8 +84,10 @@ class SilverWriter:
             raise
 
     def _load(self, spark: SparkSession) -> None:
-        """On (re)start, resume the watermark from the stored table."""
-        stored = self._stored(spark)
+        """On (re)start, resume the watermark from the stored table. The latest
+        event time lies in the latest date partition, so only that one is read."""
+        dates = [d for d in _partition_values(spark, self.path, "event_date") if d != NULL_PARTITION]
+        stored = self._stored(spark, [max(dates)]) if dates else None
         latest = stored.agg(F.max("event_time")).collect()[0][0] if stored is not None else None
         self._seen = latest
         mark = latest - self.delay if latest is not None else None
@@ -147,6 +149,21 @@ class SilverWriter:
         return names
 
 
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``path``."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    return [
+        status.getPath().getName()[len(prefix):]
+        for status in fs.listStatus(root)
+        if status.isDirectory() and status.getPath().getName().startswith(prefix)
+    ]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
