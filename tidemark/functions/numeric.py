@@ -51,6 +51,27 @@ def exact_mean(value: Column, scale: int = MEAN_SCALE) -> Column:
     return F.when(F.bool_or(~_exactable(value)), F.avg(value)).otherwise(exact)
 
 
+# Values at or beyond this size make the deviation fall back to Spark's own.
+_DEVIATION_LIMIT = 1e7
+
+
+def exact_stddev_pop(value: Column, scale: int = MEAN_SCALE) -> Column:
+    """Aggregate: population standard deviation that does not depend on row order.
+
+    Sums of the values and of their squares are taken exactly as decimals,
+    then combined once in double precision; one value gives 0, none gives
+    null, a NaN gives NaN. Groups holding values of magnitude 1e7 or more use
+    Spark's ``stddev_pop`` instead, whose running update suits them better.
+    """
+    n = F.count(value)
+    s1 = F.sum(_as_decimal(value, scale)).cast("double")
+    s2 = F.sum(_as_decimal(value * value, scale)).cast("double")
+    spread = F.sqrt(F.greatest((s2 - s1 * s1 / n) / n, F.lit(0.0)))
+    exact = F.when(n == 0, F.lit(None).cast("double")).when(n == 1, F.lit(0.0)).otherwise(spread)
+    large = F.bool_or(F.isnan(value) | (F.abs(value) >= _DEVIATION_LIMIT))
+    return F.when(large, F.stddev_pop(value)).otherwise(exact)
+
+
 def ratio_pct(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator * 100``; null when the denominator is 0 or null."""
     return numerator / F.nullif(denominator, F.lit(0.0)) * 100.0

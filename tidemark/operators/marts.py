@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import exact_mean, exact_sum, percent_change, ratio_pct
+from tidemark.functions import exact_mean, exact_stddev_pop, exact_sum, percent_change, ratio_pct
 from tidemark.schemas import (
     SECTOR_PERFORMANCE_COLUMNS,
     SYMBOL_DAILY_COLUMNS,
@@ -81,7 +81,7 @@ def symbol_volatility(candles: DataFrame) -> DataFrame:
     vol = candles.groupBy("event_date", "symbol", "sector").agg(
         F.count(F.lit(1)).alias("minutes_traded"),
         exact_mean(ratio_pct(F.col("high") - F.col("low"), F.col("low"))).alias("avg_minute_range_pct"),
-        F.stddev_pop(percent_change(F.col("close"), F.col("open"))).alias("return_volatility_pct"),
+        exact_stddev_pop(percent_change(F.col("close"), F.col("open"))).alias("return_volatility_pct"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.sum("volume").alias("volume"),

@@ -89,7 +89,10 @@ silver AS (
 
 
 def _as_decimal(col: str, scale: int) -> str:
-    return f"CAST(CASE WHEN NOT isnan({col}) AND abs({col}) < 1e17 THEN {col} END AS DECIMAL(38,{scale}))"
+    """The double as a decimal taken from its shortest decimal text, as Spark
+    converts it."""
+    return (f"CAST(CAST(CASE WHEN NOT isnan({col}) AND abs({col}) < 1e17 THEN {col} END AS VARCHAR) "
+            f"AS DECIMAL(38,{scale}))")
 
 
 def _exact_sum(col: str, scale: int) -> str:
@@ -102,6 +105,16 @@ def _exact_mean(col: str, scale: int = 20) -> str:
             f"ELSE CAST(sum({_as_decimal(col, scale)}) AS DOUBLE) / count({col}) END")
 
 
+def _exact_stddev_pop(col: str, scale: int = 20) -> str:
+    s1 = f"CAST(sum({_as_decimal(col, scale)}) AS DOUBLE)"
+    s2 = f"CAST(sum({_as_decimal(f'({col}) * ({col})', scale)}) AS DOUBLE)"
+    n = f"count({col})"
+    return (f"CASE WHEN bool_or(isnan({col})) THEN 'NaN'::DOUBLE "
+            f"WHEN bool_or(abs({col}) >= 1e7) THEN stddev_pop({col}) "
+            f"WHEN {n} = 0 THEN NULL WHEN {n} = 1 THEN 0.0 "
+            f"ELSE sqrt(greatest(({s2} - {s1} * {s1} / {n}) / {n}, 0.0)) END")
+
+
 def _candles_cte(name: str, width_us: int) -> str:
     return f"""
 {name} AS (
@@ -189,8 +202,7 @@ SELECT event_date, symbol, exchange, sector, day_turnover / nullif(day_volume, 0
 SYMBOL_VOLATILITY = _with(_PARSED, _CANDLES) + f"""
 SELECT event_date, symbol, sector, count(*) AS minutes_traded,
        {_exact_mean("((high - low) / nullif(low, 0) * 100.0)")} AS avg_minute_range_pct,
-       CASE WHEN bool_or(isnan((close - open) / nullif(open, 0))) THEN 'NaN'::DOUBLE
-            ELSE stddev_pop((close - open) / nullif(open, 0) * 100.0) END AS return_volatility_pct,
+       {_exact_stddev_pop("((close - open) / nullif(open, 0) * 100.0)")} AS return_volatility_pct,
        max(high) AS high, min(low) AS low, CAST(sum(volume) AS BIGINT) AS volume
 FROM candles GROUP BY event_date, symbol, sector"""
 
