@@ -17,7 +17,8 @@ from tidemark.operators.marts import symbol_daily
 from tidemark.operators.ticks import bronze_as_messages, clean_ticks, to_bronze
 from tidemark.schemas import BRONZE_SCHEMA, CANDLE_COLUMNS, CANDLE_KEY, SILVER_COLUMNS, SYMBOL_DAILY_COLUMNS
 from tidemark.session import use_utc
-from tidemark.sources.sinks import replace_partitions
+from tidemark.operators.lineage import rejected_messages
+from tidemark.sources.sinks import replace_partitions, write_quarantine
 from tidemark.sources.tables import read_feed
 from tidemark.streaming.medallion import LakePaths
 
@@ -40,9 +41,6 @@ def quarantine_rejects(spark: SparkSession, bronze_path: str, quarantine_path: s
     """Writes the messages of stored bronze that never become clean ticks,
     with the first rule each breaks, as a quarantine table beside bronze.
     Returns the stored quarantine rows."""
-    from tidemark.operators.lineage import rejected_messages
-    from tidemark.sources.sinks import write_quarantine
-
     bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
     write_quarantine(rejected_messages(bronze_as_messages(bronze)), quarantine_path, "kafka_ingest_time")
     return spark.read.parquet(quarantine_path).drop("quarantine_date")

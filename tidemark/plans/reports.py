@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import cutoff
-from tidemark.operators import consistency, lineage, marts, quality, serving
+from tidemark.operators import consistency, lineage, marts, quality, serving, vendor
+from tidemark.operators.candles import candles
 from tidemark.operators.reference import reference_prices as _reference_prices
 from tidemark.operators.ticks import (
     parse_ticks,
@@ -69,8 +70,6 @@ def tag_instruments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def candles_5m(spark: SparkSession, source_dir: str, width: str = "5 minutes") -> DataFrame:
-    from tidemark.operators.candles import candles
-
     return candles(layers.silver(spark, source_dir), width)
 
 
@@ -115,15 +114,13 @@ def last_price_per_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vendor_bar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tidemark.operators.vendor import vendor_bar_gaps as gaps
-
-    return gaps(read_vendor_bars(spark, source_dir))
+    return vendor.vendor_bar_gaps(read_vendor_bars(spark, source_dir))
 
 
 def candle_vendor_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tidemark.operators.vendor import candle_vendor_drift as drift
-
-    return drift(layers.gold(spark, source_dir), read_instruments(spark, source_dir), read_vendor_bars(spark, source_dir))
+    return vendor.candle_vendor_drift(
+        layers.gold(spark, source_dir), read_instruments(spark, source_dir), read_vendor_bars(spark, source_dir)
+    )
 
 
 def reference_prices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,9 +169,7 @@ def instrument_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     ticks = layers.silver(spark, source_dir)
     gold = layers.gold(spark, source_dir)
-    from tidemark.operators.marts import symbol_daily
-
-    return consistency.reconcile_layers(ticks, gold, symbol_daily(gold))
+    return consistency.reconcile_layers(ticks, gold, marts.symbol_daily(gold))
 
 
 def stale_symbols(spark: SparkSession, source_dir: str, as_of=SESSION_CLOSE, lookback: str = "60 minutes"):
