@@ -1,4 +1,7 @@
-"""Builders of small message and tick tables for the tests."""
+"""Builders of small message and tick tables for the tests.
+
+Every symbol, price and payload here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,3 +1,6 @@
+"""Payload parsing and ingest rules. The payloads, including the truncated and
+malformed ones, are made up for the tests."""
+
 import math
 
 from pyspark.sql import functions as F
