@@ -59,6 +59,9 @@ def stream_messages(
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("maxOffsetsPerTrigger", str(MAX_OFFSETS_PER_TRIGGER))
+        # A topic usually has fewer partitions than the cluster has cores:
+        # split offset ranges so the JSON parse uses every core.
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         return spark.readStream.format(fmt).options(**opts).load()
     reader = spark.readStream.format(fmt).options(**opts)
     return reader.schema(MESSAGE_SCHEMA).load(path)
