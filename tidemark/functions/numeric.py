@@ -28,6 +28,22 @@ def _as_decimal(value: Column, scale: int) -> Column:
     return F.when(_exactable(value), value).cast(f"decimal(38,{scale})")
 
 
+# Values with at most this many decimals are summed as scaled whole numbers.
+_MAX_SCALED_DECIMALS = 6
+# Largest magnitude summed as scaled whole numbers (times 10^6 stays far below 2^63).
+_SCALED_LIMIT = 1e12
+
+
+def _scaled_sum(value: Column, scale: int) -> Column:
+    """Exact sum of values with at most ``scale`` decimals, as a double: each
+    value becomes a whole number of 10^-scale units, those are added as longs
+    (hash-aggregatable, no text conversion) and the total is divided once.
+    Null when the long total would overflow."""
+    fits = _exactable(value) & (F.abs(value) < _SCALED_LIMIT)
+    units = F.when(fits, F.round(value * F.lit(10.0 ** scale))).cast("long")
+    return F.try_sum(units) / F.lit(10.0 ** scale)
+
+
 def exact_sum(value: Column, scale: int) -> Column:
     """Aggregate: sum of doubles that carry at most ``scale`` decimals, as a double.
 
@@ -35,6 +51,9 @@ def exact_sum(value: Column, scale: int) -> Column:
     an infinity or a huge value is summed as plain doubles, so NaN still makes
     the sum NaN.
     """
+    if scale <= _MAX_SCALED_DECIMALS:
+        plain = F.bool_or(~_exactable(value) | (F.abs(value) >= _SCALED_LIMIT))
+        return F.when(plain, F.sum(value)).otherwise(F.coalesce(_scaled_sum(value, scale), F.sum(value)))
     exact = F.sum(_as_decimal(value, scale)).cast("double")
     return F.when(F.bool_or(~_exactable(value)), F.sum(value)).otherwise(exact)
 
@@ -42,11 +61,14 @@ def exact_sum(value: Column, scale: int) -> Column:
 def exact_mean(value: Column, scale: int = MEAN_SCALE) -> Column:
     """Aggregate: mean of doubles whose result does not depend on row order.
 
-    Each value is taken to ``scale`` decimals and summed as a decimal; the
-    division by the count of non-null values is done once, in double
-    precision. Groups holding NaN, infinities or huge values fall back to the
-    plain double mean.
+    The values are summed exactly (as scaled whole numbers when they carry at
+    most six decimals, else as decimals of ``scale`` places taken from their
+    shortest text) and divided once by the count of non-null values, in
+    double precision. Groups holding NaN, infinities or huge values fall back
+    to the plain double mean.
     """
+    if scale <= _MAX_SCALED_DECIMALS:
+        return exact_sum(value, scale) / F.count(value)
     exact = F.sum(_as_decimal(value, scale)).cast("double") / F.count(value)
     return F.when(F.bool_or(~_exactable(value)), F.avg(value)).otherwise(exact)
 

@@ -96,11 +96,14 @@ def _as_decimal(col: str, scale: int) -> str:
 
 
 def _exact_sum(col: str, scale: int) -> str:
-    return (f"CASE WHEN bool_or(isnan({col}) OR abs({col}) >= 1e17) THEN sum({col}) "
+    limit = "1e12" if scale <= 6 else "1e17"
+    return (f"CASE WHEN bool_or(isnan({col}) OR abs({col}) >= {limit}) THEN sum({col}) "
             f"ELSE CAST(sum({_as_decimal(col, scale)}) AS DOUBLE) END")
 
 
 def _exact_mean(col: str, scale: int = 20) -> str:
+    if scale <= 6:
+        return f"({_exact_sum(col, scale)}) / count({col})"
     return (f"CASE WHEN bool_or(isnan({col}) OR abs({col}) >= 1e17) THEN avg({col}) "
             f"ELSE CAST(sum({_as_decimal(col, scale)}) AS DOUBLE) / count({col}) END")
 
