@@ -40,7 +40,7 @@ def _scaled_sum(value: Column, scale: int) -> Column:
     (hash-aggregatable, no text conversion) and the total is divided once.
     Null when the long total would overflow."""
     fits = _exactable(value) & (F.abs(value) < _SCALED_LIMIT)
-    units = F.when(fits, F.round(value * F.lit(10.0 ** scale))).cast("long")
+    units = F.when(fits, F.rint(value * F.lit(10.0 ** scale))).cast("long")
     return F.try_sum(units) / F.lit(10.0 ** scale)
 
 
