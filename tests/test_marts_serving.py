@@ -95,3 +95,19 @@ def test_sector_turnover_and_close_series(spark):
     assert [(r["sector"], r["turnover"]) for r in turnover] == [("Index", 100.0)]  # the 09:58 candle starts exactly at the cutoff
     series = serving.close_series(c, ["MKTIDX50", "Y"], "2025-03-14T10:00:00+00:00").collect()
     assert [(r["metric"], r["value"]) for r in series] == [("Y", 10.0), ("MKTIDX50", 100.0)]
+
+
+def test_intraday_vwap_ends_at_the_daily_vwap(spark, small_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import layers
+
+    series = marts.intraday_vwap(layers.gold(spark, small_dir))
+    last = series.withColumn("_n", F.row_number().over(
+        Window.partitionBy("event_date", "symbol", "exchange", "sector").orderBy(F.col("minute").desc()))
+    ).filter("_n = 1").select("event_date", "symbol", "exchange", "sector", F.col("vwap").alias("last_vwap"))
+    daily = marts.daily_vwap(layers.daily(spark, small_dir))
+    joined = last.join(daily, ["event_date", "symbol", "exchange", "sector"])
+    assert joined.count() == daily.count()
+    assert joined.filter("not isnan(last_vwap) and abs(last_vwap - vwap) > 1e-9 * abs(vwap)").count() == 0

@@ -114,3 +114,29 @@ def top_movers(daily: DataFrame, k: int = 10) -> DataFrame:
     top = keep_latest_date(per_date.filter(F.col("rank") <= k))
     return top.select(F.col("rank").cast("int").alias("rank"), "event_date", "symbol", "exchange", "sector",
                       "pct_change").orderBy("rank")
+
+
+def intraday_vwap(candles: DataFrame) -> DataFrame:
+    """Per symbol, exchange and minute: the volume-weighted price since the
+    first candle of the day, from the running sums of turnover and volume.
+
+    The running sums are windows partitioned by (date, symbol, exchange,
+    sector), each holding at most one day of minutes; turnover is summed
+    exactly as cents, so the series does not depend on row order.
+    """
+    day = Window.partitionBy("event_date", "symbol", "exchange", "sector").orderBy("window_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cents = F.when(~F.isnan("turnover"), F.rint(F.col("turnover") * 100.0)).cast("long")
+    running = candles.select(
+        "event_date", "symbol", "exchange", "sector", F.col("window_start").alias("minute"),
+        (F.sum(cents).over(day) / 100.0).alias("cum_turnover"),
+        F.sum("volume").over(day).alias("cum_volume"),
+        F.bool_or(F.isnan("turnover")).over(day).alias("_nan"),
+    )
+    vwap = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(
+        F.col("cum_turnover") / F.nullif(F.col("cum_volume"), F.lit(0)).cast("double")
+    )
+    return running.select("event_date", "symbol", "exchange", "sector", "minute", "cum_volume",
+                          F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("cum_turnover"))
+                          .alias("cum_turnover"), vwap.alias("vwap"))

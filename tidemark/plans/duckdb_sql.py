@@ -489,6 +489,22 @@ SELECT decode("key") AS kafka_key, decode(value) AS payload, topic, "partition",
        strftime(CAST(timezone('UTC', now()) AS DATE), '%Y-%m-%d') AS ingest_date
 FROM feed_messages"""
 
+INTRADAY_VWAP_SERIES = _with(_PARSED, _CANDLES) + """
+, running AS (
+    SELECT event_date, symbol, exchange, sector, window_start AS minute,
+           CAST(sum(volume) OVER w AS BIGINT) AS cum_volume,
+           sum(CASE WHEN NOT isnan(turnover) THEN CAST(round(turnover * 100.0) AS BIGINT) END) OVER w / 100.0
+               AS cum_turnover,
+           bool_or(isnan(turnover)) OVER w AS has_nan
+    FROM candles
+    WINDOW w AS (PARTITION BY event_date, symbol, exchange, sector ORDER BY window_start
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT event_date, symbol, exchange, sector, minute, cum_volume,
+       CASE WHEN has_nan THEN 'NaN'::DOUBLE ELSE cum_turnover END AS cum_turnover,
+       CASE WHEN has_nan THEN 'NaN'::DOUBLE ELSE cum_turnover / nullif(cum_volume, 0) END AS vwap
+FROM running"""
+
 # Query name to the SQL that states its result.
 BY_QUERY = {
     "stage_ticks": STAGED_TICKS,
@@ -539,4 +555,5 @@ BY_QUERY = {
     "register_tables": REGISTERED_LAYER_COUNTS,
     "run_medallion_streams": STREAMED_LAYER_COUNTS,
     "ingest_bronze": RAW_LAYER,
+    "intraday_vwap_series": INTRADAY_VWAP_SERIES,
 }

@@ -61,6 +61,10 @@ def daily_vwap(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.daily_vwap(layers.daily(spark, source_dir))
 
 
+def intraday_vwap_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.intraday_vwap(layers.staged_gold(spark, source_dir))
+
+
 def top_movers_latest_day(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     return marts.top_movers(layers.daily(spark, source_dir), k)
 
