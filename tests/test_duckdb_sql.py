@@ -15,7 +15,7 @@ BATCH = [
     "reference_prices", "tag_instruments", "duplicate_ticks", "future_dated_ticks",
     "vendor_bar_gaps", "candle_vendor_drift", "tick_rules_full_table", "tick_suite_recent",
     "tick_rule_violations", "model_tests", "daily_key_duplicates", "sector_ranking", "top_movers_latest_day",
-    "intraday_vwap_series",
+    "intraday_vwap_series", "session_tick_gaps",
 ]
 
 

@@ -112,3 +112,15 @@ def test_vendor_bar_gaps_counts(spark):
     row = vendor_bar_gaps(bars).collect()[0]
     assert (row["bars"], row["minutes"], row["missing_minutes"], row["outside_session"], row["repeated"],
             row["restated"]) == (6, 2, 373, 2, 1, 1)
+
+
+def test_session_tick_gaps(spark):
+    from tidemark.operators.consistency import session_tick_gaps
+
+    inst = spark.createDataFrame([("AAA", None, "NSE", "Energy", 1.0)],
+                                 "symbol string, feed_symbol string, exchange string, sector string, fallback_price double")
+    df = ticks(spark, [tick(t="2025-03-14 03:50:10"), tick(t="2025-03-14 03:50:40", ltp=101.0),
+                       tick(t="2025-03-14 04:00:00"), tick(t="2025-03-14 10:05:00"), tick(symbol="ZZZ")])
+    row = session_tick_gaps(df, inst).collect()[0]
+    # minutes 03:50 and 04:00 have ticks; the longest gap runs from 04:01 to the 10:00 close
+    assert (row["minutes_with_ticks"], row["missing_minutes"], row["longest_gap_minutes"]) == (2, 373, 359)

@@ -3,7 +3,7 @@ tick, candle and daily totals against each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.dimensions import bounded_broadcast
@@ -78,3 +78,36 @@ def reconcile_layers(ticks: DataFrame, candles: DataFrame, daily: DataFrame) ->
         & (F.col("gold_volume") == F.col("daily_volume"))
     )
     return totals.withColumn("matched", matched).select("event_date", "symbol", *figures, "matched")
+
+
+def session_tick_gaps(
+    ticks: DataFrame, instruments: DataFrame, session_open: str = "03:45", session_close: str = "10:00"
+) -> DataFrame:
+    """Per listed symbol and UTC day with ticks in the session: minutes with
+    a tick, minutes without one, and the longest run of minutes without a
+    tick, counted from the open and to the close.
+
+    Ticks are first reduced to distinct (day, symbol, minute) rows, so each
+    window below holds at most one session's minutes.
+    """
+    oh, om = (int(x) for x in session_open.split(":"))
+    ch, cm = (int(x) for x in session_close.split(":"))
+    first, end = oh * 60 + om, ch * 60 + cm
+    listed = bounded_broadcast(instruments.select("symbol").distinct())
+    minute = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(86400)) / 60)
+    timed = ticks.filter(F.col("event_time").isNotNull()).join(listed, "symbol", "left_semi")
+    minutes = timed.select("event_date", "symbol", minute.alias("m")).filter(
+        (F.col("m") >= first) & (F.col("m") < end)
+    ).distinct()
+    order = Window.partitionBy("event_date", "symbol").orderBy("m")
+    gaps = minutes.withColumn("_gap", F.col("m") - F.coalesce(F.lag("m").over(order), F.lit(first - 1)) - 1)
+    per_day = gaps.groupBy("event_date", "symbol").agg(
+        F.count(F.lit(1)).alias("minutes_with_ticks"),
+        F.max("_gap").alias("_inner"),
+        F.max("m").alias("_last"),
+    )
+    return per_day.select(
+        "event_date", "symbol", "minutes_with_ticks",
+        (F.lit(end - first) - F.col("minutes_with_ticks")).alias("missing_minutes"),
+        F.greatest(F.col("_inner"), F.lit(end - 1) - F.col("_last")).cast("bigint").alias("longest_gap_minutes"),
+    )

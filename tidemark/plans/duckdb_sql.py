@@ -346,7 +346,7 @@ WITH versions AS (
     GROUP BY feed_symbol, bar_time, "open", high, low, "close", volume
 ), minutes AS (
     SELECT feed_symbol, bar_time, sum(copies) AS rows_, count(*) AS versions,
-           (epoch(bar_time)::BIGINT % 86400) // 60 AS minute_of_day
+           (epoch_us(bar_time) // 1000000) % 86400 // 60 AS minute_of_day
     FROM versions GROUP BY feed_symbol, bar_time
 )
 SELECT feed_symbol, CAST(timezone('UTC', bar_time) AS DATE) AS bar_date,
@@ -505,6 +505,19 @@ SELECT event_date, symbol, exchange, sector, minute, cum_volume,
        CASE WHEN has_nan THEN 'NaN'::DOUBLE ELSE cum_turnover / nullif(cum_volume, 0) END AS vwap
 FROM running"""
 
+SESSION_TICK_GAPS = _with(_PARSED) + """
+, minutes AS (
+    SELECT DISTINCT event_date, symbol, (epoch_us(event_time) // 1000000) % 86400 // 60 AS m
+    FROM silver
+    WHERE event_time IS NOT NULL AND symbol IN (SELECT symbol FROM instruments)
+), inside AS (SELECT * FROM minutes WHERE m >= 225 AND m < 600)
+, gaps AS (
+    SELECT *, m - COALESCE(lag(m) OVER (PARTITION BY event_date, symbol ORDER BY m), 224) - 1 AS gap FROM inside
+)
+SELECT event_date, symbol, count(*) AS minutes_with_ticks, 375 - count(*) AS missing_minutes,
+       CAST(greatest(max(gap), 599 - max(m)) AS BIGINT) AS longest_gap_minutes
+FROM gaps GROUP BY event_date, symbol"""
+
 # Query name to the SQL that states its result.
 BY_QUERY = {
     "stage_ticks": STAGED_TICKS,
@@ -556,4 +569,5 @@ BY_QUERY = {
     "run_medallion_streams": STREAMED_LAYER_COUNTS,
     "ingest_bronze": RAW_LAYER,
     "intraday_vwap_series": INTRADAY_VWAP_SERIES,
+    "session_tick_gaps": SESSION_TICK_GAPS,
 }

@@ -170,6 +170,10 @@ def instrument_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     return consistency.instrument_mismatches(layers.silver(spark, source_dir), read_instruments(spark, source_dir))
 
 
+def session_tick_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return consistency.session_tick_gaps(layers.silver(spark, source_dir), read_instruments(spark, source_dir))
+
+
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     ticks = layers.silver(spark, source_dir)
     gold = layers.gold(spark, source_dir)
