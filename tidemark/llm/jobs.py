@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, language, minhash, sharding
+from tidemark.llm import bpe, language, minhash, secrets, sharding
 from tidemark.llm.scratch import read_table
 
 
@@ -57,3 +57,14 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     return sharding.balanced_shards(documents(spark, sf_dir))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts and positions of the fixed formats, and
+    the positions of all secrets found."""
+    docs = read_table(spark, sf_dir, "documents")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secrets.scan(docs, secrets.train(docs)).select(
+        "doc_id", *[count(kind) for kind, _, _ in secrets.KINDS],
+        F.sha2(secrets.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"),
+    )
