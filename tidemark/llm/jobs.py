@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, language, minhash, secrets, sharding
+from tidemark.llm import bpe, decontaminate, language, minhash, personal, secrets, sharding
 from tidemark.llm.scratch import read_table
 
 
@@ -68,3 +68,17 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *[count(kind) for kind, _, _ in secrets.KINDS],
         F.sha2(secrets.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every occurrence of a benchmark passage in the documents."""
+    return decontaminate.contaminated(documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and positions of the fixed
+    formats, and the positions of all personal data found."""
+    docs = documents(spark, sf_dir)
+    return personal.find(docs, personal.fit(docs)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans"
+    )
