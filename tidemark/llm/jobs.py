@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, language, minhash, personal, secrets, sharding
+from tidemark.llm import bpe, decontaminate, embeddings, language, minhash, personal, secrets, sharding
 from tidemark.llm.scratch import read_table
 
 
@@ -82,3 +82,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return personal.find(docs, personal.fit(docs)).select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans"
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with one label and a cosine of 0.93 or more."""
+    small_batches(spark)
+    return embeddings.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
