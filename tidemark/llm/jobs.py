@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, embeddings, language, minhash, personal, secrets, sharding
+from tidemark.llm import bpe, decontaminate, embeddings, language, minhash, passages, personal, secrets, sharding, suffixes
 from tidemark.llm.scratch import read_table
 
 
@@ -88,3 +88,17 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of embeddings with one label and a cosine of 0.93 or more."""
     small_batches(spark)
     return embeddings.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that also start
+    earlier are removed."""
+    return suffixes.without_repeats(documents(spark, sf_dir)).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat an earlier document's."""
+    return passages.repeated_passages(documents(spark, sf_dir))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +116,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             })
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
+
+
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with all their columns; a
+    null ``lang`` is replaced by the prediction."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            said = pa.array([model.predict(t)[0] for t in batch["text"].to_pylist()], pa.string())
+            lang = pc.coalesce(batch["lang"].cast(pa.string()), said)
+            filled = batch.set_column(batch.schema.get_field_index("lang"), "lang", lang)
+            yield filled.filter(pc.not_equal(said, "und"))
+
+    return docs.mapInArrow(run, docs.schema)
