@@ -118,29 +118,39 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 def _best_matches(bounds: list[int], most: int):
     """Within two blocks of one band value: for each row outside the block's
-    largest component, its ``most`` best matches in every other component."""
+    largest component, its ``most`` best matches in other components."""
 
     def run(batch: pa.Table) -> pa.Table:
         ids, comps = batch["doc_id"].to_numpy(), batch["component"].to_numpy()
         side, sigs = batch["side"].to_numpy(), _matrix(batch["signature"].combine_chunks())
         names, sizes = np.unique(comps, return_counts=True)
-        a, b, cut = [], [], []
+        a, b, agree, cut = [], [], [], []
         for i in np.flatnonzero(comps != names[sizes.argmax()]):
             other = np.flatnonzero((comps != comps[i]) & ((side != side[i]) | (side == 2)))
             other = other[plausible(np.broadcast_to(sigs[i], (len(other), sigs.shape[1])), sigs[other], bounds)]
-            agree = (sigs[other] == sigs[i]).sum(axis=1)
-            for c in np.unique(comps[other]):
-                own = other[comps[other] == c]
-                own = own[np.argsort(-agree[comps[other] == c], kind="stable")]
-                for j in own[:most]:
-                    a.append(ids[i])
-                    b.append(ids[j])
-                    cut.append(len(own) > most)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cut": pa.array(cut, pa.bool_())})
+            same = (sigs[other] == sigs[i]).sum(axis=1)
+            order = np.argsort(-same, kind="stable")[:most]
+            best, agree = other[order], agree + same[order].tolist()
+            a += [ids[i]] * len(best)
+            b += ids[best].tolist()
+            cut += [len(other) > most] * len(best)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "agree": pa.array(agree, pa.int32()), "cut": pa.array(cut, pa.bool_())})
 
     return run
 
 
+def _hopeless(tried: list[tuple[int, int, int]], miss: float) -> int:
+    """The largest number of matches up to which verified pairs are linked with a
+    chance below ``miss``. ``tried`` holds (matches, pairs, linked pairs)."""
+    pairs = linked = 0
+    last = -1
+    for agree, n, found in sorted(tried):
+        pairs, linked = pairs + n, linked + found
+        if (linked + 1) / (pairs + 2) < miss:
+            last = agree
+    return last
+
+
 def _blocks(rows: DataFrame) -> DataFrame:
     """Split each band value into blocks of bounded size and pair the blocks, so
     that no task holds a whole hot value. ``side`` is 2 in a block on its own."""
@@ -154,7 +164,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard
     similarity of at least ``percent`` / 100, directly or through others.
 
@@ -170,7 +180,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     their signatures and dropped once the posterior chance of a link is below
     ``miss``; the rest is verified on whole texts. Documents that share a band
     value and are still in different groups are then compared directly, best
-    match first, until none is left to try, so a chain of edits stays whole.
+    match first, until none is left to try, so a chain of edits stays whole. After
+    each round the posterior takes in what the verified pairs have shown: numbers
+    of matches at which links are rarer than ``miss`` are no longer tried. So a
+    large group of texts that are alike but not similar enough ends early.
     """
     docs = docs.select("doc_id", "text")
     bounds = fewest_matches(percent / 100, miss)
@@ -182,28 +195,33 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     ])).alias("band"))
     first = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     pairs = bands.join(first, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    pairs = stored(pairs, "pairs")
+    shared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = stored(docs.join(shared, "doc_id", "left_semi"), "texts")
     left = unique.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
     right = unique.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
     likely = pairs.join(left, "a").join(right, "b").mapInArrow(_prune(bounds), "a long, b long")
-    links = stored(_confirmed(likely, docs, percent), "links")
+    links = stored(_confirmed(likely, texts, percent), "links")
     groups = components(links)
-    most = 4
+    most = 2
     while True:
         at = bands.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         at = at.withColumn("component", F.coalesce("component", "doc_id"))
         open_bands = at.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
         rows = at.join(open_bands.select("band"), "band", "left_semi").join(unique, "doc_id")
         tries = stored(
-            _blocks(rows).groupBy("band", "first", "second").applyInArrow(_best_matches(bounds, most), "a long, b long, cut boolean"),
+            _blocks(rows).groupBy("band", "first", "second").applyInArrow(_best_matches(bounds, most), "a long, b long, agree int, cut boolean"),
             "tries",
         )
-        more = stored(_confirmed(tries.select("a", "b").distinct(), docs, percent), "links")
+        more = stored(_confirmed(tries.select("a", "b").distinct(), texts, percent), "links")
         if not more.isEmpty():
             links = links.union(more)
             groups = components(links)
         if tries.filter("cut").isEmpty():
             break
-        most *= 8
+        tried = tries.select("a", "b", "agree").distinct().join(more.withColumn("linked", F.lit(1)), ["a", "b"], "left")
+        bounds[-1] = max(bounds[-1], _hopeless(tried.groupBy("agree").agg(F.count("*"), F.count("linked")).collect(), miss) + 1)
+        most *= 4
     sets = sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
