@@ -39,9 +39,10 @@ def grams(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def alignment(passage: np.ndarray, text: np.ndarray, fixed: bool = False) -> tuple[int, int]:
+def alignment(passage: np.ndarray, text: np.ndarray, fixed: bool = False, most: int = 1 << 30) -> tuple[int, int]:
     """Fewest edits between ``passage`` and any part of ``text`` (with ``fixed``,
-    any start of it), and where the best such part ends."""
+    any start of it), and where the best such part ends. Ends early, with more
+    than ``most``, once no part can do with ``most`` edits."""
     place = np.arange(len(text) + 1)
     cost = place.copy() if fixed else np.zeros(len(text) + 1, int)
     for i, byte in enumerate(passage, 1):
@@ -49,6 +50,8 @@ def alignment(passage: np.ndarray, text: np.ndarray, fixed: bool = False) -> tup
         np.minimum(new[1:], cost[:-1] + (text != byte), out=new[1:])
         new[0] = i
         cost = np.minimum.accumulate(new - place) + place
+        if i % 8 == 0 and cost.min() > most:
+            return most + 1, 0
     end = int(cost.argmin())
     return int(cost[end]), end
 
@@ -114,9 +117,10 @@ class PassageIndex:
             passage, edits = self.passages[i], int(self.edits[i])
             start = max(0, low - edits)
             part = data[start : high + len(passage) + edits]
-            cost, end = alignment(passage, part)
+            same = part.tobytes().find(passage.tobytes())
+            cost, end = (0, same + len(passage)) if same >= 0 else alignment(passage, part, most=edits)
             if cost <= edits:
-                _, size = alignment(passage[::-1], part[:end][::-1], fixed=True)
+                size = len(passage) if same >= 0 else alignment(passage[::-1], part[:end][::-1], fixed=True)[1]
                 found = (i, start + end - size, start + end, cost)
                 if best and best[-1][0] == i and found[1] < best[-1][2]:
                     if cost < best[-1][3]:

@@ -47,8 +47,8 @@ def links_between(graph: Graph, nodes: np.ndarray, queries: np.ndarray, least: f
     """(query, node) of the pairs with a cosine of at least ``least``, in parts.
 
     The beam doubles until the audited queries find ``RECALL`` of their links. A
-    query whose beam is full of links is searched again with a wider one. A beam
-    as wide as the shard is replaced by comparing all its nodes.
+    query whose beam is full of links may have more than it holds, and is
+    compared with all nodes of the shard; so are all once the beam is as wide.
     """
     audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     true, beam = len(_exact(queries[audit], nodes, least)[0]), FIRST_BEAM
@@ -73,7 +73,7 @@ def _found(graph: Graph, nodes: np.ndarray, queries: np.ndarray, rows: np.ndarra
             n = near[q, c]
             linked = np.einsum("ij,ij->i", queries[own[q]], nodes[n]) >= least
             yield own[q[linked]], n[linked]
-        rows, beam = np.concatenate([*full, np.zeros(0, int)]), beam * 4
+        rows, beam = np.concatenate([*full, np.zeros(0, int)]), len(nodes)
 
 
 def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
