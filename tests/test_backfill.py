@@ -101,3 +101,15 @@ def test_quarantine_of_rejects_is_idempotent(spark, small_dir, scratch):
     expected = rejected_messages(layers.feed(spark, small_dir))
     assert _same(again.select(expected.columns), expected)
     assert first == again.count()
+
+
+def test_bronze_keeps_every_batch_and_adds_none_twice(spark, small_dir, scratch):
+    from tidemark.plans.backfill import write_bronze
+    from tidemark.sources.tables import read_feed
+
+    feed = read_feed(spark, small_dir)
+    first, second = feed.filter("offset % 2 = 0"), feed.filter("offset % 2 = 1")
+    for batch in (first, second, first):
+        write_bronze(batch, scratch + "/bronze")
+    stored = spark.read.parquet(scratch + "/bronze")
+    assert stored.count() == stored.select("topic", "partition", "offset").distinct().count() == feed.count()

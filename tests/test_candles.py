@@ -101,3 +101,25 @@ def test_results_survive_repartitioning(spark, small_dir):
     one = symbol_daily(candles(silver))
     many = symbol_daily(candles(silver.repartition(17)))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_large_sums_do_not_depend_on_order(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions import exact_sum
+
+    rows = [(v,) for v in (9e14 + 0.25, 0.01, -9e14, 123456789012345.75, 0.02, 3e15)]
+    sums = {spark.createDataFrame(r, "v double").repartition(1).agg(exact_sum(F.col("v"), 2)).first()[0] for r in (rows, rows[::-1], sorted(rows))}
+    assert sums == {3e15 + 123456789012346.03}
+
+
+def test_nan_prices_are_written_bare(spark):
+    import json
+
+    from tidemark.operators.encode import encode_messages
+
+    row = [("A", "NSE", 'x"ltp":"NaN"', float("nan"), 1.5, 1.6, 3, "BUY", None)]
+    ticks = spark.createDataFrame(row, "symbol string, exchange string, sector string, ltp double, bid double, ask double, volume long, side string, event_time timestamp")
+    text = bytes(encode_messages(ticks).first()["value"]).decode()
+    got = json.loads(text)
+    assert '"ltp":NaN' in text and got["ltp"] != got["ltp"] and got["sector"] == 'x"ltp":"NaN"'

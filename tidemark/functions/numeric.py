@@ -3,95 +3,28 @@
 Prices and trade values are stored as doubles rounded to cents (or to four
 places for spreads). Summing doubles gives results that depend on the order of
 the rows, and so on partitioning. ``exact_sum`` sums the rounded values as
-decimals instead, so every run and every engine agrees; a NaN input still
-makes the sum NaN, as a double sum would.
+decimals instead, at every size; a NaN or an infinity still makes the sum what
+a sum of doubles would be.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAN = float("nan")
-
-
-# Decimal places kept when a mean of arbitrary doubles is summed exactly.
-MEAN_SCALE = 20
-# Values at or beyond this size take the plain double path.
-_EXACT_LIMIT = 1e17
-
-
-def _exactable(value: Column) -> Column:
-    return value.isNull() | (~F.isnan(value) & (F.abs(value) < _EXACT_LIMIT))
-
-
-def _as_decimal(value: Column, scale: int) -> Column:
-    """The value as a decimal; null where it cannot be one (NaN, infinite, huge)."""
-    return F.when(_exactable(value), value).cast(f"decimal(38,{scale})")
-
-
-# Values with at most this many decimals are summed as scaled whole numbers.
-_MAX_SCALED_DECIMALS = 6
-# Largest magnitude summed as scaled whole numbers (times 10^6 stays far below 2^63).
-_SCALED_LIMIT = 1e12
-
-
-def _scaled_sum(value: Column, scale: int) -> Column:
-    """Exact sum of values with at most ``scale`` decimals, as a double: each
-    value becomes a whole number of 10^-scale units, those are added as longs
-    (hash-aggregatable, no text conversion) and the total is divided once.
-    Null when the long total would overflow."""
-    fits = _exactable(value) & (F.abs(value) < _SCALED_LIMIT)
-    units = F.when(fits, F.rint(value * F.lit(10.0 ** scale))).cast("long")
-    return F.try_sum(units) / F.lit(10.0 ** scale)
-
 
 def exact_sum(value: Column, scale: int) -> Column:
     """Aggregate: sum of doubles that carry at most ``scale`` decimals, as a double.
 
-    Nulls are skipped and an all-null group gives null. A group holding NaN,
-    an infinity or a huge value is summed as plain doubles, so NaN still makes
-    the sum NaN.
-    """
-    if scale <= _MAX_SCALED_DECIMALS:
-        plain = F.bool_or(~_exactable(value) | (F.abs(value) >= _SCALED_LIMIT))
-        return F.when(plain, F.sum(value)).otherwise(F.coalesce(_scaled_sum(value, scale), F.sum(value)))
-    exact = F.sum(_as_decimal(value, scale)).cast("double")
-    return F.when(F.bool_or(~_exactable(value)), F.sum(value)).otherwise(exact)
-
-
-def exact_mean(value: Column, scale: int = MEAN_SCALE) -> Column:
-    """Aggregate: mean of doubles whose result does not depend on row order.
-
-    The values are summed exactly (as scaled whole numbers when they carry at
-    most six decimals, else as decimals of ``scale`` places taken from their
-    shortest text) and divided once by the count of non-null values, in
-    double precision. Groups holding NaN, infinities or huge values fall back
-    to the plain double mean.
+    Nulls are skipped and an all-null group gives null. A sum beyond 38 digits
+    is an error.
     """
-    if scale <= _MAX_SCALED_DECIMALS:
-        return exact_sum(value, scale) / F.count(value)
-    exact = F.sum(_as_decimal(value, scale)).cast("double") / F.count(value)
-    return F.when(F.bool_or(~_exactable(value)), F.avg(value)).otherwise(exact)
+    special = F.isnan(value) | (F.abs(value) == float("inf"))
+    exact = F.sum(F.when(~special, value).cast(f"decimal(38,{scale})")).cast("double")
+    return F.when(F.bool_or(special), F.sum(F.when(special, value))).otherwise(exact)
 
 
-# Values at or beyond this size make the deviation fall back to Spark's own.
-_DEVIATION_LIMIT = 1e7
-
-
-def exact_stddev_pop(value: Column, scale: int = MEAN_SCALE) -> Column:
-    """Aggregate: population standard deviation that does not depend on row order.
-
-    Sums of the values and of their squares are taken exactly as decimals,
-    then combined once in double precision; one value gives 0, none gives
-    null, a NaN gives NaN. Groups holding values of magnitude 1e7 or more use
-    Spark's ``stddev_pop`` instead, whose running update suits them better.
-    """
-    n = F.count(value)
-    s1 = F.sum(_as_decimal(value, scale)).cast("double")
-    s2 = F.sum(_as_decimal(value * value, scale)).cast("double")
-    spread = F.sqrt(F.greatest((s2 - s1 * s1 / n) / n, F.lit(0.0)))
-    exact = F.when(n == 0, F.lit(None).cast("double")).when(n == 1, F.lit(0.0)).otherwise(spread)
-    large = F.bool_or(F.isnan(value) | (F.abs(value) >= _DEVIATION_LIMIT))
-    return F.when(large, F.stddev_pop(value)).otherwise(exact)
+def exact_mean(value: Column, scale: int) -> Column:
+    """Aggregate: mean of doubles that carry at most ``scale`` decimals."""
+    return exact_sum(value, scale) / F.count(value)
 
 
 def ratio_pct(numerator: Column, denominator: Column) -> Column:

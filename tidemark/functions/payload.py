@@ -21,7 +21,7 @@ _NON_NUMERIC_VALUE = r"(:\s*)(NaN|[+-]?Infinity|[+-]?INF)(\s*[,}\]])"
 
 def parse_payload(payload: Column) -> Column:
     """Payload text to a struct of the nine wire fields."""
-    return F.from_json(payload, WIRE_TICK_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
+    return F.from_json(payload, WIRE_TICK_SCHEMA, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"})
 
 
 def _strict_json(payload: Column) -> Column:

@@ -6,13 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.dimensions import bounded_broadcast
 
 
 def unknown_symbol_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Symbols no instrument lists (exact text), with tick counts and the
     first and last event times."""
-    listed = bounded_broadcast(instruments.select("symbol").distinct())
+    listed = instruments.select("symbol").distinct()
     unknown = ticks.join(listed, "symbol", "left_anti")
     return unknown.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("ticks"),
@@ -24,7 +23,7 @@ def unknown_symbol_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 def instrument_mismatches(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Ticks of listed symbols whose exchange or sector differs from the list
     (exact text, null equal only to null), grouped by the differing values."""
-    listed = bounded_broadcast(
+    listed = (
         instruments.select("symbol", F.col("exchange").alias("listed_exchange"), F.col("sector").alias("listed_sector"))
     )
     matched = ticks.join(listed, "symbol", "inner")
@@ -45,7 +44,7 @@ def stale_symbols(ticks: DataFrame, instruments: DataFrame, cutoff_col) -> DataF
         F.max("event_time").alias("last_event_time")
     )
     listed = instruments.select("symbol", "exchange", "sector")
-    joined = listed.join(bounded_broadcast(latest), "symbol", "left")
+    joined = listed.join(latest, "symbol", "left")
     return joined.filter(F.col("last_event_time").isNull() | (F.col("last_event_time") <= cutoff_col)).select(
         "symbol", "exchange", "sector", "last_event_time"
     )
@@ -93,7 +92,7 @@ def session_tick_gaps(
     oh, om = (int(x) for x in session_open.split(":"))
     ch, cm = (int(x) for x in session_close.split(":"))
     first, end = oh * 60 + om, ch * 60 + cm
-    listed = bounded_broadcast(instruments.select("symbol").distinct())
+    listed = instruments.select("symbol").distinct()
     minute = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(86400)) / 60)
     timed = ticks.filter(F.col("event_time").isNotNull()).join(listed, "symbol", "left_semi")
     minutes = timed.select("event_date", "symbol", minute.alias("m")).filter(

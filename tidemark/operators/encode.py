@@ -20,6 +20,8 @@ def encode_messages(ticks: DataFrame, key: str = "symbol") -> DataFrame:
         ),
         {"ignoreNullFields": "true"},
     )
+    # Spark quotes numbers such as NaN; the wire shape has them bare.
+    payload = F.regexp_replace(payload, r'"(ltp|bid|ask)":"(NaN|-?Infinity)"', '"$1":$2')
     return ticks.select(F.col(key).cast("binary").alias("key"), payload.cast("binary").alias("value"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import exact_mean, exact_stddev_pop, exact_sum, percent_change, ratio_pct
+from tidemark.functions import exact_mean, exact_sum, percent_change, ratio_pct
 from tidemark.schemas import (
     SECTOR_PERFORMANCE_COLUMNS,
     SYMBOL_DAILY_COLUMNS,
@@ -29,7 +29,7 @@ def symbol_daily(candles: DataFrame) -> DataFrame:
         F.sum("volume").alias("day_volume"),
         exact_sum(F.col("turnover"), 2).alias("day_turnover"),
         F.sum("tick_count").alias("day_ticks"),
-        exact_mean(F.col("avg_spread")).alias("avg_spread"),
+        exact_mean(F.col("avg_spread"), 20).alias("avg_spread"),
     )
     return daily.select(*SYMBOL_DAILY_COLUMNS)
 
@@ -56,8 +56,8 @@ def _sector_figures(daily: DataFrame) -> DataFrame:
         F.count_distinct("symbol").alias("num_symbols"),
         exact_sum(F.col("day_turnover"), 2).alias("sector_turnover"),
         F.sum("day_volume").alias("sector_volume"),
-        exact_mean(percent_change(F.col("day_close"), F.col("day_open"))).alias("avg_pct_change"),
-        exact_mean(F.col("avg_spread")).alias("avg_spread"),
+        F.avg(percent_change(F.col("day_close"), F.col("day_open"))).alias("avg_pct_change"),
+        F.avg(F.col("avg_spread")).alias("avg_spread"),
     ).select(*SECTOR_PERFORMANCE_COLUMNS)
 
 
@@ -80,8 +80,8 @@ def symbol_volatility(candles: DataFrame) -> DataFrame:
     one-minute range and the population deviation of in-candle returns."""
     vol = candles.groupBy("event_date", "symbol", "sector").agg(
         F.count(F.lit(1)).alias("minutes_traded"),
-        exact_mean(ratio_pct(F.col("high") - F.col("low"), F.col("low"))).alias("avg_minute_range_pct"),
-        exact_stddev_pop(percent_change(F.col("close"), F.col("open"))).alias("return_volatility_pct"),
+        F.avg(ratio_pct(F.col("high") - F.col("low"), F.col("low"))).alias("avg_minute_range_pct"),
+        F.stddev_pop(percent_change(F.col("close"), F.col("open"))).alias("return_volatility_pct"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.sum("volume").alias("volume"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import as_of_literal, lookback
 from tidemark.operators import rules
-from tidemark.operators.dimensions import bounded_broadcast
 
 KNOWN_SIDES = ["BUY", "SELL"]
 KNOWN_EXCHANGES = ["NSE", "BSE"]
@@ -59,7 +58,7 @@ def suite_row_rules() -> list[tuple[str, list[str], Column]]:
 def with_listed_flag(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Adds ``_listed`` (true or null): whether the tick's symbol is listed."""
     listed = instruments.select("symbol").distinct().withColumn(_LISTED, F.lit(True))
-    return ticks.join(bounded_broadcast(listed), "symbol", "left")
+    return ticks.join(listed, "symbol", "left")
 
 
 def rule_report(ticks: DataFrame, instruments: DataFrame, skip_empty: bool) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.dimensions import bounded_broadcast
 
 
 def last_vendor_close(bars: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def last_vendor_close(bars: DataFrame) -> DataFrame:
 def reference_prices(instruments: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per instrument: the vendor's last close when it is positive,
     else the listed fallback price (possibly null)."""
-    closes = bounded_broadcast(last_vendor_close(bars))
+    closes = last_vendor_close(bars)
     joined = instruments.join(closes, instruments["feed_symbol"] == closes["feed_symbol"], "left")
     vendor = F.col("last_close") > 0
     return joined.select(

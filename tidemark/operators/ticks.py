@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_json_object, parse_event_time, parse_payload, utc_date
-from tidemark.operators.dimensions import bounded_broadcast
 from tidemark.schemas import SILVER_COLUMNS, TICK_KEY, WIRE_FIELDS
 
 # Order in which copies of one tick are ranked: earliest broker time, then
@@ -182,7 +181,7 @@ def tag_instruments(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     listed = instruments.select(
         "symbol", F.col("exchange").alias("_listed_exchange"), F.col("sector").alias("_listed_sector")
     )
-    joined = ticks.join(bounded_broadcast(listed), "symbol", "inner")
+    joined = ticks.join(listed, "symbol", "inner")
     return joined.select(
         *[
             F.col("_listed_exchange").alias("exchange")

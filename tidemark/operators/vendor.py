@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import utc_date
-from tidemark.operators.dimensions import bounded_broadcast
 
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 
@@ -65,7 +64,7 @@ def candle_vendor_drift(candles: DataFrame, instruments: DataFrame, bars: DataFr
     on (vendor code, minute); the instrument list that maps symbols to codes
     is broadcast after a size check.
     """
-    codes = bounded_broadcast(instruments.filter(F.col("feed_symbol").isNotNull()).select("symbol", "feed_symbol"))
+    codes = instruments.filter(F.col("feed_symbol").isNotNull()).select("symbol", "feed_symbol")
     ours = candles.join(codes, "symbol").select(
         "symbol", "exchange", "feed_symbol", F.col("window_start").alias("minute"), "close"
     )

@@ -2,8 +2,8 @@
 replayed from bronze, gold backfilled from silver, and the daily mart kept
 current by date-level upserts.
 
-Each write replaces only the date partitions it covers, so a rerun over the
-same input changes nothing and other dates are left alone.
+Bronze only grows; the other writes replace the date partitions they cover. A
+rerun over the same input changes nothing, and other dates are left alone.
 """
 
 from __future__ import annotations
@@ -24,8 +24,15 @@ from tidemark.streaming.medallion import LakePaths
 
 
 def write_bronze(messages: DataFrame, path: str) -> None:
-    """Appends-by-date the raw layer of a batch of messages."""
-    replace_partitions(to_bronze(messages), path, ["ingest_date"])
+    """Appends a batch of messages to the raw layer. Messages that it already
+    holds, by topic, partition and offset, are not added again."""
+    batch, place = to_bronze(messages), ["topic", "partition", "offset"]
+    stored = _read_if_exists(messages.sparkSession, path)
+    if stored is not None:
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        seen = stored.filter(F.col("offset").between(low, high)).select(*place)
+        batch = batch.join(seen, place, "left_anti").select(*batch.columns)
+    batch.write.mode("append").partitionBy("ingest_date").parquet(path)
 
 
 def replay_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:

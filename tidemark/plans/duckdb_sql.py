@@ -88,34 +88,10 @@ silver AS (
 )"""
 
 
-def _as_decimal(col: str, scale: int) -> str:
-    """The double as a decimal taken from its shortest decimal text, as Spark
-    converts it."""
-    return (f"CAST(CAST(CASE WHEN NOT isnan({col}) AND abs({col}) < 1e17 THEN {col} END AS VARCHAR) "
-            f"AS DECIMAL(38,{scale}))")
-
-
 def _exact_sum(col: str, scale: int) -> str:
-    limit = "1e12" if scale <= 6 else "1e17"
-    return (f"CASE WHEN bool_or(isnan({col}) OR abs({col}) >= {limit}) THEN sum({col}) "
-            f"ELSE CAST(sum({_as_decimal(col, scale)}) AS DOUBLE) END")
-
-
-def _exact_mean(col: str, scale: int = 20) -> str:
-    if scale <= 6:
-        return f"({_exact_sum(col, scale)}) / count({col})"
-    return (f"CASE WHEN bool_or(isnan({col}) OR abs({col}) >= 1e17) THEN avg({col}) "
-            f"ELSE CAST(sum({_as_decimal(col, scale)}) AS DOUBLE) / count({col}) END")
-
-
-def _exact_stddev_pop(col: str, scale: int = 20) -> str:
-    s1 = f"CAST(sum({_as_decimal(col, scale)}) AS DOUBLE)"
-    s2 = f"CAST(sum({_as_decimal(f'({col}) * ({col})', scale)}) AS DOUBLE)"
-    n = f"count({col})"
-    return (f"CASE WHEN bool_or(isnan({col})) THEN 'NaN'::DOUBLE "
-            f"WHEN bool_or(abs({col}) >= 1e7) THEN stddev_pop({col}) "
-            f"WHEN {n} = 0 THEN NULL WHEN {n} = 1 THEN 0.0 "
-            f"ELSE sqrt(greatest(({s2} - {s1} * {s1} / {n}) / {n}, 0.0)) END")
+    """Sum of decimals taken from the doubles' shortest text, as Spark converts them."""
+    exact = f"CAST(CAST(CASE WHEN isfinite({col}) THEN {col} END AS VARCHAR) AS DECIMAL(38,{scale}))"
+    return f"CASE WHEN bool_or(NOT isfinite({col})) THEN sum({col}) ELSE CAST(sum({exact}) AS DOUBLE) END"
 
 
 def _candles_cte(name: str, width_us: int) -> str:
@@ -129,7 +105,7 @@ def _candles_cte(name: str, width_us: int) -> str:
            CAST(sum(volume) AS BIGINT) AS volume,
            {_exact_sum("trade_value", 2)} AS turnover,
            count(*) AS tick_count,
-           {_exact_mean("spread", 4)} AS avg_spread,
+           ({_exact_sum("spread", 4)}) / count(spread) AS avg_spread,
            CAST(make_timestamp(ws) AS DATE) AS event_date
     FROM (SELECT *, floor(epoch_us(event_time) / {width_us})::BIGINT * {width_us} AS ws
           FROM silver WHERE event_time IS NOT NULL)
@@ -148,7 +124,7 @@ daily AS (
            CAST(sum(volume) AS BIGINT) AS day_volume,
            {_exact_sum("turnover", 2)} AS day_turnover,
            CAST(sum(tick_count) AS BIGINT) AS day_ticks,
-           {_exact_mean("avg_spread")} AS avg_spread
+           avg(avg_spread) AS avg_spread
     FROM candles
     GROUP BY event_date, symbol, exchange, sector
 )"""
@@ -159,8 +135,8 @@ sector_figures AS (
            count(DISTINCT symbol) AS num_symbols,
            {_exact_sum("day_turnover", 2)} AS sector_turnover,
            CAST(sum(day_volume) AS BIGINT) AS sector_volume,
-           {_exact_mean("((day_close - day_open) / nullif(day_open, 0) * 100.0)")} AS avg_pct_change,
-           {_exact_mean("avg_spread")} AS avg_spread
+           avg(((day_close - day_open) / nullif(day_open, 0) * 100.0)) AS avg_pct_change,
+           avg(avg_spread) AS avg_spread
     FROM daily
     GROUP BY event_date, sector
 )"""
@@ -204,8 +180,8 @@ SELECT event_date, symbol, exchange, sector, day_turnover / nullif(day_volume, 0
 
 SYMBOL_VOLATILITY = _with(_PARSED, _CANDLES) + f"""
 SELECT event_date, symbol, sector, count(*) AS minutes_traded,
-       {_exact_mean("((high - low) / nullif(low, 0) * 100.0)")} AS avg_minute_range_pct,
-       {_exact_stddev_pop("((close - open) / nullif(open, 0) * 100.0)")} AS return_volatility_pct,
+       avg(((high - low) / nullif(low, 0) * 100.0)) AS avg_minute_range_pct,
+       CASE WHEN bool_or(isnan(((close - open) / nullif(open, 0) * 100.0))) THEN 'NaN'::DOUBLE ELSE stddev_pop(((close - open) / nullif(open, 0) * 100.0)) END AS return_volatility_pct,
        max(high) AS high, min(low) AS low, CAST(sum(volume) AS BIGINT) AS volume
 FROM candles GROUP BY event_date, symbol, sector"""
 

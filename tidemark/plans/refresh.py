@@ -65,9 +65,10 @@ def build_marts(spark: SparkSession, paths: LakePaths, schema: str) -> dict[str,
     return locations
 
 
-def refresh(spark: SparkSession, paths: LakePaths, schema: str = "market", as_of=SESSION_CLOSE,
+def refresh(spark: SparkSession, paths: LakePaths, schema: str = "market", as_of=None,
             compact_root: str | None = None) -> list[tuple[str, str, str]]:
     """Runs the refresh over the stored layers; returns (step, status, detail).
+    The gate judges freshness against ``as_of``, by default the current time.
 
     Holds a run lock under the lake root, so two refreshes of one lake never
     overlap; a second one raises ``AlreadyRunning``.

@@ -77,26 +77,9 @@ def stream_feed(spark: SparkSession, source_dir: str, options: dict | None = Non
     return stream_messages(spark, source_dir, "parquet", opts)
 
 
-def spread_small_scan(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Spreads a scan that yields fewer tasks than the cluster has cores.
-
-    A small log in one file is read by as many tasks as it has row groups,
-    which can leave most cores idle during the JSON parse. A large log has
-    many more splits than cores and is left as it is, with no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # a session without the RDD interface: leave the scan as it is
-    if splits < cores:
-        return df.repartition(cores * factor)
-    return df
-
-
 def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The message log of a folder of input tables, spread over the cores."""
-    return spread_small_scan(read_messages(spark, table_path(source_dir, FEED_TABLE)))
+    """The message log of a folder of input tables."""
+    return read_messages(spark, table_path(source_dir, FEED_TABLE))
 
 
 def read_instruments(spark: SparkSession, source_dir: str) -> DataFrame:
