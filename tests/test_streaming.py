@@ -6,6 +6,7 @@ from helpers import messages, tick_json
 from tidemark.operators.candles import candles, closed_windows
 from tidemark.plans import layers, streams
 from tidemark.streaming import medallion
+from tidemark.streaming.silver_writer import SilverWriter
 
 DRAIN = {"availableNow": True}
 
@@ -118,6 +119,37 @@ def test_restart_from_checkpoint_equals_one_run(spark, scratch):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_restart_keeps_the_late_cutoff(spark, scratch):
+    """A tick older than the newest watermark, yet in time by the trailing one,
+    is kept whether or not the stream restarts before it; so is one that a half
+    written micro-batch has lost."""
+    src = os.path.join(scratch, "log")
+    files = [([tick_json(event_time=_t("00:40"), ltp=1.0)], "2025-03-03 04:00:41"),
+             ([tick_json(event_time=_t("02:00"), ltp=2.0)], "2025-03-03 04:02:01"),
+             ([tick_json(event_time=_t("00:20"), ltp=3.0)], "2025-03-03 04:02:11"),
+             ([tick_json(event_time=_t("00:30"), ltp=4.0), tick_json(event_time=_t("03:00"), ltp=5.0)], "2025-03-03 04:03:01")]
+    paths = medallion.LakePaths(os.path.join(scratch, "lake"))
+    for payloads, start in files:
+        _drop_file(spark, src, payloads, start)
+        _run_silver(spark, src, paths)
+    kept = sorted(r["ltp"] for r in spark.read.parquet(paths.silver).collect())
+    assert kept == [1.0, 2.0, 3.0, 5.0]
+
+    # Replay the second micro-batch as if its newest tick alone had been written.
+    lake = os.path.join(scratch, "half")
+    marks = os.path.join(scratch, "marks")
+
+    def log(*ticks):
+        rows = [(t, "ticks", 0, i, None) for i, t in enumerate(ticks)]
+        return spark.createDataFrame(rows, "payload string, topic string, partition int, offset long, timestamp timestamp")
+
+    old, new = tick_json(event_time=_t("00:10"), ltp=1.0), tick_json(event_time=_t("05:00"), ltp=2.0)
+    SilverWriter(lake, marks)(log(tick_json(event_time=_t("00:05"), ltp=9.0)), 0)
+    SilverWriter(lake, os.path.join(scratch, "other"))(log(new), 1)
+    SilverWriter(lake, marks)(log(old, new), 1)
+    assert sorted(r["ltp"] for r in spark.read.parquet(lake).collect()) == [1.0, 2.0, 9.0]
+
+
 def test_late_replay_follows_the_stream(spark, scratch):
     """The replayed late rows are exactly the ones the stream drops, on a
     log delivered one file per trigger."""

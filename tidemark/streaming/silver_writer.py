@@ -17,18 +17,21 @@ micro-batch through this ``foreachBatch`` writer instead:
 5. append the rest, partitioned by ``event_date``.
 
 Because step 4 sees what an earlier attempt of the same micro-batch wrote, a
-micro-batch replayed after a failure adds nothing. Ticks without a readable
+micro-batch replayed after a failure adds only what is missing. It also judges
+lateness as before: the watermarks that each micro-batch starts with are kept by
+its number beside the checkpoint, so a restart drops the same rows as one
+uninterrupted run. Ticks without a readable
 event time are never late and are matched against the table's null-date
 partition.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,7 @@ from tidemark.operators.ticks import (
 from tidemark.schemas import SILVER_COLUMNS, SILVER_SCHEMA, TICK_KEY
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+KEPT_MARKS = 100  # micro-batches whose watermarks stay on file, as in Spark's own checkpoints
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -56,42 +60,51 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
 
 class SilverWriter:
     """A ``foreachBatch`` function that appends deduplicated clean ticks to the
-    table at ``path``; ``delay`` is the event-time watermark delay."""
+    table at ``path``; ``delay`` is the event-time watermark delay and ``marks``
+    the folder that holds the watermarks of each micro-batch."""
 
-    def __init__(self, path: str, delay: str = "30 seconds"):
+    def __init__(self, path: str, marks: str, delay: str = "30 seconds"):
         self.path = path
+        self.marks = marks
         self.delay = timedelta(seconds=interval_seconds(delay))
         self._seen = None          # latest event time seen so far
         self._start_mark = None    # watermark the current micro-batch starts with
         self._cutoff = None        # late cutoff: watermark the previous micro-batch started with
-        self._loaded = False
-
-    # -- watermark bookkeeping (one value per micro-batch, on the driver) --------
-
-    def _stored(self, spark: SparkSession, partitions: list[str] | None = None) -> DataFrame | None:
+        self._first = None         # first micro-batch of this run
+
+    def _stored(self, spark: SparkSession, partitions: list[str]) -> DataFrame | None:
+        paths = [os.path.join(self.path, f"event_date={p}") for p in partitions]
+        existing = [p for p in paths if path_exists(spark, p)]
+        if not existing:
+            return None
+        return spark.read.schema(SILVER_SCHEMA).option("basePath", self.path).parquet(*existing)
+
+    # -- watermark bookkeeping (three values per micro-batch, on the driver) ------
+
+    def _load(self, spark: SparkSession, batch_id: int) -> None:
+        """Resume with what ``batch_id`` started or would have started with.
+        Without a record, as on a first start, no row is late."""
+        self._first = batch_id
+        fs, file = _file(spark, os.path.join(self.marks, str(batch_id)))
+        if fs.exists(file):
+            stream = fs.open(file)
+            try:
+                self._seen, self._start_mark, self._cutoff = map(_from_utc, json.loads(stream.readUTF()))
+            finally:
+                stream.close()
+
+    def _save(self, spark: SparkSession, batch_id: int) -> None:
+        """Record what ``batch_id`` starts with. The micro-batch before it is not
+        committed yet, so a failure in here replays that one from its own record."""
+        fs, file = _file(spark, os.path.join(self.marks, str(batch_id)))
+        stream = fs.create(file, True)
         try:
-            if partitions is None:
-                return spark.read.schema(SILVER_SCHEMA).parquet(self.path)
-            paths = [os.path.join(self.path, f"event_date={p}") for p in partitions]
-            existing = [p for p in paths if _exists(spark, p)]
-            if not existing:
-                return None
-            return spark.read.schema(SILVER_SCHEMA).option("basePath", self.path).parquet(*existing)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def _load(self, spark: SparkSession) -> None:
-        """On (re)start, resume the watermark from the stored table. The latest
-        event time lies in the latest date partition, so only that one is read."""
-        dates = [d for d in _partition_values(spark, self.path, "event_date") if d != NULL_PARTITION]
-        stored = self._stored(spark, [max(dates)]) if dates else None
-        latest = stored.agg(F.max("event_time")).collect()[0][0] if stored is not None else None
-        self._seen = latest
-        mark = latest - self.delay if latest is not None else None
-        self._start_mark = self._cutoff = mark
-        self._loaded = True
+            stream.writeUTF(json.dumps([_to_utc(t) for t in (self._seen, self._start_mark, self._cutoff)]))
+        finally:
+            stream.close()
+        old = batch_id - KEPT_MARKS
+        if old > self._first:  # written by this run
+            fs.delete(_file(spark, os.path.join(self.marks, str(old)))[1], False)
 
     def _advance(self, batch_latest) -> None:
         self._cutoff = self._start_mark
@@ -111,8 +124,8 @@ class SilverWriter:
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
-        if not self._loaded:
-            self._load(spark)
+        if self._first is None:
+            self._load(spark, batch_id)
         # The cleaned micro-batch feeds both its bounds and the write: keep it
         # for the length of this micro-batch (bounded by the trigger's intake cap).
         batch = self.clean(messages).persist(StorageLevel.MEMORY_AND_DISK)
@@ -133,6 +146,7 @@ class SilverWriter:
                     fresh = batch.join(known, _null_safe(batch, known, TICK_KEY), "left_anti")
                 fresh.write.mode("append").partitionBy("event_date").parquet(self.path)
             self._advance(bounds["hi"])
+            self._save(spark, batch_id + 1)
         finally:
             batch.unpersist()
 
@@ -148,36 +162,31 @@ class SilverWriter:
         return names
 
 
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly under ``path``."""
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{column}="
-    return [
-        status.getPath().getName()[len(prefix):]
-        for status in fs.listStatus(root)
-        if status.isDirectory() and status.getPath().getName().startswith(prefix)
-    ]
+def _file(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file(spark, path)
+    return fs.exists(p)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _to_utc(t: datetime | None) -> str | None:
+    return t and t.astimezone(timezone.utc).isoformat()
+
+
+def _from_utc(text: str | None) -> datetime | None:
+    """Local time without a zone, as Spark's rows hold timestamps."""
+    return text and datetime.fromisoformat(text).astimezone().replace(tzinfo=None)
 
 
 def start_silver_query(messages: DataFrame, path: str, checkpoint: str, trigger: dict, delay: str = "30 seconds"):
     """Starts the clean-tick stream from a stream of messages into ``path``."""
     return (
-        messages.writeStream.foreachBatch(SilverWriter(path, delay))
+        messages.writeStream.foreachBatch(SilverWriter(path, os.path.join(checkpoint, "event_times"), delay))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
