@@ -3,10 +3,12 @@ malformed ones, are made up for the tests."""
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import messages, tick_json
 from tidemark.functions import is_json_object, parse_event_time
+from tidemark.functions.payload import parse_payload, payload_field_names
 from tidemark.operators.lineage import rejected_messages
 from tidemark.operators.ticks import clean_ticks, parse_ticks, with_payload_text
 
@@ -93,3 +95,35 @@ def test_spread_zero_and_rounding(spark):
     rows = clean_ticks(messages(spark, [tick_json(ltp=1.005, bid=1.0, ask=1.0, volume=1)])).collect()
     assert rows[0]["spread"] == 0.0
     assert rows[0]["trade_value"] == 1.01
+
+
+GOOD = '{"symbol":"A","ltp":1.5,"bid":1.0,"ask":2.0,"volume":3,"event_time":"2025-03-14T04:00:00Z"}'
+
+
+@pytest.mark.parametrize("payload", [
+    GOOD + " junk", GOOD + GOOD, GOOD + "," + GOOD, GOOD + "]", GOOD + "],[" + GOOD, "[" + GOOD + "]",
+    GOOD[:-1], GOOD.replace('"', "'"), "5", "null", "", "   ", None,
+])
+def test_payload_that_is_not_one_object(spark, payload):
+    row = spark.createDataFrame([(payload,)], "payload string").select(
+        parse_payload(F.col("payload"))["symbol"].alias("symbol"), is_json_object(F.col("payload")).alias("object"),
+        payload_field_names(F.col("payload")).alias("names"),
+    ).first()
+    assert tuple(row) == (None, False, None)
+
+
+def test_fields_not_of_their_type_are_null(spark):
+    """Made-up payloads: numbers as text and text as numbers."""
+    rows = [
+        (' {"symbol":123,"side":true,"sector":{"a":1},"exchange":"NSE","ltp":"NaN","bid":NaN,"ask":"2.0","volume":1.5} ',),
+        ('{"meta":{"symbol":5},"symbol":"A","exchange":null,"ltp":1,"bid":NaN,"volume":7}',),
+        ("{}",),
+    ]
+    fields = ["symbol", "side", "sector", "exchange", "ltp", "bid", "ask", "volume"]
+    parsed = spark.createDataFrame(rows, "payload string").select(parse_payload(F.col("payload")).alias("t"))
+    got = [tuple("NaN" if v != v else v for v in r) for r in parsed.select(*[F.col("t")[f] for f in fields]).collect()]
+    assert got == [
+        (None, None, None, "NSE", None, "NaN", None, None),
+        ("A", None, None, None, 1.0, "NaN", None, 7),
+        (None,) * 8,
+    ]

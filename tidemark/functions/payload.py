@@ -1,30 +1,63 @@
 """Payload decoding for the tick messages.
 
 ``parse_payload`` reads the nine wire fields with a fixed schema: a field that is
-absent or not of its type (a quoted price, a fractional volume) becomes null and
-the other fields are still read; ``NaN`` stays NaN; unknown fields are ignored.
+absent or not of its type (a quoted price, a fractional volume, a symbol that is
+a number) becomes null and the other fields are still read; ``NaN`` stays NaN;
+unknown fields are ignored. A payload that is not exactly one JSON object, such
+as an object with text behind it, gives null.
 
-``is_json_object`` tells whether a payload is one complete JSON object at all.
-Spark's key lister is strict about non-numeric number tokens such as ``NaN``
-while the tick parser accepts them, so those tokens are read as ``null`` for
-this test only; the field names are unaffected by that.
+Spark's JSON functions stop reading behind the first value. So a payload is read
+as the first element of an array that this module closes itself: text behind the
+object then breaks the array or changes its length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.schemas import WIRE_TICK_SCHEMA
 
 # Non-numeric number tokens that the tick parser accepts as values.
 _NON_NUMERIC_VALUE = r"(:\s*)(NaN|[+-]?Infinity|[+-]?INF)(\s*[,}\]])"
+_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+_TEXT = [f.name for f in WIRE_TICK_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+_NUMBERS = [f.name for f in WIRE_TICK_SCHEMA.fields if f.name not in _TEXT]
+# Spark reads a number as text and the text "NaN" as a number. Only payloads that
+# may hold such a field have their types looked at.
+_MAYBE_MISTYPED = rf'"({"|".join(_TEXT)})"\s*:\s*[^"\s]|"({"|".join(_NUMBERS)})"\s*:\s*"'
+
+
+def _only_object(payload: Column, schema: T.StructType) -> Column:
+    """The payload as a struct if it is exactly one JSON object, else null."""
+    read = F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), T.ArrayType(schema), _OPTIONS)
+    # The lambda keeps Spark from parsing once for the test and once for the value.
+    return F.transform(F.array(read), lambda a: F.when(F.size(a) == 2, F.get(a, F.lit(0))))[0]
+
+
+def _well_typed(tick: Column, payload: Column) -> Column:
+    """``tick`` without text fields that are no strings and numbers that are quoted."""
+
+    def checked(value: Column, json: Column) -> Column:
+        is_text = lambda name: F.schema_of_variant(F.try_variant_get(json, f"$.{name}", "variant")) == "STRING"
+        return F.struct(*[
+            F.when(is_text(f.name) if f.name in _TEXT else ~is_text(f.name), value[f.name]).alias(f.name)
+            for f in WIRE_TICK_SCHEMA.fields
+        ])
+
+    both = F.array(F.struct(tick.alias("tick"), F.try_parse_json(_strict_json(payload)).alias("json")))
+    return F.transform(both, lambda b: F.when(b["tick"].isNotNull(), checked(b["tick"], b["json"])))[0]
 
 
 def parse_payload(payload: Column) -> Column:
     """Payload text to a struct of the nine wire fields."""
-    return F.from_json(payload, WIRE_TICK_SCHEMA, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    tick = _only_object(payload, WIRE_TICK_SCHEMA)
+    return F.when(payload.rlike(_MAYBE_MISTYPED), _well_typed(tick, payload)).otherwise(tick)
 
 
 def _strict_json(payload: Column) -> Column:
+    """The payload with ``NaN`` and the like read as ``null``, for functions that
+    refuse such tokens; field names and other types are unaffected."""
     rewritten = F.regexp_replace(payload, _NON_NUMERIC_VALUE, "$1null$3")
     return F.when(payload.contains("NaN") | payload.contains("Inf") | payload.contains("INF"), rewritten).otherwise(
         payload
@@ -33,9 +66,9 @@ def _strict_json(payload: Column) -> Column:
 
 def payload_field_names(payload: Column) -> Column:
     """Distinct top-level field names of a JSON-object payload; null otherwise."""
-    return F.array_distinct(F.json_object_keys(_strict_json(payload)))
+    return F.when(is_json_object(payload), F.array_distinct(F.json_object_keys(_strict_json(payload))))
 
 
 def is_json_object(payload: Column) -> Column:
     """True when the payload is one complete JSON object; false for null text."""
-    return F.coalesce(F.json_object_keys(_strict_json(payload)).isNotNull(), F.lit(False))
+    return _only_object(payload, T.StructType([T.StructField("symbol", T.StringType())])).isNotNull()
