@@ -8,6 +8,7 @@ from helpers import tick, ticks
 from tidemark.operators import consistency, lineage
 from tidemark.operators.reference import reference_prices
 from tidemark.plans import layers, reports
+from tidemark.streaming.offsets import kafka_starting_offsets
 
 
 def test_offset_gaps_against_python(spark, odd_dir):
@@ -124,3 +125,8 @@ def test_session_tick_gaps(spark):
     row = session_tick_gaps(df, inst).collect()[0]
     # minutes 03:50 and 04:00 have ticks; the longest gap runs from 04:01 to the 10:00 close
     assert (row["minutes_with_ticks"], row["missing_minutes"], row["longest_gap_minutes"]) == (2, 373, 359)
+
+
+def test_kafka_starting_offsets_name_every_partition():
+    said = kafka_starting_offsets({("ticks", 1): 40}, {"ticks": 3, "other": 1})
+    assert json.loads(said) == {"ticks": {"0": -2, "1": 40, "2": -2}, "other": {"0": -2}}

@@ -97,17 +97,12 @@ def test_sector_turnover_and_close_series(spark):
     assert [(r["metric"], r["value"]) for r in series] == [("Y", 10.0), ("MKTIDX50", 100.0)]
 
 
-def test_intraday_vwap_ends_at_the_daily_vwap(spark, small_dir):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from tidemark.plans import layers
-
-    series = marts.intraday_vwap(layers.gold(spark, small_dir))
-    last = series.withColumn("_n", F.row_number().over(
-        Window.partitionBy("event_date", "symbol", "exchange", "sector").orderBy(F.col("minute").desc()))
-    ).filter("_n = 1").select("event_date", "symbol", "exchange", "sector", F.col("vwap").alias("last_vwap"))
-    daily = marts.daily_vwap(layers.daily(spark, small_dir))
-    joined = last.join(daily, ["event_date", "symbol", "exchange", "sector"])
-    assert joined.count() == daily.count()
-    assert joined.filter("not isnan(last_vwap) and abs(last_vwap - vwap) > 1e-9 * abs(vwap)").count() == 0
+def test_intraday_vwap_adds_up_sectors(spark):
+    """One series per symbol and exchange, though one tick names another sector."""
+    rows = [("09:00", "IT", 10, 100.0), ("09:01", "IT", 10, 200.0), ("09:01", "it ", 20, 500.0), ("09:02", "IT", 0, 0.0)]
+    candles = spark.createDataFrame(
+        [("2025-03-14", "A", "NSE", s, f"2025-03-14 {t}", v, x) for t, s, v, x in rows],
+        "event_date string, symbol string, exchange string, sector string, window_start string, volume long, turnover double",
+    )
+    series = marts.intraday_vwap(candles).orderBy("minute").select("cum_volume", "cum_turnover", "vwap").collect()
+    assert [tuple(r) for r in series] == [(10, 100.0, 10.0), (40, 800.0, 20.0), (40, 800.0, 20.0)]

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import messages, tick_json
@@ -188,3 +189,16 @@ def test_stream_keeps_earliest_copy_within_a_micro_batch(spark, scratch):
     _run_silver(spark, src, paths)
     rows = spark.read.parquet(paths.silver).collect()
     assert [r["side"] for r in rows] == ["BUY"]
+
+
+def test_failed_start_stops_the_other_layers(spark, scratch, monkeypatch):
+    src = os.path.join(scratch, "log")
+    _drop_file(spark, src, [tick_json()], "2025-03-03 03:45:01")
+
+    def broken(*_):
+        raise RuntimeError("gold cannot start")
+
+    monkeypatch.setattr(medallion, "start_gold", broken)
+    with pytest.raises(RuntimeError, match="gold cannot start"):
+        medallion.start_medallion(spark, src, os.path.join(scratch, "lake"))
+    assert not spark.streams.active

@@ -108,10 +108,10 @@ def top_movers(daily: DataFrame, k: int = 10) -> DataFrame:
     moves = daily.select(
         "event_date", "symbol", "exchange", "sector",
         percent_change(F.col("day_close"), F.col("day_open")).alias("pct_change"),
-    ).filter(F.col("pct_change").isNotNull())
-    order = [F.col("pct_change").desc(), F.col("symbol").asc(), F.col("exchange").asc()]
+    )
+    order = [F.col("pct_change").desc_nulls_last(), F.col("symbol").asc(), F.col("exchange").asc()]
     per_date = moves.withColumn("rank", F.row_number().over(Window.partitionBy("event_date").orderBy(*order)))
-    top = keep_latest_date(per_date.filter(F.col("rank") <= k))
+    top = keep_latest_date(per_date.filter(F.col("rank") <= k)).filter(F.col("pct_change").isNotNull())
     return top.select(F.col("rank").cast("int").alias("rank"), "event_date", "symbol", "exchange", "sector",
                       "pct_change").orderBy("rank")
 
@@ -120,23 +120,27 @@ def intraday_vwap(candles: DataFrame) -> DataFrame:
     """Per symbol, exchange and minute: the volume-weighted price since the
     first candle of the day, from the running sums of turnover and volume.
 
-    The running sums are windows partitioned by (date, symbol, exchange,
-    sector), each holding at most one day of minutes; turnover is summed
-    exactly as cents, so the series does not depend on row order.
+    Candles of one minute whose ticks named different sectors are added up
+    first. The running sums are windows partitioned by (date, symbol, exchange),
+    each holding at most one day of minutes; turnover is summed exactly as
+    cents, so the series does not depend on row order.
     """
-    day = Window.partitionBy("event_date", "symbol", "exchange", "sector").orderBy("window_start").rowsBetween(
+    day = Window.partitionBy("event_date", "symbol", "exchange").orderBy("minute").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     cents = F.when(~F.isnan("turnover"), F.rint(F.col("turnover") * 100.0)).cast("long")
-    running = candles.select(
-        "event_date", "symbol", "exchange", "sector", F.col("window_start").alias("minute"),
-        (F.sum(cents).over(day) / 100.0).alias("cum_turnover"),
-        F.sum("volume").over(day).alias("cum_volume"),
-        F.bool_or(F.isnan("turnover")).over(day).alias("_nan"),
+    minutes = candles.groupBy("event_date", "symbol", "exchange", F.col("window_start").alias("minute")).agg(
+        F.sum(cents).alias("_cents"), F.sum("volume").alias("_volume"), F.bool_or(F.isnan("turnover")).alias("_isnan")
+    )
+    running = minutes.select(
+        "event_date", "symbol", "exchange", "minute",
+        (F.sum("_cents").over(day) / 100.0).alias("cum_turnover"),
+        F.sum("_volume").over(day).alias("cum_volume"),
+        F.bool_or("_isnan").over(day).alias("_nan"),
     )
     vwap = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(
         F.col("cum_turnover") / F.nullif(F.col("cum_volume"), F.lit(0)).cast("double")
     )
-    return running.select("event_date", "symbol", "exchange", "sector", "minute", "cum_volume",
+    return running.select("event_date", "symbol", "exchange", "minute", "cum_volume",
                           F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("cum_turnover"))
                           .alias("cum_turnover"), vwap.alias("vwap"))

@@ -60,9 +60,9 @@ def candle_vendor_drift(candles: DataFrame, instruments: DataFrame, bars: DataFr
     """Our one-minute close against the vendor's close for the same minute,
     for listed symbols with a vendor code, as a percent difference.
 
-    Candles and vendor minutes are both large, so they meet in a shuffle join
-    on (vendor code, minute); the instrument list that maps symbols to codes
-    is broadcast after a size check.
+    ``candles`` has one row per symbol, exchange and minute. Candles and vendor
+    minutes are both large, so they meet in a shuffle join on (vendor code,
+    minute).
     """
     codes = instruments.filter(F.col("feed_symbol").isNotNull()).select("symbol", "feed_symbol")
     ours = candles.join(codes, "symbol").select(

@@ -335,7 +335,10 @@ SELECT feed_symbol, CAST(timezone('UTC', bar_time) AS DATE) AS bar_date,
        count(*) FILTER (WHERE versions > 1) AS restated
 FROM minutes GROUP BY 1, 2"""
 
-CANDLE_VENDOR_DRIFT = _with(_PARSED, _CANDLES) + """
+CANDLE_VENDOR_DRIFT = _with(
+    _PARSED, "listing AS (SELECT * REPLACE (CAST(NULL AS VARCHAR) AS sector) FROM silver)",
+    _CANDLES.replace("FROM silver", "FROM listing"),
+) + """
 , vendor AS (
     SELECT feed_symbol, timezone('UTC', bar_time) AS minute, max("close") AS vendor_close FROM vendor_bars
     WHERE "close" IS NOT NULL AND NOT isnan("close") GROUP BY 1, 2
@@ -466,17 +469,21 @@ SELECT decode("key") AS kafka_key, decode(value) AS payload, topic, "partition",
 FROM feed_messages"""
 
 INTRADAY_VWAP_SERIES = _with(_PARSED, _CANDLES) + """
-, running AS (
-    SELECT event_date, symbol, exchange, sector, window_start AS minute,
+, minutes AS (
+    SELECT event_date, symbol, exchange, window_start AS minute, sum(volume) AS volume,
+           sum(CASE WHEN NOT isnan(turnover) THEN CAST(round(turnover * 100.0) AS BIGINT) END) AS cents,
+           bool_or(isnan(turnover)) AS has_nan
+    FROM candles GROUP BY ALL
+), running AS (
+    SELECT event_date, symbol, exchange, minute,
            CAST(sum(volume) OVER w AS BIGINT) AS cum_volume,
-           sum(CASE WHEN NOT isnan(turnover) THEN CAST(round(turnover * 100.0) AS BIGINT) END) OVER w / 100.0
-               AS cum_turnover,
-           bool_or(isnan(turnover)) OVER w AS has_nan
-    FROM candles
-    WINDOW w AS (PARTITION BY event_date, symbol, exchange, sector ORDER BY window_start
+           sum(cents) OVER w / 100.0 AS cum_turnover,
+           bool_or(has_nan) OVER w AS has_nan
+    FROM minutes
+    WINDOW w AS (PARTITION BY event_date, symbol, exchange ORDER BY minute
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
-SELECT event_date, symbol, exchange, sector, minute, cum_volume,
+SELECT event_date, symbol, exchange, minute, cum_volume,
        CASE WHEN has_nan THEN 'NaN'::DOUBLE ELSE cum_turnover END AS cum_turnover,
        CASE WHEN has_nan THEN 'NaN'::DOUBLE ELSE cum_turnover / nullif(cum_volume, 0) END AS vwap
 FROM running"""

@@ -8,6 +8,7 @@ lazy DataFrame; nothing runs until a report or a write asks for rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.candles import candles, stage_candles
 from tidemark.operators.marts import sector_performance, symbol_daily, symbol_volatility
@@ -36,6 +37,12 @@ def gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return candles(silver(spark, source_dir))
 
 
+def gold_per_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-minute candles per symbol and exchange, whatever sector a tick names;
+    ``sector`` is null."""
+    return candles(silver(spark, source_dir).withColumn("sector", F.lit(None).cast("string")))
+
+
 def staged_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_candles(gold(spark, source_dir))
 

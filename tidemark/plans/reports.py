@@ -123,7 +123,7 @@ def vendor_bar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def candle_vendor_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return vendor.candle_vendor_drift(
-        layers.gold(spark, source_dir), read_instruments(spark, source_dir), read_vendor_bars(spark, source_dir)
+        layers.gold_per_listing(spark, source_dir), read_instruments(spark, source_dir), read_vendor_bars(spark, source_dir)
     )
 
 

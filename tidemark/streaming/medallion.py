@@ -108,30 +108,45 @@ def start_gold(spark, paths: LakePaths, trigger=None, silver_options=None) -> St
                          ["event_date"], trigger or GOLD_TRIGGER)
 
 
-def await_first_commit(spark: SparkSession, query: StreamingQuery, path: str, timeout_s: float = 600.0) -> None:
-    """Blocks until ``query`` has completed a micro-batch that left its table
-    at ``path`` (or has stopped)."""
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and (query.lastProgress is None or not path_exists(spark, path)):
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"stream {query.id} made no progress in {timeout_s} s")
+def await_first_commit(spark: SparkSession, queries: list[StreamingQuery], path: str) -> None:
+    """Blocks until the last of ``queries`` has completed a micro-batch that left
+    its table at ``path`` or has stopped, however long the topic stays idle.
+    Raises the error of any query that fails meanwhile."""
+    query = queries[-1]
+    while True:
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
+        if not query.isActive or (query.lastProgress is not None and path_exists(spark, path)):
+            return
         time.sleep(0.2)
-    if query.exception() is not None:
-        raise query.exception()
+
+
+def stop_all(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        if q.isActive:
+            q.stop()
 
 
 def start_medallion(spark, source, root: str, fmt="parquet", options=None, triggers: dict | None = None) -> list:
     """Starts bronze, silver and gold under ``root``; returns the three queries.
 
     Gold streams from the silver table, so it starts once silver has committed
-    its first micro-batch and the table exists.
+    its first micro-batch and the table exists. If a layer fails to start, those
+    already running are stopped.
     """
     paths = LakePaths(root)
     triggers = triggers or {}
-    bronze_q = start_bronze(spark, source, paths, fmt, options, triggers.get("bronze"))
-    silver_q = start_silver(spark, source, paths, fmt, options, triggers.get("silver"))
-    await_first_commit(spark, silver_q, paths.silver)
-    return [bronze_q, silver_q, start_gold(spark, paths, triggers.get("gold"))]
+    queries = []
+    try:
+        queries.append(start_bronze(spark, source, paths, fmt, options, triggers.get("bronze")))
+        queries.append(start_silver(spark, source, paths, fmt, options, triggers.get("silver")))
+        await_first_commit(spark, queries, paths.silver)
+        queries.append(start_gold(spark, paths, triggers.get("gold")))
+    except BaseException:
+        stop_all(queries)
+        raise
+    return queries
 
 
 def run_medallion(spark, source, root: str, fmt="parquet", options=None) -> None:
@@ -141,9 +156,7 @@ def run_medallion(spark, source, root: str, fmt="parquet", options=None) -> None
     try:
         spark.streams.awaitAnyTermination()
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        stop_all(queries)
     for q in queries:
         if q.exception() is not None:
             raise q.exception()

@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def kafka_starting_offsets(starting: dict[tuple[str, int], int]) -> str:
-    """``{(topic, partition): offset}`` as Kafka's ``startingOffsets`` JSON;
-    partitions not named start at their earliest offset."""
-    by_topic: dict[str, dict[str, int]] = {}
-    for (topic, partition), offset in starting.items():
-        by_topic.setdefault(topic, {})[str(partition)] = offset
-    return json.dumps(by_topic)
+EARLIEST = -2  # Kafka's mark for a partition's first offset
+
+
+def kafka_starting_offsets(starting: dict[tuple[str, int], int], partitions: dict[str, int]) -> str:
+    """``{(topic, partition): offset}`` as Kafka's ``startingOffsets`` JSON.
+
+    The source wants every partition named, so ``partitions`` gives each topic's
+    count; those without an offset start at their earliest one.
+    """
+    return json.dumps({
+        topic: {str(p): starting.get((topic, p), EARLIEST) for p in range(count)} for topic, count in partitions.items()
+    })
 
 
 def at_or_after(starting: dict[tuple[str, int], int]) -> Column:
