@@ -20,6 +20,7 @@ WIDTH = 5  # words in a shingle
 BANDS, ROWS = 22, 5
 BATCH = 22  # signature places compared before each decision
 BLOCK = 2000  # rows of one band value that are compared in one task
+BLOCK_BYTES = 1 << 24  # and their text, about
 SLOTS = np.random.default_rng(77).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -116,49 +117,56 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(_verify(percent), "a long, b long")
 
 
-def _best_matches(bounds: list[int], most: int):
-    """Within two blocks of one band value: for each row outside the block's
-    largest component, its ``most`` best matches in other components."""
+def _joining_links(bounds: list[int], percent: int):
+    """Within two blocks of one band value: links between different components,
+    enough to join all that belong together.
+
+    Every pair that passes ``bounds`` is compared on whole shingle sets, best match
+    first, unless links found before already join it. A pair with several band
+    values in common is left to the first of them.
+    """
 
     def run(batch: pa.Table) -> pa.Table:
-        ids, comps = batch["doc_id"].to_numpy(), batch["component"].to_numpy()
-        side, sigs = batch["side"].to_numpy(), _matrix(batch["signature"].combine_chunks())
-        names, sizes = np.unique(comps, return_counts=True)
-        a, b, agree, cut = [], [], [], []
-        for i in np.flatnonzero(comps != names[sizes.argmax()]):
-            other = np.flatnonzero((comps != comps[i]) & ((side != side[i]) | (side == 2)))
+        ids, side, place = (batch[c].to_numpy() for c in ("doc_id", "side", "place"))
+        group, sigs = np.unique(batch["component"].to_numpy(), return_inverse=True)[1], _matrix(batch["signature"].combine_chunks())
+        sets = [shingle_set(t) for t in batch["text"].to_pylist()]
+        names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(codes, np.cumsum([len(s) for s in sets])[:-1])
+        own, untried, links = np.zeros(len(names), bool), np.ones(len(ids), bool), []
+        for i in np.flatnonzero(group != np.bincount(group).argmax()):
+            untried[i] = False
+            other = np.flatnonzero(untried & (group != group[i]) & ((side != side[i]) | (side == 2)))
             other = other[plausible(np.broadcast_to(sigs[i], (len(other), sigs.shape[1])), sigs[other], bounds)]
-            same = (sigs[other] == sigs[i]).sum(axis=1)
-            order = np.argsort(-same, kind="stable")[:most]
-            best, agree = other[order], agree + same[order].tolist()
-            a += [ids[i]] * len(best)
-            b += ids[best].tolist()
-            cut += [len(other) > most] * len(best)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "agree": pa.array(agree, pa.int32()), "cut": pa.array(cut, pa.bool_())})
+            same = sigs[other] == sigs[i]
+            here = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == place[i]
+            other, agree = other[here], same[here].sum(axis=1)
+            own[sets[i]] = True
+            for j in other[np.argsort(-agree, kind="stable")]:
+                if group[j] != group[i]:
+                    shared = np.count_nonzero(own[sets[j]])
+                    if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                        links.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+            own[sets[i]] = False
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     return run
 
 
-def _hopeless(tried: list[tuple[int, int, int]], miss: float) -> int:
-    """The largest number of matches up to which verified pairs are linked with a
-    chance below ``miss``. ``tried`` holds (matches, pairs, linked pairs)."""
-    pairs = linked = 0
-    last = -1
-    for agree, n, found in sorted(tried):
-        pairs, linked = pairs + n, linked + found
-        if (linked + 1) / (pairs + 2) < miss:
-            last = agree
-    return last
-
-
-def _blocks(rows: DataFrame) -> DataFrame:
-    """Split each band value into blocks of bounded size and pair the blocks, so
-    that no task holds a whole hot value. ``side`` is 2 in a block on its own."""
-    sizes = rows.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    rows = rows.join(sizes, "band").withColumn("own", F.pmod(F.hash("doc_id"), "parts"))
+def _blocks(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Split each band value with several components into blocks of bounded size
+    and pair the blocks, so that no task holds a whole hot value. ``side`` is 2 in
+    a block on its own. ``docs`` has doc_id, signature, text and its size."""
+    sizes = rows.join(docs.select("doc_id", "size"), "doc_id").groupBy("band").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)).cast("int").alias("parts"),
+    )
+    rows = rows.join(sizes.filter("x <> y").select("band", "parts"), "band").join(docs, "doc_id")
+    rows = rows.withColumn("own", F.pmod(F.hash("doc_id"), "parts"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return rows.select(
-        "band", "doc_id", "component", "signature",
+        "band", "place", "doc_id", "component", "signature", "text",
         F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
         F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
     )
@@ -179,20 +187,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
     one, which avoids pairs within a group; pairs are compared batch by batch of
     their signatures and dropped once the posterior chance of a link is below
     ``miss``; the rest is verified on whole texts. Documents that share a band
-    value and are still in different groups are then compared directly, best
-    match first, until none is left to try, so a chain of edits stays whole. After
-    each round the posterior takes in what the verified pairs have shown: numbers
-    of matches at which links are rarer than ``miss`` are no longer tried. So a
-    large group of texts that are alike but not similar enough ends early.
+    value and are still in different groups are then compared directly, all pairs
+    that may link, so a chain of edits stays whole. Each task of that step holds
+    the texts it compares and returns only links that join groups, so a large
+    group of texts that are alike but not similar enough makes no rows per pair.
     """
     docs = docs.select("doc_id", "text")
     bounds = fewest_matches(percent / 100, miss)
     found = stored(docs.mapInArrow(_features, "doc_id long, n_shingles long, shingles binary, signature binary"), "signatures")
     sets = found.filter("n_shingles > 0").groupBy("shingles").agg(F.min("doc_id").alias("doc_id"))
     unique = stored(found.select("doc_id", "signature").join(sets.select("doc_id"), "doc_id", "left_semi"), "sets")
-    bands = unique.select("doc_id", F.explode(F.array(*[
+    bands = unique.select("doc_id", F.posexplode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("signature", 1 + 4 * ROWS * i, 4 * ROWS)) for i in range(BANDS)
-    ])).alias("band"))
+    ])).alias("place", "band"))
     first = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     pairs = bands.join(first, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     pairs = stored(pairs, "pairs")
@@ -203,25 +210,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
     likely = pairs.join(left, "a").join(right, "b").mapInArrow(_prune(bounds), "a long, b long")
     links = stored(_confirmed(likely, texts, percent), "links")
     groups = components(links)
-    most = 2
-    while True:
-        at = bands.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        at = at.withColumn("component", F.coalesce("component", "doc_id"))
-        open_bands = at.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-        rows = at.join(open_bands.select("band"), "band", "left_semi").join(unique, "doc_id")
-        tries = stored(
-            _blocks(rows).groupBy("band", "first", "second").applyInArrow(_best_matches(bounds, most), "a long, b long, agree int, cut boolean"),
-            "tries",
-        )
-        more = stored(_confirmed(tries.select("a", "b").distinct(), texts, percent), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = components(links)
-        if tries.filter("cut").isEmpty():
-            break
-        tried = tries.select("a", "b", "agree").distinct().join(more.withColumn("linked", F.lit(1)), ["a", "b"], "left")
-        bounds[-1] = max(bounds[-1], _hopeless(tried.groupBy("agree").agg(F.count("*"), F.count("linked")).collect(), miss) + 1)
-        most *= 4
+    at = bands.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    blocks = _blocks(at, unique.join(texts.withColumn("size", F.octet_length("text")), "doc_id"))
+    more = stored(blocks.groupBy("band", "first", "second").applyInArrow(_joining_links(bounds, percent), "a long, b long"), "links")
+    if not more.isEmpty():
+        groups = components(links.union(more))
     sets = sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
