@@ -58,6 +58,11 @@ def test_random_strings(model):
         assert personal.listed(personal.fixed_formats(text)) == base(text), text
 
 
+def test_written_out_addresses_are_proposed():
+    for address in ("jane(at)example.org", "jane [at] example.org", "jane at example dot org", "jane(at)example(dot)org"):
+        assert personal.proposals(f"mail {address}, please") == [(5, 0, 5 + len(address))]
+
+
 def test_long_and_null_texts(frame, model):
     texts = [None, "", "a" * 200_000 + "@", "1" * 100_000, "mail a@b.cd and +1 (555) 010-2345 now"]
     df = frame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")

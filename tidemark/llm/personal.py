@@ -27,6 +27,7 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 # Wider formats that may also be personal data: written-out address signs, and
 # groups of digits with up to two separators between them.
 AT = re.compile(r"@|\x20?(?:\(at\)|\[at\])\x20?|\x20at\x20(?=[A-Za-z0-9-]+\x20dot\x20)")
+SIGNS = ("@", "(at)", "[at]", "\x20dot\x20")  # every match of AT comes with one of these
 LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]+((?:\.|\x20?(?:\(dot\)|\[dot\])\x20?|\x20dot\x20)[A-Za-z0-9-]+)+")
 NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
 
@@ -80,7 +81,7 @@ def fixed_formats(text: str) -> list[Span]:
 
 def proposals(text: str) -> list[Span]:
     """Spans that may be personal data; the same digits may be proposed twice."""
-    found = [(s, 0, e) for s, e in _addresses(text, AT, LOOSE_DOMAIN)] if "@" in text or "dot" in text else []
+    found = [(s, 0, e) for s, e in _addresses(text, AT, LOOSE_DOMAIN)] if any(sign in text for sign in SIGNS) else []
     for m in NUMBER.finditer(text) if DIGIT.search(text) else ():
         digits = re.sub("[^0-9]", "", m[0])
         if m[0].count(".") == 3 and len(re.findall("[0-9]+", m[0])) == 4:
