@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, embeddings, language, minhash, passages, personal, secrets, sharding, suffixes
+from tidemark.llm import bpe, decontaminate, embeddings, language, minhash, passages, personal, secrets, sharding, suffixes, token_files
 from tidemark.llm.scratch import read_table
+from tidemark.session import fresh_dir
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,3 +103,13 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat an earlier document's."""
     return passages.repeated_passages(documents(spark, sf_dir))
+
+
+def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of all documents, written to compressed files and read back: each
+    document's place, length and checksum. The vocabulary is ``word_bpe_49k.json`` in
+    the folder that TOKENIZER_DIR names."""
+    folder = fresh_dir(spark, "token-ids")
+    token_files.write(documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), folder)
+    return token_files.read(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
