@@ -52,10 +52,10 @@ def test_equals_brute_force(spark, monkeypatch, rows, anchors):
 
 def test_intervals_hold_and_exclude():
     rng = np.random.default_rng(3)
-    vectors = np.floor(256 * rng.normal(size=(500, 64)) / 8).astype(np.int64)
+    vectors = np.floor(256 * rng.normal(size=(500, 64)) / 8)
     turns = hard_negatives._rotations(64)
     codes = hard_negatives._Codes(vectors, turns)
-    low, high = codes.interval(vectors[0].astype(float), turns)
+    low, high = codes.interval(vectors[0], turns)
     scores = vectors @ vectors[0]
     assert (low <= scores).all() and (scores <= high).all()
     assert (high[1:] < 0.5 * scores[0]).mean() > 0.5

@@ -27,6 +27,7 @@ SCALE = 256  # integer steps in 1.0
 ROWS, ANCHORS = 4096, 512  # vectors and anchors in a block, on average
 CODES = 3  # codes of a vector
 PLANES = 6  # bits of a rotated anchor's components
+WEIGHTS = np.float32(1 << np.arange(PLANES))
 PACKED = "block int, ids binary, labels binary, vectors binary, asked array<array<long>>"
 
 
@@ -40,31 +41,29 @@ class _Codes:
     """The vectors of a block as codes, alignments and remainders."""
 
     def __init__(self, vectors: np.ndarray, rotations: list[np.ndarray]):
-        left, self.bits, self.reach = vectors.astype(float), [], []
+        left, self.bits, self.ones, self.reach = vectors, [], [], []
         for turn in rotations:
             signs = np.where(left @ turn.T >= 0, 1.0, -1.0) / np.sqrt(len(turn))
             along = signs @ turn
             reach = np.einsum("ij,ij->i", left, along)
             left = left - reach[:, None] * along
-            self.bits.append(np.packbits(signs > 0, axis=1).view(np.uint64))
+            self.bits.append(np.ascontiguousarray(np.packbits(signs > 0, axis=1).view(np.uint64).T))
+            self.ones.append((signs > 0).sum(axis=1))
             self.reach.append(reach)
         self.remainder = np.linalg.norm(left, axis=1)
-        self.rounding = 1 + 1e-9 * np.linalg.norm(vectors.astype(float), axis=1)
+        self.rounding = 1 + 1e-9 * np.linalg.norm(vectors, axis=1)
 
     def interval(self, anchor: np.ndarray, rotations: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Bounds of the inner product of ``anchor`` with every vector."""
         length = np.linalg.norm(anchor)
         guess, error = 0.0, length * self.remainder + self.rounding * (1 + 1e-9 * length)
-        for turn, bits, reach in zip(rotations, self.bits, self.reach):
+        for turn, bits, ones, reach in zip(rotations, self.bits, self.ones, self.reach):
             rotated, size = turn @ anchor, np.sqrt(len(turn))
             low = rotated.min()
             step = (rotated.max() - low) / ((1 << PLANES) - 1) or 1.0
             whole = np.rint((rotated - low) / step).astype(np.int64)
-            counts = np.zeros(len(bits), np.int64)
-            for plane in range(PLANES):
-                mask = np.packbits(whole >> plane & 1 == 1).view(np.uint64)
-                counts += np.bitwise_count(bits & mask).sum(axis=1, dtype=np.int64) << plane
-            ones = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+            masks = np.packbits(whole >> np.arange(PLANES)[:, None] & 1 == 1, axis=1).view(np.uint64)
+            counts = sum(WEIGHTS @ np.bitwise_count(word & mask[:, None]).astype(np.float32) for word, mask in zip(bits, masks.T))
             with_signs = step * (2 * counts - whole.sum()) + low * (2 * ones - len(turn))
             guess = guess + reach * with_signs / size
             error = error + np.abs(reach) * np.abs(rotated - low - step * whole).sum() / size
@@ -81,16 +80,19 @@ def _best(chosen: np.ndarray, low: np.ndarray, high: np.ndarray, sure: np.ndarra
 
 
 def _ranked(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int]]:
+    if len(scores) > k:
+        top = scores >= np.partition(scores, len(scores) - k)[-k]
+        scores, ids = scores[top], ids[top]
     order = np.lexsort((ids, -scores))[:k]
-    return list(zip(ids[order].tolist(), scores[order].tolist()))
+    return list(zip(ids[order].tolist(), scores[order].astype(np.int64).tolist()))
 
 
 def _positives(k: int) -> Callable:
     """Per anchor of a pair of blocks: the best ``k`` other vectors of its label."""
 
     def search(anchor, label, vector, asked, ids, labels, vectors, bounds):
-        near = np.flatnonzero((labels == label) & (ids != anchor))
         low, high = bounds()
+        near = np.flatnonzero((labels == label) & (ids != anchor))
         near = _best(near, low, high, near, k)
         return [(anchor, None, *found) for found in _ranked(vectors[near] @ vector, ids[near], k)]
 
@@ -102,11 +104,12 @@ def _negatives(k: int, least: int, most: int) -> Callable:
     score from ``least`` to ``most`` percent of it."""
 
     def search(anchor, label, vector, asked, ids, labels, vectors, bounds):
-        found, other = [], labels != label
+        found = []
         low, high = bounds()
+        other = np.flatnonzero((labels != label) & (high >= -(-least * min(asked) // 100)))
         for score in asked:
             first, last = -(-least * score // 100), most * score // 100
-            near = np.flatnonzero(other & (high >= first) & (low <= last))
+            near = other[(high[other] >= first) & (low[other] <= last)]
             near = _best(near, low, high, near[(low[near] >= first) & (high[near] <= last)], k)
             scores = vectors[near] @ vector
             fits = (scores >= first) & (scores <= last)
@@ -122,7 +125,7 @@ def _packed(rows: DataFrame, size: int, width: int) -> tuple[DataFrame, int]:
     blocks = max(1, -(-rows.count() // size))
 
     def pack(table: pa.Table) -> pa.Table:
-        vectors = np.zeros((len(table), width), np.int64)
+        vectors = np.zeros((len(table), width))  # whole numbers; their products are exact
         for row, v in zip(vectors, table["vector"].to_pylist()):
             row[: len(v)] = v
         return pa.table({
@@ -145,11 +148,11 @@ def _search(anchors: DataFrame, vectors: DataFrame, blocks: int, width: int, sea
         for batch in batches:
             for pair in batch.to_pylist():
                 ids, labels, own, own_labels = (np.frombuffer(pair[c], np.int64) for c in ("ids", "labels", "own_ids", "own_labels"))
-                rows, own_rows = (np.frombuffer(pair[c], np.int64).reshape(-1, width) for c in ("vectors", "own_vectors"))
+                rows, own_rows = (np.frombuffer(pair[c]).reshape(-1, width) for c in ("vectors", "own_vectors"))
                 codes, found = _Codes(rows, rotations), []
                 for anchor, label, vector, asked in zip(own.tolist(), own_labels.tolist(), own_rows, pair["own_asked"]):
                     found += search(anchor, label, vector, asked, ids, labels, rows,
-                                    lambda: codes.interval(vector.astype(float), rotations))
+                                    lambda: codes.interval(vector, rotations))
                 if found:
                     yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], ["anchor_id", "asked", "vec_id", "score"])
 
@@ -169,7 +172,7 @@ def mine(
     which rows are anchors; they are compared with all rows. Rows with a null label, a
     null vector or a null or non-finite component take no part; a shorter vector counts
     as filled up with zeros. Components become whole 256ths, rounded down, and must be
-    below 2**23 in size. Returns anchor_id, positive_id, rank (from 1), negative_id,
+    below 2**22 in size. Returns anchor_id, positive_id, rank (from 1), negative_id,
     positive_score and negative_score: for each positive the best ``negatives`` rows of
     other labels that score ``least`` to ``most`` percent of it. Equal scores are ranked
     by vec_id. An empty table gives an empty result.
