@@ -22,17 +22,27 @@ _NON_NUMERIC_VALUE = r"(:\s*)(NaN|[+-]?Infinity|[+-]?INF)(\s*[,}\]])"
 _OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 _TEXT = [f.name for f in WIRE_TICK_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-_NUMBERS = [f.name for f in WIRE_TICK_SCHEMA.fields if f.name not in _TEXT]
-# Spark reads a number as text and the text "NaN" as a number. Only payloads that
-# may hold such a field have their types looked at.
-_MAYBE_MISTYPED = rf'"({"|".join(_TEXT)})"\s*:\s*[^"\s]|"({"|".join(_NUMBERS)})"\s*:\s*"'
+_DOUBLES = [f.name for f in WIRE_TICK_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
+# Ends the array around a payload. No payload has a field of this name, so none can
+# end the array itself.
+_CLOSING = "_tidemark_closing"
 
 
 def _only_object(payload: Column, schema: T.StructType) -> Column:
     """The payload as a struct if it is exactly one JSON object, else null."""
-    read = F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), T.ArrayType(schema), _OPTIONS)
+    closed = T.StructType([*schema.fields, T.StructField(_CLOSING, T.IntegerType())])
+    text = F.concat(F.lit("["), payload, F.lit(f',{{"{_CLOSING}":1}}]'))
     # The lambda keeps Spark from parsing once for the test and once for the value.
-    return F.transform(F.array(read), lambda a: F.when(F.size(a) == 2, F.get(a, F.lit(0))))[0]
+    return F.transform(F.array(F.from_json(text, T.ArrayType(closed), _OPTIONS)), lambda a: F.when(
+        (F.size(a) == 2) & F.get(a, F.lit(1))[_CLOSING].isNotNull(), F.get(a, F.lit(0)).dropFields(_CLOSING)))[0]
+
+
+def _maybe_mistyped(tick: Column) -> Column:
+    """Spark reads a number as text and the text "NaN" as a number. True for values
+    that may come from either; times are left out, as no number is a valid one."""
+    unquoted = [F.lit("-0123456789tf[{").contains(F.left(tick[name], F.lit(1))) for name in _TEXT if name != "event_time"]
+    quoted = [F.isnan(tick[name]) | (F.abs(tick[name]) == float("inf")) for name in _DOUBLES]
+    return F.coalesce(F.array_contains(F.array(*[F.coalesce(c, F.lit(False)) for c in unquoted + quoted]), True), F.lit(False))
 
 
 def _well_typed(tick: Column, payload: Column) -> Column:
@@ -50,9 +60,15 @@ def _well_typed(tick: Column, payload: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    """Payload text to a struct of the nine wire fields."""
-    tick = _only_object(payload, WIRE_TICK_SCHEMA)
-    return F.when(payload.rlike(_MAYBE_MISTYPED), _well_typed(tick, payload)).otherwise(tick)
+    """Payload text to a struct of the nine wire fields, all null if the payload is
+    not exactly one JSON object.
+
+    An object whose first closing brace is its last character has nothing behind
+    it, so it is read as it is, which is faster than within an array.
+    """
+    plain = payload.startswith("{") & (F.instr(payload, "}") == F.length(payload))
+    tick = F.when(plain, F.from_json(payload, WIRE_TICK_SCHEMA, _OPTIONS)).otherwise(_only_object(payload, WIRE_TICK_SCHEMA))
+    return F.transform(F.array(tick), lambda t: F.when(_maybe_mistyped(t), _well_typed(t, payload)).otherwise(t))[0]
 
 
 def _strict_json(payload: Column) -> Column:

@@ -17,6 +17,9 @@ from tidemark.schemas import (
     SYMBOL_VOLATILITY_COLUMNS,
 )
 
+# Turnover of a minute up to which a day's minutes add up exactly as cents.
+LARGEST_TURNOVER = 1e13
+
 
 def symbol_daily(candles: DataFrame) -> DataFrame:
     """Per (event_date, symbol, exchange, sector): day range, open of the first
@@ -128,19 +131,16 @@ def intraday_vwap(candles: DataFrame) -> DataFrame:
     day = Window.partitionBy("event_date", "symbol", "exchange").orderBy("minute").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cents = F.when(~F.isnan("turnover"), F.rint(F.col("turnover") * 100.0)).cast("long")
+    special = F.isnan("turnover") | (F.abs("turnover") > LARGEST_TURNOVER)
     minutes = candles.groupBy("event_date", "symbol", "exchange", F.col("window_start").alias("minute")).agg(
-        F.sum(cents).alias("_cents"), F.sum("volume").alias("_volume"), F.bool_or(F.isnan("turnover")).alias("_isnan")
+        F.sum(F.when(~special, F.rint(F.col("turnover") * 100.0)).cast("long")).alias("_cents"),
+        F.sum(F.when(special, F.col("turnover"))).alias("_special"), F.sum("volume").alias("_volume"),
     )
     running = minutes.select(
-        "event_date", "symbol", "exchange", "minute",
-        (F.sum("_cents").over(day) / 100.0).alias("cum_turnover"),
-        F.sum("_volume").over(day).alias("cum_volume"),
-        F.bool_or("_isnan").over(day).alias("_nan"),
-    )
-    vwap = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(
-        F.col("cum_turnover") / F.nullif(F.col("cum_volume"), F.lit(0)).cast("double")
+        "event_date", "symbol", "exchange", "minute", F.sum("_volume").over(day).alias("cum_volume"),
+        F.coalesce(F.sum("_cents").over(day) / 100.0 + F.coalesce(F.sum("_special").over(day), F.lit(0.0)),
+                   F.sum("_special").over(day)).alias("cum_turnover"),
     )
-    return running.select("event_date", "symbol", "exchange", "minute", "cum_volume",
-                          F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("cum_turnover"))
-                          .alias("cum_turnover"), vwap.alias("vwap"))
+    vwap = F.col("cum_turnover") / F.nullif(F.col("cum_volume"), F.lit(0)).cast("double")
+    return running.withColumn("vwap", vwap).select(
+        "event_date", "symbol", "exchange", "minute", "cum_volume", "cum_turnover", "vwap")
