@@ -92,18 +92,6 @@ def test_stream_rate_matches_batch_rate(spark, small_dir):
     assert streamed.exceptAll(closed).count() == 0 and closed.exceptAll(streamed).count() == 0
 
 
-def test_late_rows_are_valid_ticks(spark, small_dir):
-    late = streams.late_rows_dropped(spark, small_dir)
-    assert late.filter(F.col("event_time") > F.col("watermark")).count() == 0
-    assert set(r[0] for r in late.select("dropped_by").distinct().collect()) <= {"dedup", "candles"}
-
-
-def test_late_rows_by_day_adds_up(spark, small_dir):
-    late = streams.late_rows_dropped(spark, small_dir)
-    by_day = streams.late_rows_by_day(spark, small_dir)
-    assert by_day.agg(F.sum("ticks")).collect()[0][0] == late.count() or late.count() == 0
-
-
 def test_restart_from_checkpoint_equals_one_run(spark, scratch):
     src = os.path.join(scratch, "log")
     first = [tick_json(event_time=_t(f"00:{s:02d}"), ltp=10.0 + s) for s in range(0, 30, 3)]
@@ -151,29 +139,37 @@ def test_restart_keeps_the_late_cutoff(spark, scratch):
     assert sorted(r["ltp"] for r in spark.read.parquet(lake).collect()) == [1.0, 2.0, 9.0]
 
 
-def test_late_replay_follows_the_stream(spark, scratch):
-    """The replayed late rows are exactly the ones the stream drops, on a
-    log delivered one file per trigger."""
-    from pyspark.sql import functions as F
-
-    from tidemark.streaming.late import late_ticks
-
+def test_stored_late_and_repeated_ticks_are_all_valid_ticks(spark, scratch):
+    """Over one run per file, so after restarts, too."""
     src = os.path.join(scratch, "log")
     files = [
         ([tick_json(event_time=_t("00:40"), ltp=3.0), tick_json(event_time=_t("00:10"), ltp=1.0)], "2025-03-03 04:00:41"),
-        ([tick_json(event_time=_t("02:00"), ltp=5.0)], "2025-03-03 04:02:01"),
-        ([tick_json(event_time=_t("00:20"), ltp=9.0), tick_json(event_time=_t("02:10"), ltp=6.0)], "2025-03-03 04:02:11"),
-        ([tick_json(event_time=_t("00:30"), ltp=100.0), tick_json(event_time=_t("03:45"), ltp=7.0)], "2025-03-03 04:03:46"),
+        ([tick_json(event_time=_t("02:00"), ltp=5.0), tick_json(event_time=_t("02:00"), ltp=5.0)], "2025-03-03 04:02:01"),
+        ([tick_json(event_time=_t("00:20"), ltp=9.0), tick_json(event_time=None, ltp=6.0)], "2025-03-03 04:02:11"),
+        ([tick_json(event_time=_t("00:30"), ltp=100.0), tick_json(event_time=None, ltp=6.0)], "2025-03-03 04:03:46"),
+        ([tick_json(event_time="9999-12-31T00:00:00Z", ltp=8.0), tick_json(event_time=_t("00:31"), ltp=2.0)], "2025-03-03 04:03:50"),
+        ([tick_json(event_time=None, ltp=6.0), tick_json(event_time=None, ltp=7.0)], "2025-03-03 04:03:55"),
     ]
+    paths = medallion.LakePaths(os.path.join(scratch, "lake"))
     for payloads, start in files:
         _drop_file(spark, src, payloads, start)
-    paths = medallion.LakePaths(os.path.join(scratch, "lake"))
-    _run_silver(spark, src, paths)
+        _run_silver(spark, src, paths)
     kept = sorted(r["ltp"] for r in spark.read.parquet(paths.silver).collect())
-    assert kept == [1.0, 3.0, 5.0, 6.0, 7.0, 9.0]
-    log = spark.read.parquet(src)
-    late = late_ticks(log, dedup_trigger="10 seconds").filter(F.col("dropped_by") == "dedup")
-    assert sorted(r["ltp"] for r in late.collect()) == [100.0]
+    assert kept == [1.0, 3.0, 5.0, 6.0, 7.0, 8.0, 9.0]
+    late = spark.read.parquet(paths.late)
+    assert sorted(r["ltp"] for r in late.collect()) == [2.0, 100.0]
+    assert late.filter("event_time > watermark").count() == 0
+    # in one run, untimed repeats meet the keys that earlier micro-batches remembered
+    once = medallion.LakePaths(os.path.join(scratch, "once"))
+    _run_silver(spark, src, once)
+    assert sorted(r["ltp"] for r in spark.read.parquet(once.silver).collect()) == kept
+    assert spark.read.parquet(once.late).exceptAll(late).count() == 0
+
+
+def test_empty_log_gives_empty_tables(spark, scratch):
+    messages(spark, []).write.parquet(os.path.join(scratch, "feed_messages.parquet"))
+    assert streams.ingest_silver_ticks(spark, scratch).count() == 0
+    assert streams.stream_gold_candles(spark, scratch).count() == 0
 
 
 def test_stream_keeps_earliest_copy_within_a_micro_batch(spark, scratch):

@@ -2,8 +2,8 @@
 derived measures, dedup and reject reasons.
 
 All of them are ``DataFrame -> DataFrame`` functions that work the same on a
-batch scan and on a stream, except ``dedup_earliest`` (batch: the earliest
-arrival wins) and ``dedup_stream`` (stream: state bounded by a watermark).
+batch scan and on a stream, except ``dedup_earliest``, which takes a batch or one
+micro-batch.
 """
 
 from __future__ import annotations
@@ -139,14 +139,6 @@ def dedup_earliest(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
-def dedup_stream(df: DataFrame, keys: list[str] | None = None, delay: str = "30 seconds") -> DataFrame:
-    """Streaming dedup: one row per key, state dropped once the event-time
-    watermark (latest event time minus ``delay``) passes it. Rows older than
-    the watermark are dropped as late."""
-    keys = keys or TICK_KEY
-    return df.withWatermark("event_time", delay).dropDuplicates(keys)
-
-
 def silver_columns(df: DataFrame) -> DataFrame:
     """Projects to the clean tick table's columns, in order."""
     return df.select(*SILVER_COLUMNS)

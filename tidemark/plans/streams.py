@@ -19,10 +19,9 @@ from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.sinks import append_stream
 from tidemark.sources.tables import stream_feed
 from tidemark.streaming import medallion
-from tidemark.streaming.late import late_ticks, late_ticks_by_day
 from tidemark.streaming.offsets import from_offsets
 from tidemark.streaming.rate import stream_ingest_rate as _stream_rate
-from tidemark.streaming.silver_writer import start_silver_query
+from tidemark.streaming.silver_writer import path_exists, start_silver_query
 
 DRAIN = {"availableNow": True}
 
@@ -48,7 +47,14 @@ def _silver_into(spark: SparkSession, source_dir: str, paths: medallion.LakePath
     messages = stream_feed(spark, source_dir)
     if starting:
         messages = from_offsets(messages, starting)
-    _drain(start_silver_query(messages, paths.silver, paths.checkpoint("silver"), DRAIN, medallion.DEDUP_DELAY))
+    _drain(start_silver_query(messages, paths.silver, paths.checkpoint("silver"), DRAIN, medallion.DEDUP_DELAY, paths.late))
+
+
+def _stored_silver(spark: SparkSession, paths: medallion.LakePaths) -> DataFrame:
+    """The committed ticks; an empty log leaves no table."""
+    if not path_exists(spark, paths.silver):
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return spark.read.schema(SILVER_SCHEMA).parquet(paths.silver).select(*SILVER_COLUMNS)
 
 
 def ingest_silver_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def ingest_silver_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     paths = medallion.LakePaths(fresh_dir(spark, "silver"))
     _silver_into(spark, source_dir, paths)
-    return spark.read.schema(SILVER_SCHEMA).parquet(paths.silver).select(*SILVER_COLUMNS)
+    return _stored_silver(spark, paths)
 
 
 def ingest_from_offsets(spark: SparkSession, source_dir: str, starting: dict | None = None) -> DataFrame:
@@ -65,7 +71,7 @@ def ingest_from_offsets(spark: SparkSession, source_dir: str, starting: dict | N
     use_utc(spark)
     paths = medallion.LakePaths(fresh_dir(spark, "from-offsets"))
     _silver_into(spark, source_dir, paths, starting or {})
-    return spark.read.schema(SILVER_SCHEMA).parquet(paths.silver).select(*SILVER_COLUMNS)
+    return _stored_silver(spark, paths)
 
 
 def stream_gold_candles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,6 +80,8 @@ def stream_gold_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     paths = medallion.LakePaths(fresh_dir(spark, "gold"))
     _silver_into(spark, source_dir, paths)
+    if not path_exists(spark, paths.silver):
+        return spark.createDataFrame([], CANDLE_SCHEMA)
     _drain(medallion.start_gold(spark, paths, DRAIN))
     return spark.read.schema(CANDLE_SCHEMA).parquet(paths.gold).select(*CANDLE_COLUMNS)
 
@@ -108,16 +116,6 @@ def stream_ingest_rate(spark: SparkSession, source_dir: str, width: str = "5 sec
     return spark.read.parquet(f"{root}/rate")
 
 
-def late_rows_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ticks a live stream would drop as late, from the stored log."""
-    return late_ticks(layers.feed(spark, source_dir))
-
-
-def late_rows_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per day and step, the ticks a live stream would drop as late."""
-    return late_ticks_by_day(late_ticks(layers.feed(spark, source_dir)))
-
-
 def encode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean ticks encoded back into keyed JSON messages."""
     return _encode(layers.silver(spark, source_dir))

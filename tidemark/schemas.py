@@ -68,6 +68,15 @@ SILVER_COLUMNS = [f.name for f in SILVER_SCHEMA.fields]
 
 # Dedup key of the clean tick table.
 TICK_KEY = ["symbol", "event_time", "ltp", "volume"]
+KEY_SCHEMA = T.StructType([SILVER_SCHEMA[name] for name in TICK_KEY] + [T.StructField("bucket", T.IntegerType())])
+
+# Ticks that reached the stream behind its watermark.
+LATE_SCHEMA = T.StructType([
+    *SILVER_SCHEMA.fields,
+    T.StructField("arrived", T.TimestampType()),
+    T.StructField("watermark", T.TimestampType()),
+    T.StructField("batch", T.LongType()),
+])
 
 CANDLE_SCHEMA = T.StructType(
     [

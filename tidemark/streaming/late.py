@@ -1,96 +1,15 @@
-"""Which ticks would a live stream drop as late?
-
-A streaming job's stateful step drops a row when its event time is at or
-before the watermark the previous micro-batch started with (the latest event
-time seen before that batch, minus the delay). This batch job replays that rule over the
-message log, taking each trigger interval of broker arrival time as one
-micro-batch, and keeps the ticks the dedup step (30 s) and then the candle
-step (1 min) would have dropped. Those ticks otherwise survive only in bronze.
-"""
+"""Figures on the late ticks that the silver stream recorded."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ticks import (
-    ARRIVAL_ORDER,
-    dedup_earliest,
-    parse_ticks,
-    valid_ticks,
-    with_payload_text,
-    with_tick_metrics,
-)
-from tidemark.schemas import SILVER_COLUMNS
-
-
-def _watermarks(rows: DataFrame, time_col: str, trigger: str, delay: str, out_col: str) -> DataFrame:
-    """Per arrival batch: the cutoff at or below which its rows count as late.
-
-    A batch starts with a watermark from the batches before it (latest event
-    time less the delay); a stateful step drops rows against the watermark
-    the previous batch started with, so the cutoff comes from the batches
-    before the previous one. The table holds one row per trigger interval of
-    the log's time span (not per tick), so one ordered window over it is
-    small, and it meets the ticks again through a join on the batch.
-    """
-    batches = rows.groupBy(F.window(time_col, trigger).start.alias("_batch")).agg(
-        F.max("event_time").alias("_batch_max")
-    )
-    before_previous = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)
-    return batches.select(
-        "_batch", (F.max("_batch_max").over(before_previous) - F.expr(f"INTERVAL {delay}")).alias(out_col)
-    )
-
-
-def _late(rows: DataFrame, time_col: str, trigger: str, delay: str) -> DataFrame:
-    """``rows`` with ``watermark`` (null in the first batch) and ``late``."""
-    batched = rows.withColumn("_batch", F.window(time_col, trigger).start)
-    marks = _watermarks(batched, time_col, trigger, delay, "watermark")
-    joined = batched.join(marks, "_batch", "left").drop("_batch")
-    return joined.withColumn("late", F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False)))
-
-
-def late_ticks(
-    messages: DataFrame,
-    dedup_trigger: str = "5 seconds",
-    dedup_delay: str = "30 seconds",
-    candle_trigger: str = "10 seconds",
-    candle_delay: str = "1 minute",
-) -> DataFrame:
-    """Valid ticks a live stream would drop as late, with the step that drops
-    them (``dedup`` or ``candles``), the watermark they missed and their
-    arrival time.
-
-    Dedup sees every valid tick in its arrival batch. The candle step sees the
-    surviving copy of each tick, in the batch in which the earliest copy
-    arrived. Both watermark tables hold one row per batch, and the per-batch
-    maxima are accumulated day by day, so no step gathers the log in one task.
-    """
-    parsed = parse_ticks(with_payload_text(messages))
-    valid = with_tick_metrics(valid_ticks(parsed)).filter(F.col("event_time").isNotNull())
-    rows = valid.select(*SILVER_COLUMNS, *ARRIVAL_ORDER)
-
-    at_dedup = _late(rows, "timestamp", dedup_trigger, dedup_delay)
-    dropped_dedup = at_dedup.filter("late").withColumn("dropped_by", F.lit("dedup"))
-
-    kept = at_dedup.filter(~F.col("late")).drop("late", "watermark").withColumn("arrived", F.col("timestamp"))
-    survivors = dedup_earliest(kept)
-    at_candles = _late(survivors, "arrived", candle_trigger, candle_delay)
-    dropped_candles = at_candles.filter("late").withColumn("dropped_by", F.lit("candles"))
-
-    out = [*SILVER_COLUMNS, "dropped_by", "watermark", F.col("arrived")]
-    return dropped_dedup.withColumn("arrived", F.col("timestamp")).select(*out).unionByName(
-        dropped_candles.select(*out)
-    )
-
 
 def late_ticks_by_day(late: DataFrame) -> DataFrame:
-    """Per event date and step: how many ticks a live stream would drop as
-    late, their volume, and the largest gap between watermark and event time."""
-    gap_us = F.unix_micros("watermark") - F.unix_micros("event_time")
-    return late.groupBy("event_date", "dropped_by").agg(
-        F.count(F.lit(1)).alias("ticks"),
-        F.sum("volume").alias("volume"),
-        (F.max(gap_us) / 1e6).alias("max_behind_s"),
+    """Per event date: late ticks, their volume, and how far the last of them was
+    behind the watermark that it missed."""
+    behind = F.unix_micros("watermark") - F.unix_micros("event_time")
+    return late.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("ticks"), F.sum("volume").alias("volume"), (F.max(behind) / 1e6).alias("max_behind_s"),
     )

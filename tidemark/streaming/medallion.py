@@ -17,15 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.candles import stream_candles
-from tidemark.operators.ticks import (
-    dedup_stream,
-    parse_ticks,
-    to_bronze,
-    valid_ticks,
-    with_payload_text,
-    with_tick_metrics,
-)
-from tidemark.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from tidemark.operators.ticks import to_bronze
+from tidemark.schemas import SILVER_SCHEMA
 from tidemark.sources.sinks import append_stream
 from tidemark.sources.tables import stream_messages
 from tidemark.streaming.silver_writer import path_exists, start_silver_query
@@ -61,20 +54,15 @@ class LakePaths:
     def gold(self) -> str:
         return self.table("gold")
 
+    @property
+    def late(self) -> str:
+        return self.table("late")
+
 
 def bronze_stream(messages: DataFrame) -> DataFrame:
     return to_bronze(messages)
 
 
-def silver_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Clean ticks from a message stream with Spark's streaming dedup: lighter
-    than the silver writer, but among copies of one tick that arrive in the
-    same micro-batch it keeps whichever it meets first."""
-    parsed = parse_ticks(with_payload_text(messages))
-    clean = with_tick_metrics(valid_ticks(parsed)).select(*SILVER_COLUMNS)
-    return dedup_stream(clean, delay=delay)
-
-
 def read_silver_stream(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
     """The silver table as a stream of newly committed files."""
     return spark.readStream.schema(SILVER_SCHEMA).options(**(options or {})).parquet(path)
@@ -96,7 +84,7 @@ def start_silver(spark, source, paths: LakePaths, fmt="parquet", options=None, t
     appended; see ``tidemark.streaming.silver_writer``."""
     messages = stream_messages(spark, source, fmt, options)
     return start_silver_query(messages, paths.silver, paths.checkpoint("silver"), trigger or SILVER_TRIGGER,
-                              DEDUP_DELAY)
+                              DEDUP_DELAY, paths.late)
 
 
 def start_gold(spark, paths: LakePaths, trigger=None, silver_options=None) -> StreamingQuery:
