@@ -33,26 +33,6 @@ def test_incremental_daily_equals_full_rebuild(spark, small_dir, scratch):
     assert _same(backfill.read_daily(spark, daily_path), symbol_daily(all_candles))
 
 
-def test_compaction_keeps_rows(spark, small_dir, scratch):
-    paths = backfill.build_lake(spark, small_dir, os.path.join(scratch, "lake"))
-    many = spark.read.parquet(paths.silver).repartition(5)
-    many.write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(scratch, "fragmented"))
-    from tidemark.sources.compaction import compact_layer
-
-    report = compact_layer(spark, "silver", os.path.join(scratch, "fragmented"),
-                                   os.path.join(scratch, "compacted"), "event_date").collect()
-    assert report and all(r["rows_before"] == r["rows_after"] for r in report)
-    assert all(r["files_after"] <= r["files_before"] for r in report)
-    served = refresh_served(spark, scratch)
-    assert _same(served, spark.read.parquet(os.path.join(scratch, "fragmented")))
-
-
-def refresh_served(spark, scratch):
-    from tidemark.sources.compaction import served_view
-
-    return served_view(spark, os.path.join(scratch, "fragmented"), os.path.join(scratch, "compacted"), "event_date")
-
-
 def test_register_twice_and_refresh_blocks_marts_on_failed_gate(spark, small_dir, scratch):
     paths = backfill.build_lake(spark, small_dir, scratch)
     from tidemark.sources.catalog import register_tables

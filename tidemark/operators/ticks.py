@@ -144,6 +144,15 @@ def silver_columns(df: DataFrame) -> DataFrame:
     return df.select(*SILVER_COLUMNS)
 
 
+def arriving_ticks(messages: DataFrame) -> DataFrame:
+    """The clean ticks of ``clean_ticks`` with the timestamp, partition and offset of
+    the message that each came with."""
+    rows = with_tick_metrics(valid_ticks(parse_ticks(with_payload_text(messages))))
+    arrival = F.struct(*ARRIVAL_ORDER)
+    kept = dedup_earliest(rows.select(*SILVER_COLUMNS, *ARRIVAL_ORDER, arrival.alias("_arrival")))
+    return kept.select(*SILVER_COLUMNS, "_arrival.*")
+
+
 def clean_ticks(messages: DataFrame) -> DataFrame:
     """Batch message log (or bronze seen as messages) to the clean tick table.
 

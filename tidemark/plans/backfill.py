@@ -63,9 +63,14 @@ def backfill_gold(spark: SparkSession, silver_path: str, gold_path: str, width:
 
 def build_lake(spark: SparkSession, source_dir: str, root: str) -> LakePaths:
     """Bronze, silver and gold written in batch under ``root`` from the log."""
+    return store_layers(spark, read_feed(spark, source_dir), root)
+
+
+def store_layers(spark: SparkSession, messages: DataFrame, root: str) -> LakePaths:
+    """Bronze, silver and gold over ``messages``, written under ``root``."""
     use_utc(spark)
     paths = LakePaths(root)
-    write_bronze(read_feed(spark, source_dir), paths.bronze)
+    write_bronze(messages, paths.bronze)
     replay_silver(spark, paths.bronze, paths.silver)
     backfill_gold(spark, paths.silver, paths.gold)
     return paths

@@ -20,7 +20,7 @@ from tidemark.plans.backfill import backfill_gold, build_lake, replay_silver, wr
 from tidemark.schemas import BRONZE_SCHEMA, CANDLE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SYMBOL_DAILY_COLUMNS
 from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.catalog import LAYER_TABLES, materialize, register_tables as _register
-from tidemark.sources.compaction import compact_layer
+from tidemark.sources.compaction import compact_layer, publish
 from tidemark.sources.locks import run_lock
 from tidemark.sources.tables import read_feed
 from tidemark.streaming.medallion import LakePaths
@@ -46,14 +46,20 @@ def compact_all(spark: SparkSession, paths: LakePaths, target_root: str) -> Data
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
+def publish_all(spark: SparkSession, paths: LakePaths, schema: str, target_root: str) -> None:
+    """Lets readers of the catalog names read compacted copies where they are up to date."""
+    for layer in ("bronze", "silver", "gold"):
+        publish(spark, f"{schema}.{LAYER_TABLES[layer]}", paths.table(layer), os.path.join(target_root, layer),
+                PARTITION_COLUMNS[layer], LAYER_SCHEMAS[layer])
+
+
 def build_marts(spark: SparkSession, paths: LakePaths, schema: str) -> dict[str, str]:
     """Rebuilds the three marts by full overwrite, as catalog tables under
     ``paths.root/marts``. The staged candles are a view; the sector mart reads
     the stored daily mart."""
     locations = {name: os.path.join(paths.root, "marts", name) for name in MART_TABLES}
-    silver = spark.read.schema(SILVER_SCHEMA).parquet(paths.silver)
-    materialize(stage_ticks(silver), "stg_market_ticks", "view")
-    materialize(stage_candles(spark.read.schema(CANDLE_SCHEMA).parquet(paths.gold)), "stg_ohlc_1min", "view")
+    materialize(stage_ticks(spark.table(f"{schema}.{LAYER_TABLES['silver']}")), "stg_market_ticks", "view")
+    materialize(stage_candles(spark.table(f"{schema}.{LAYER_TABLES['gold']}")), "stg_ohlc_1min", "view")
     candles = spark.table("stg_ohlc_1min")
     materialize(marts.symbol_daily(candles), f"{schema}.mart_symbol_daily", "table",
                 locations["mart_symbol_daily"])
@@ -81,6 +87,7 @@ def _refresh_steps(spark: SparkSession, paths: LakePaths, schema: str, as_of,
                    compact_root: str | None) -> list[tuple[str, str, str]]:
     use_utc(spark)
     steps: list[tuple[str, str, str]] = []
+    compacted = compact_root or os.path.join(paths.root, "compacted")
 
     def skip_rest(after: str) -> None:
         order = ["register", "gate", "marts", "tests", "compact"]
@@ -89,13 +96,14 @@ def _refresh_steps(spark: SparkSession, paths: LakePaths, schema: str, as_of,
 
     try:
         registered = _register(spark, schema, layer_locations(paths)).collect()
+        publish_all(spark, paths, schema, compacted)
         steps.append(("register", "ok", ", ".join(f"{r['table_name']}={r['row_count']}" for r in registered)))
     except Exception as err:
         steps.append(("register", "failed", _describe(err)))
         skip_rest("register")
         return steps
 
-    silver = spark.read.schema(SILVER_SCHEMA).parquet(paths.silver).select(*SILVER_COLUMNS)
+    silver = spark.table(f"{schema}.{LAYER_TABLES['silver']}").select(*SILVER_COLUMNS)
     try:
         quality.enforce(quality.tick_gate(silver, as_of))
         steps.append(("gate", "ok", "all five rules passed"))
@@ -135,9 +143,10 @@ def _refresh_steps(spark: SparkSession, paths: LakePaths, schema: str, as_of,
         return steps
 
     try:
-        target = compact_root or os.path.join(paths.root, "compacted")
-        rows = compact_all(spark, paths, target).collect()
-        steps.append(("compact", "ok", f"{len(rows)} partitions compacted"))
+        rows = compact_all(spark, paths, compacted).collect()
+        publish_all(spark, paths, schema, compacted)
+        fewer = sum(r["files_after"] < r["files_before"] for r in rows)
+        steps.append(("compact", "ok", f"{fewer} of {len(rows)} closed partitions are served from fewer files"))
     except Exception as err:
         steps.append(("compact", "failed", _describe(err)))
     return steps

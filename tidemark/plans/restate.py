@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.candles import candles
 from tidemark.operators.restate import corrections, new_late_ticks, null_safe, split_late, touched_windows
-from tidemark.operators.ticks import ARRIVAL_ORDER, dedup_earliest, parse_ticks, valid_ticks, with_payload_text, with_tick_metrics
+from tidemark.operators.ticks import arriving_ticks
 from tidemark.plans import layers
 from tidemark.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_SCHEMA, LATE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from tidemark.session import fresh_dir
@@ -48,12 +48,9 @@ def restate_candles(spark: SparkSession, paths: LakePaths) -> DataFrame:
 def restate_late_candles(spark: SparkSession, source_dir: str, delay: str = "1 minute") -> DataFrame:
     """Stores the log as a lake whose candles were published ``delay`` after their
     minute, from the ticks that had arrived, and corrects them by the later ones."""
-    messages = with_payload_text(layers.feed(spark, source_dir))
-    rows = with_tick_metrics(valid_ticks(parse_ticks(messages))).select(
-        *SILVER_COLUMNS, *ARRIVAL_ORDER, F.col("timestamp").alias("arrived"))
     paths = LakePaths(fresh_dir(spark, "restate"))
     ticks_path = os.path.join(paths.root, "arrivals")
-    dedup_earliest(rows).write.parquet(ticks_path)
+    arriving_ticks(layers.feed(spark, source_dir)).withColumnRenamed("timestamp", "arrived").write.parquet(ticks_path)
     in_time, late = split_late(spark.read.parquet(ticks_path), delay=delay)
     in_time.select(*SILVER_COLUMNS).write.partitionBy("event_date").parquet(paths.silver)
     late.select(*SILVER_COLUMNS, "arrived", F.lit(None).cast("timestamp").alias("watermark"),

@@ -17,11 +17,11 @@ from tidemark.plans import layers
 from tidemark.schemas import BRONZE_SCHEMA, CANDLE_COLUMNS, CANDLE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.sinks import append_stream
-from tidemark.sources.tables import stream_feed
+from tidemark.sources.tables import path_exists, stream_feed
 from tidemark.streaming import medallion
 from tidemark.streaming.offsets import from_offsets
 from tidemark.streaming.rate import stream_ingest_rate as _stream_rate
-from tidemark.streaming.silver_writer import path_exists, start_silver_query
+from tidemark.streaming.silver_writer import start_silver_query
 
 DRAIN = {"availableNow": True}
 

@@ -1,98 +1,105 @@
 """Compaction of closed date partitions.
 
-Streaming sinks leave many small files. A partition is closed once a later
-date exists in the same layer; closed partitions are rewritten into a separate
-compacted location, checked by row count, and only then served. The live sink
-is never rewritten in place: readers see the compacted dates plus the sink's
-open dates through ``served_view``.
-
-The rewrite uses Spark's rebalance hint: adaptive execution cuts each date
-into tasks of the advisory partition size, so a large day is written by many
-tasks into files of similar size, and a small day into one file.
+Streaming sinks leave many small files. A partition is closed once a later date
+exists in the same layer. A closed partition with more files than its bytes need is
+copied into fewer ones; the sink itself is never rewritten.
+
+The copy's folder is named for the files that it was made from. So a second run finds
+it and writes nothing, and a late row, which is a new file in the sink, makes the copy
+outdated. ``publish`` points the layer's catalog name at each copy that is whole and up
+to date, and at the sink for every other date, so readers of the name always see all
+rows.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tidemark.sources.sinks import replace_partitions
+from tidemark.sources.tables import path_exists
 
-class CompactionMismatch(RuntimeError):
-    """Raised when a compacted partition does not hold the rows it replaces."""
+FILE_BYTES = 128 << 20
+COPY = "copy_of"  # partition column of the copies: a digest of the files copied
 
 
-def _as_text(col: str):
-    return F.date_format(F.col(col), "yyyy-MM-dd") if col != "ingest_date" else F.col(col).cast("string")
+def _state(table: DataFrame, partition_col: str, *more: str) -> DataFrame:
+    """Per partition value: rows, data files, bytes and a digest of the files, from
+    the file-metadata column (no data column is read)."""
+    value = F.col(partition_col).cast("string").alias("partition_value")
+    files = table.groupBy(value, *more, F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.first("_metadata.file_size").alias("bytes"))
+    return files.groupBy("partition_value", *more).agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"),
+        F.lower(F.hex(F.bit_xor(F.xxhash64("file", "rows")))).alias("digest"),
+    )
 
 
-def partition_files(df: DataFrame, partition_col: str) -> DataFrame:
-    """Per partition value: rows and data files, from the file-metadata column
-    (no data column is read)."""
-    return df.groupBy(_as_text(partition_col).alias("partition_value")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.col("_metadata.file_path")).alias("files"),
-    )
+def _closed(spark: SparkSession, source: str, partition_col: str, schema: StructType) -> DataFrame:
+    table = spark.read.schema(schema).parquet(source)
+    return table.filter(F.col(partition_col) < table.select(F.max(partition_col)).scalar())
 
 
-def compact_layer(
-    spark: SparkSession,
-    layer: str,
-    source: str,
-    target: str,
-    partition_col: str,
-    fmt: str = "parquet",
-    max_records_per_file: int = 5_000_000,
-    schema: StructType | None = None,
-) -> DataFrame:
-    """Rewrites the closed partitions of ``source`` into ``target`` and returns
-    (layer, partition_value, rows_before, rows_after, files_before, files_after).
-
-    Raises ``CompactionMismatch`` when any compacted partition's row count
-    differs from its source.
-    """
-    reader = spark.read.format(fmt)
-    table = (reader.schema(schema) if schema is not None else reader).load(source)
-    newest = table.select(F.max(partition_col)).scalar()
-    closed = table.filter(F.col(partition_col) < newest)
-    before = partition_files(closed, partition_col)
-    if closed.limit(1).count() == 0:
-        return before.select(
-            F.lit(layer).alias("layer"), "partition_value", F.col("rows").alias("rows_before"),
-            F.col("rows").alias("rows_after"), F.col("files").alias("files_before"), F.col("files").alias("files_after"),
-        )
-    rebalanced = closed.hint("rebalance", partition_col)
-    (
-        rebalanced.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(partition_col)
-        .save(target)
-    )
-    reader = spark.read.format(fmt)
-    compacted = (reader.schema(schema) if schema is not None else reader).load(target)
-    after = partition_files(compacted, partition_col).select(
-        "partition_value", F.col("rows").alias("rows_after"), F.col("files").alias("files_after")
-    )
-    report = before.join(after, "partition_value", "left").select(
-        F.lit(layer).alias("layer"),
-        "partition_value",
-        F.col("rows").alias("rows_before"),
-        "rows_after",
-        F.col("files").alias("files_before"),
-        "files_after",
-    )
-    mismatched = report.filter(~F.col("rows_before").eqNullSafe(F.col("rows_after"))).limit(1).collect()
-    if mismatched:
-        raise CompactionMismatch(f"{layer} partition {mismatched[0]['partition_value']} changed row count")
-    return report
-
-
-def served_view(spark: SparkSession, sink: str, compacted: str, partition_col: str, fmt: str = "parquet") -> DataFrame:
-    """Compacted dates from the compacted copy; newer dates, and rows without a
-    date, from the live sink."""
-    done = spark.read.format(fmt).load(compacted)
-    live = spark.read.format(fmt).load(sink)
-    last_done = done.select(F.max(partition_col)).scalar()
-    return done.unionByName(live.filter((F.col(partition_col) > last_done) | F.col(partition_col).isNull()))
+def _copies(spark: SparkSession, target: str, partition_col: str, schema: StructType) -> DataFrame | None:
+    if not path_exists(spark, target):
+        return None
+    with_copy = StructType([*schema.fields, StructField(COPY, StringType())])
+    return spark.read.schema(with_copy).parquet(target)
+
+
+def compact_layer(spark: SparkSession, layer: str, source: str, target: str, partition_col: str,
+                  schema: StructType, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Copies closed partitions of ``source`` into fewer files below ``target`` where
+    that helps, and returns for each closed partition (layer, partition_value,
+    rows_before, rows_after, files_before, files_after). Those left as they are have the
+    same figures twice, as has one whose copy does not hold as many rows."""
+    closed = _closed(spark, source, partition_col, schema)
+    before = _state(closed, partition_col).withColumn("wanted", F.ceil(F.col("bytes") / file_bytes).cast("int"))
+    days = before.collect()  # a row per calendar day
+    current = {r["partition_value"]: r for r in up_to_date(spark, source, target, partition_col, schema)}
+    due = [(r["partition_value"], r["digest"], r["wanted"]) for r in days
+           if r["files"] > r["wanted"] and r["partition_value"] not in current]
+    if due:
+        plan = spark.createDataFrame(due, StructType([
+            StructField("_day", StringType()), StructField(COPY, StringType()), StructField("_files", IntegerType())]))
+        rows = closed.filter(F.col(partition_col).cast("string").isin([d[0] for d in due]))
+        rows = rows.join(F.broadcast(plan), F.col(partition_col).cast("string") == F.col("_day"))
+        # Rows of one day and slice meet in one task, so a day gets at most its wanted files.
+        slices = F.pmod(F.xxhash64(*[f.name for f in schema.fields]), F.col("_files"))
+        rows = rows.withColumn("_slice", slices).repartition(sum(d[2] for d in due), "_day", "_slice")
+        replace_partitions(rows.drop("_day", "_files", "_slice"), target, [partition_col, COPY])
+        current = {r["partition_value"]: r for r in up_to_date(spark, source, target, partition_col, schema)}
+    report = [(layer, r["partition_value"], r["rows"], current.get(r["partition_value"], r)["rows"],
+               r["files"], current.get(r["partition_value"], r)["files"]) for r in days]
+    return spark.createDataFrame(report, "layer string, partition_value string, rows_before long, rows_after long, "
+                                         "files_before long, files_after long")
+
+
+def up_to_date(spark: SparkSession, source: str, target: str, partition_col: str, schema: StructType) -> list:
+    """The copies that hold as many rows as the sink's files have now, in fewer files:
+    (partition_value, rows, files, digest)."""
+    copies = _copies(spark, target, partition_col, schema)
+    if copies is None:
+        return []
+    now = _state(_closed(spark, source, partition_col, schema), partition_col)
+    made = _state(copies, partition_col, COPY).drop("digest", "bytes").withColumnRenamed(COPY, "digest")
+    fewer = made.join(now.withColumnRenamed("files", "_files"), ["partition_value", "digest", "rows"]).filter("files < _files")
+    return fewer.select("partition_value", "rows", "files", "digest").collect()
+
+
+def publish(spark: SparkSession, table: str, source: str, target: str, partition_col: str, schema: StructType) -> None:
+    """Points every closed date of the catalog table at its copy if that is up to date,
+    else at the sink."""
+    copies = {r["partition_value"]: r["digest"] for r in up_to_date(spark, source, target, partition_col, schema)}
+    if not path_exists(spark, target):
+        return
+    known = spark.read.parquet(target).select(F.col(partition_col).cast("string")).distinct().collect()
+    for (day,) in known:
+        place = os.path.join(source, f"{partition_col}={day}")
+        if day in copies:
+            place = os.path.join(target, f"{partition_col}={day}", f"{COPY}={copies[day]}")
+        spark.sql(f"ALTER TABLE {table} PARTITION (`{partition_col}` = '{day}') SET LOCATION '{place}'")
+    spark.catalog.refreshTable(table)

@@ -88,3 +88,9 @@ def read_instruments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_vendor_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, VENDOR_BAR_TABLE))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whichever store holds ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

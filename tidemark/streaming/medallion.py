@@ -20,8 +20,8 @@ from tidemark.operators.candles import stream_candles
 from tidemark.operators.ticks import to_bronze
 from tidemark.schemas import SILVER_SCHEMA
 from tidemark.sources.sinks import append_stream
-from tidemark.sources.tables import stream_messages
-from tidemark.streaming.silver_writer import path_exists, start_silver_query
+from tidemark.sources.tables import path_exists, stream_messages
+from tidemark.streaming.silver_writer import start_silver_query
 
 BRONZE_TRIGGER = {"processingTime": "5 seconds"}
 SILVER_TRIGGER = {"processingTime": "5 seconds"}

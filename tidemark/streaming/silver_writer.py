@@ -49,6 +49,7 @@ from tidemark.operators.ticks import (
 )
 from tidemark.schemas import KEY_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TICK_KEY
 from tidemark.sources.sinks import replace_partitions
+from tidemark.sources.tables import path_exists
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 KEY_BUCKETS = 256  # for the keys of ticks without a time
@@ -172,7 +173,7 @@ class SilverWriter:
         known = []
         stored = self._stored(spark, [day.isoformat() for day in found["days"]])
         if stored is not None:
-            known.append(stored.filter(F.unix_micros("event_time").between(found["lo"], found["hi"])))
+            known.append(stored.filter(F.col("event_time").between(*[F.timestamp_micros(F.lit(found[b])) for b in ("lo", "hi")])))
         if found["buckets"]:
             known.append(self._untimed(spark, found["buckets"]))
         for rows in known:
@@ -206,11 +207,6 @@ def _file(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _file(spark, path)
-    return fs.exists(p)
-
-
 def start_silver_query(messages: DataFrame, path: str, checkpoint: str, trigger: dict, delay: str = "30 seconds",
                        late_path: str | None = None):
     """Starts the clean-tick stream from a stream of messages into ``path``; late
