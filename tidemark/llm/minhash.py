@@ -154,10 +154,30 @@ def _joining_links(bounds: list[int], percent: int):
     return run
 
 
+def _hopeful(bounds: list[int]):
+    """Within two blocks of one band value: the documents whose signature passes
+    ``bounds`` with that of a document in another component."""
+
+    def run(batch: pa.Table) -> pa.Table:
+        side, sigs = batch["side"].to_numpy(), _matrix(batch["signature"].combine_chunks())
+        group = np.unique(batch["component"].to_numpy(), return_inverse=True)[1]
+        untried, found = np.ones(len(side), bool), np.zeros(len(side), bool)
+        for i in np.flatnonzero(group != np.bincount(group).argmax()):
+            untried[i] = False
+            other = np.flatnonzero(untried & (group != group[i]) & ((side != side[i]) | (side == 2)))
+            other = other[plausible(np.broadcast_to(sigs[i], (len(other), sigs.shape[1])), sigs[other], bounds)]
+            found[other] = True
+            found[i] |= len(other) > 0
+        return batch.select(["band", "doc_id"]).filter(pa.array(found))
+
+    return run
+
+
 def _blocks(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Split each band value with several components into blocks of bounded size
     and pair the blocks, so that no task holds a whole hot value. ``side`` is 2 in
-    a block on its own. ``docs`` has doc_id, signature, text and its size."""
+    a block on its own. ``docs`` has doc_id, signature, size and what else the
+    blocks shall hold."""
     sizes = rows.join(docs.select("doc_id", "size"), "doc_id").groupBy("band").agg(
         F.min("component").alias("x"), F.max("component").alias("y"),
         F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)).cast("int").alias("parts"),
@@ -166,7 +186,7 @@ def _blocks(rows: DataFrame, docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("own", F.pmod(F.hash("doc_id"), "parts"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return rows.select(
-        "band", "place", "doc_id", "component", "signature", "text",
+        "band", "place", "doc_id", "component", *[c for c in docs.columns if c not in ("doc_id", "size")],
         F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
         F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
     )
@@ -188,7 +208,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
     their signatures and dropped once the posterior chance of a link is below
     ``miss``; the rest is verified on whole texts. Documents that share a band
     value and are still in different groups are then compared directly, all pairs
-    that may link, so a chain of edits stays whole. Each task of that step holds
+    that may link, so a chain of edits stays whole: first by signature alone, then, for
+    documents with a likely partner, by text. Each task of that step holds
     the texts it compares and returns only links that join groups, so a large
     group of texts that are alike but not similar enough makes no rows per pair.
     """
@@ -211,7 +232,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
     links = stored(_confirmed(likely, texts, percent), "links")
     groups = components(links)
     at = bands.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    blocks = _blocks(at, unique.join(texts.withColumn("size", F.octet_length("text")), "doc_id"))
+    compared = _blocks(at, unique.withColumn("size", F.lit(0))).groupBy("band", "first", "second")
+    hopeful = stored(compared.applyInArrow(_hopeful(bounds), "band long, doc_id long").distinct(), "hopeful")
+    at = at.join(hopeful, ["band", "doc_id"], "left_semi")
+    near = hopeful.select("doc_id").distinct()
+    blocks = _blocks(at, unique.join(texts.withColumn("size", F.octet_length("text")), "doc_id").join(near, "doc_id", "left_semi"))
     more = stored(blocks.groupBy("band", "first", "second").applyInArrow(_joining_links(bounds, percent), "a long, b long"), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
