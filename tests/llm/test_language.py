@@ -30,3 +30,26 @@ def test_codewords_differ():
         codes = language.codewords(classes)
         apart = (codes[:, None] != codes[None]).sum(axis=2)
         assert min(apart[i, j] for i in range(classes) for j in range(i)) >= codes.shape[1] / 4
+
+
+def test_number_signs_are_no_letters(frame):
+    rows = [(i, "oka moru", "xx") for i in range(3)] + [(9, "brint schlag", "yy")]
+    model = language.fit(frame(rows, "doc_id long, text string, lang string"))
+    assert [model.predict(t)[0] for t in ("½", "²", "Ⅷ", "٣")] == ["und"] * 4
+
+
+def test_rare_language_is_learned(frame):
+    """One row in a thousand, made up, and a sample of a fortieth."""
+    rows = [(i, f"oka moru teki {i % 7}", "xx") for i in range(3997)] + [(5000 + i, "brint schlag zwurf", "yy") for i in range(3)]
+    model = language.fit(frame(rows, "doc_id long, text string, lang string"), rows=100)
+    assert model.names == ["xx", "yy"] and model.predict("schlag brint zwurf")[0] == "yy"
+
+
+def test_small_shares_of_large_tables(spark):
+    """A share as of 3,000 in 10 billion rows still selects its part."""
+    from pyspark.sql import functions as F
+
+    from tidemark.llm.scratch import in_share
+
+    found = spark.range(40_000_000).filter(in_share(F.col("id"), 3000 / 10**10)).count()
+    assert 1 <= found <= 40

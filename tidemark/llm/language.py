@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.rolling import FOLD
-from tidemark.llm.scratch import bounded_sample
+from tidemark.llm.scratch import in_share
 
 BUCKETS = 4096  # hashed byte trigrams
 SAMPLE_ROWS = 3000  # labelled rows that the classifiers are fitted on, about
 CLOSE = 0.75  # a score below this is marked as ambiguous
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def trigram_shares(text: str) -> np.ndarray:
@@ -66,8 +66,9 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on about ``rows`` rows of ``labelled`` (doc_id, text, lang); rows with
-    a null text or language are left out."""
+    """Fit on about ``rows`` rows of ``labelled`` (doc_id, text, lang), as many of each
+    language where there are enough, so that a rare one is learned, too. Rows with a
+    null text or language are left out."""
     known = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,12 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
             values = [trigram_shares(t).tobytes() for t in batch["text"].to_pylist()]
             yield pa.record_batch({"lang": batch["lang"], "shares": pa.array(values, pa.binary())})
 
-    found = bounded_sample(known, F.col("doc_id"), rows).mapInArrow(shares, "lang string, shares binary").collect()
+    counts = known.groupBy("lang").count().collect()  # a row per language
+    wanted = {r.lang: rows / len(counts) / r["count"] for r in counts}
+    chosen = F.lit(False)
+    for lang, share in wanted.items():
+        chosen = chosen | (F.col("lang") == lang) & (in_share(F.col("doc_id"), share) if share < 1 else F.lit(True))
+    found = known.filter(chosen).mapInArrow(shares, "lang string, shares binary").collect()
     names = sorted({r.lang for r in found})
     codes = codewords(len(names)) if names else np.zeros((0, 0), np.float32)
     x = np.frombuffer(b"".join(bytes(r.shares) for r in found), np.float32).reshape(-1, BUCKETS)
