@@ -44,6 +44,14 @@ def test_restated_table_equals_a_full_build(spark, scratch):
     assert _same(gold(), whole) and again.count() == 3
 
 
+def test_lake_without_late_ticks_stays_as_it_is(spark, scratch):
+    paths = LakePaths(scratch)
+    ticks(spark, [tick()]).write.partitionBy("event_date").parquet(paths.silver)
+    candles(ticks(spark, [tick()])).write.partitionBy("event_date").parquet(paths.gold)
+    assert restate_candles(spark, paths).count() == 0
+    assert spark.read.parquet(paths.gold).count() == 1
+
+
 def test_new_figures_equal_the_backfill(spark, odd_dir):
     found = restate_late_candles(spark, odd_dir)
     columns = ["window_start", "symbol", "exchange", "sector", "high", "low", "close", "volume"]

@@ -19,16 +19,24 @@ from tidemark.plans import layers
 from tidemark.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_SCHEMA, LATE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from tidemark.session import fresh_dir
 from tidemark.sources.sinks import replace_partitions
+from tidemark.sources.tables import path_exists
 from tidemark.streaming.medallion import LakePaths
 
 
+def read_late(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """The table of late ticks, which a stream writes once it has some."""
+    if not path_exists(spark, paths.late):
+        return spark.createDataFrame([], LATE_SCHEMA)
+    return spark.read.schema(LATE_SCHEMA).parquet(paths.late)
+
+
 def restate_candles(spark: SparkSession, paths: LakePaths) -> DataFrame:
     """Replace the candles in ``paths.gold`` that the ticks in ``paths.late`` belong to,
     and return each with its old and new figures. A second run changes nothing.
 
     Late ticks stay where they are: the stored ticks and they together are all ticks.
     """
-    late = spark.read.schema(LATE_SCHEMA).parquet(paths.late)
+    late = read_late(spark, paths)
     days = [r[0] for r in late.select("event_date").distinct().collect()]  # calendar days
     in_time = spark.read.schema(SILVER_SCHEMA).parquet(paths.silver).filter(F.col("event_date").isin(days))
     late = new_late_ticks(in_time, late)
