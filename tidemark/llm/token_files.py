@@ -102,8 +102,9 @@ def write(docs: DataFrame, tokenizer: str, folder: str) -> None:
     end = np.array([END], "<u2").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _READY.setdefault(said.value, None) or Words(said.value)
-        _READY[said.value] = words
+        if said.value not in _READY:
+            _READY[said.value] = Words(said.value)
+        words = _READY[said.value]
         part, before, held, names, ids = 0, 0, 0, [], []
         for batch in batches:
             if not len(batch):
@@ -115,7 +116,7 @@ def write(docs: DataFrame, tokenizer: str, folder: str) -> None:
                 held += len(found) // 2 + 1
                 if held >= RUN:
                     yield _row(part, before, names, ids)
-                    part, before, held, names, ids = part, before + held, 0, [], []
+                    before, held, names, ids = before + held, 0, [], []
         if names:
             yield _row(part, before, names, ids)
 
