@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import cutoff
-from tidemark.operators import consistency, correlation, gaps, lineage, marts, quality, serving, vendor
+from tidemark.operators import consistency, correlation, forecast, gaps, lineage, marts, quality, serving, signals, vendor
 from tidemark.operators.candles import candles
 from tidemark.operators.reference import reference_prices as _reference_prices
 from tidemark.operators.ticks import (
@@ -129,9 +129,20 @@ def candle_vendor_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fill_candle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-minute prices of every listed instrument, with the vendor's where we have none."""
-    instruments = read_instruments(spark, source_dir)
-    own = candles(_tag_instruments(layers.silver(spark, source_dir), instruments))
-    return gaps.fill_gaps(own, instruments, read_vendor_bars(spark, source_dir))
+    own = candles(tag_instruments(spark, source_dir))
+    return gaps.fill_gaps(own, read_instruments(spark, source_dir), read_vendor_bars(spark, source_dir))
+
+
+def technical_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    return signals.technical_indicators(candles(tag_instruments(spark, source_dir)))
+
+
+def backtest_breakout(spark: SparkSession, source_dir: str, entry: int = 20, exit: int = 10) -> DataFrame:
+    return signals.breakout_trades(candles(tag_instruments(spark, source_dir)), entry, exit)
+
+
+def forecast_volume(spark: SparkSession, source_dir: str, width: str = "30 minutes") -> DataFrame:
+    return forecast.forecast_volume(tag_instruments(spark, source_dir), width)
 
 
 def return_correlations(spark: SparkSession, source_dir: str, width: str = "5 minutes") -> DataFrame:
