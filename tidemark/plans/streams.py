@@ -19,6 +19,7 @@ from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.sinks import append_stream
 from tidemark.sources.tables import path_exists, stream_feed
 from tidemark.streaming import medallion
+from tidemark.streaming.alerts import ALERT_SCHEMA, start_alerts
 from tidemark.streaming.offsets import from_offsets
 from tidemark.streaming.rate import stream_ingest_rate as _stream_rate
 from tidemark.streaming.silver_writer import start_silver_query
@@ -86,6 +87,18 @@ def stream_gold_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(CANDLE_SCHEMA).parquet(paths.gold).select(*CANDLE_COLUMNS)
 
 
+def stream_price_alerts(spark: SparkSession, source_dir: str, threshold: float = 1.0) -> DataFrame:
+    """Streams clean ticks, then alerts on moves of ``threshold`` percent; returns the
+    committed alerts."""
+    use_utc(spark)
+    paths = medallion.LakePaths(fresh_dir(spark, "alerts"))
+    _silver_into(spark, source_dir, paths)
+    if not path_exists(spark, paths.silver):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    _drain(start_alerts(spark, paths, threshold, DRAIN))
+    return spark.read.schema(ALERT_SCHEMA).parquet(paths.table("alerts"))
+
+
 def run_medallion_streams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Starts the three layers together, drains the log through them, and
     reports the rows each layer committed."""
