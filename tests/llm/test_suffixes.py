@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tidemark.llm import suffixes
 
@@ -46,8 +47,9 @@ def test_odd_texts(frame):
     assert suffixes.without_repeats(df.limit(0)).count() == 0
 
 
-def test_anchors_split_over_shards(frame, monkeypatch):
-    monkeypatch.setattr(suffixes, "SHARD_ROWS", 9)
+@pytest.mark.parametrize("rows", [1, 9])
+def test_crowded_anchors_are_narrowed(frame, monkeypatch, rows):
+    monkeypatch.setattr(suffixes, "SHARD_ROWS", rows)
     docs = odd_documents()
     assert found(suffixes.without_repeats(frame(docs, "doc_id long, text string"))) == brute(docs)
 

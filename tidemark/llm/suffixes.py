@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.anchors import anchors
+from tidemark.llm.anchors import PLACE, anchors
 from tidemark.llm.rolling import BYTE_VALUES, prefix_sums, slice_hashes
 from tidemark.llm.scratch import stored
 
 LENGTH = 100  # bytes that must repeat
 GRAM = 24  # bytes of an anchor
 SHARD_ROWS = 30_000  # stretches of about 135 bytes in one suffix array
-MERGE_ROWS = 500_000  # strings of split anchors that one task merges
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -111,6 +111,65 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def _narrower(width: int):
+    """Cut each stretch where the distance from a string's start to the anchor
+    passes a multiple of ``width``. All strings of a piece hold the same bytes
+    around the anchor, more than before the cut; these become its new anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["data"].to_pylist()
+            size = np.array([len(t) for t in texts], int)
+            begin = np.cumsum(size) - size
+            sums = prefix_sums(BYTE_VALUES[np.frombuffer(b"".join(texts), np.uint8)])
+            at = begin[:, None] + np.arange(LENGTH - GRAM + 1)
+            anchor = (slice_hashes(sums, at, at + GRAM) & ~PLACE).argmin(axis=1)
+            least = np.maximum(anchor - (size - LENGTH), 0)
+            node = np.concatenate([least // width, least // width + 1])
+            row = np.tile(np.arange(len(texts)), 2)
+            row, node = row[node <= anchor[row] // width], node[node <= anchor[row] // width]
+            near = np.maximum(node * width, least[row])
+            far = np.minimum(node * width + width - 1, anchor[row])
+            low, high = anchor[row] - far, anchor[row] - near + LENGTH
+            place = begin[row] + anchor[row]
+            widest = np.minimum(node * width + width - 1, LENGTH - GRAM)
+            gram = slice_hashes(sums, place - node * width, place - widest + LENGTH) + node.astype(np.uint64)
+            context = slice_hashes(sums, begin[row] + low, begin[row] + high) + far.astype(np.uint64)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"].take(pa.array(row)), "start": pa.array((batch["start"].to_numpy()[row] + low).astype(np.int32)),
+                "gram": pa.array(gram.view(np.int64)), "context": pa.array(context.view(np.int64)),
+                "data": pa.array([texts[r][a:b] for r, a, b in zip(row, low, high)], pa.binary()),
+            })
+
+    return run
+
+
+def _spread(rows: DataFrame, counts: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Narrow anchors with too many stretches for one shard until none is left.
+
+    ``rows`` has doc_id, start, gram and data, ``counts`` the differing stretches
+    ``n`` per gram. Returns the stretches, each anchor's fit for one shard, and the
+    spans of pieces that repeat whole. In the last round each piece is one string, so
+    equal anchors mean equal pieces, of which one stays.
+    """
+    ready, same, width = [], [], 64
+    while True:
+        ready.append(rows.join(counts.filter(F.col("n") <= SHARD_ROWS), "gram", "left_semi").select("doc_id", "start", "gram", "data"))
+        crowded = counts.filter(F.col("n") > SHARD_ROWS)
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, ready), same
+        pieces = rows.join(crowded, "gram", "left_semi").select("doc_id", "start", "data").mapInArrow(
+            _narrower(width), "doc_id long, start int, gram long, context long, data binary"
+        )
+        pieces = stored(pieces, "pieces")
+        first = stored(pieces.groupBy("gram", "context").agg(F.min(F.struct("doc_id", "start")).alias("first")), "stretches")
+        counts = stored(first.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "counts")
+        is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))
+        joined = pieces.join(first, ["gram", "context"])
+        same.append(joined.filter(~is_first).select("doc_id", "start", (F.col("start") + F.octet_length("data")).alias("end")))
+        rows, width = joined.filter(is_first), width // 2
+
+
 def _later(group: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Rows that aren't the first of their group by document and place."""
     order = np.lexsort((place, doc, group))
@@ -127,8 +186,7 @@ def _runs(doc: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _repeats(rows: pa.Table) -> pa.Table:
-    """Repeats within one shard. Strings of anchors that lie in several shards
-    are also returned, for the merge."""
+    """Repeats among the stretches of one shard."""
     data = np.frombuffer(b"".join(rows["data"].to_pylist()), np.uint8)
     size = np.array([len(d) for d in rows["data"].to_pylist()])
     begin = np.cumsum(size) - size
@@ -140,27 +198,7 @@ def _repeats(rows: pa.Table) -> pa.Table:
     order, group = order[whole], group[whole]
     doc, place = rows["doc_id"].to_numpy()[row[order]], rows["start"].to_numpy()[row[order]] + inside[order]
     later = _later(group, doc, place)
-    spans = _runs(doc[later], place[later])
-    first = np.ones(len(order), bool)
-    first[later] = False
-    split = np.flatnonzero(first & (rows["parts"].to_numpy()[row[order]] > 1))
-    sums, at = prefix_sums(BYTE_VALUES[data]), order[split]
-    none = lambda n, kind: pa.nulls(n, kind)
-    return pa.concat_tables([
-        pa.table({**{k: pa.array(v) for k, v in spans.items()}, "gram": none(len(spans["start"]), pa.int64()), "string": none(len(spans["start"]), pa.int64())}),
-        pa.table({
-            "doc_id": doc[split], "start": place[split].astype(np.int32), "end": none(len(split), pa.int32()),
-            "gram": rows["gram"].to_numpy()[row[at]], "string": slice_hashes(sums, at, at + LENGTH).view(np.int64),
-        }),
-    ])
-
-
-def _merge(rows: pa.Table) -> pa.Table:
-    """Look the strings of several shards up in their merged, sorted list, to
-    find which of them occurs first."""
-    keys = np.stack([rows["gram"].to_numpy(), rows["string"].to_numpy()], 1).copy().view([("gram", "i8"), ("string", "i8")]).ravel()
-    later = _later(np.searchsorted(np.unique(keys), keys), rows["doc_id"].to_numpy(), rows["start"].to_numpy().astype(np.int64))
-    return pa.table(_runs(rows["doc_id"].to_numpy()[later], rows["start"].to_numpy()[later].astype(np.int64)))
+    return pa.table(_runs(doc[later], place[later]))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +235,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     that occur once are dropped by a count. Stretches that are equal as a whole
     are settled by an aggregate; only differing ones around a common anchor go
     into suffix arrays, dealt into shards by anchor. An anchor with too many
-    stretches for one shard is split, and its shards' strings are merged.
+    stretches for one shard is narrowed first: its stretches are cut into pieces
+    that are told apart by more bytes around the anchor. Equal strings always meet
+    in one shard, so shards need no merge.
     """
     marks = docs.select("doc_id", "text").mapInArrow(_marks, "doc_id long, start int, size int, gram long, context long")
     common = marks.groupBy("gram").count().filter("count > 1").select("gram")
@@ -207,21 +247,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     same = marks.join(first, ["gram", "context"]).filter(
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
     ).select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
-    parts = first.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram", F.ceil(F.col("n") / SHARD_ROWS).cast("int").alias("parts"), "n")
-    parts = stored(parts, "parts")
-    shards = int((parts.agg(F.sum("n")).first()[0] or 0) // SHARD_ROWS) * 2 + 1
-    wanted = first.join(parts.select("gram"), "gram", "left_semi").select("gram", "first.*")
+    counts = stored(first.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "counts")
+    shards = int((counts.agg(F.sum("n")).first()[0] or 0) // SHARD_ROWS) * 2 + 1
+    wanted = first.join(counts, "gram", "left_semi").select("gram", "first.*")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "size")).alias("wanted"))
     cut = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_stretches, "doc_id long, start int, gram long, data binary")
-    dealt = cut.join(parts.drop("n"), "gram").withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
-    found = stored(
-        dealt.groupBy("shard", "part").applyInArrow(_repeats, "doc_id long, start int, end int, gram long, string long"), "repeats"
-    )
-    strings = found.filter("gram is not null")
-    tasks = strings.count() // MERGE_ROWS + 1
-    merged = strings.groupBy(F.pmod("string", F.lit(tasks)).alias("task")).applyInArrow(_merge, "doc_id long, start int, end int")
-    spans = same.union(found.filter("gram is null").select("doc_id", "start", "end")).union(merged)
+    ready, equal = _spread(stored(cut, "cut"), counts)
+    found = ready.groupBy(F.pmod(F.xxhash64("gram"), F.lit(shards)).alias("shard")).applyInArrow(_repeats, "doc_id long, start int, end int")
+    spans = reduce(DataFrame.union, [same, found, *equal])
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
