@@ -59,13 +59,13 @@ def test_link_behind_many_better_signature_matches():
     than either does with 300 more."""
     words = WORDS[:200]
     texts = [words, *([*words[:100], *(f"{i}x{k}" for k in range(100))] for i in range(300)), [*words[:199], "last"]]
-    signatures = np.tile(np.arange(len(minhash.SLOTS), dtype="<u4"), (len(texts), 1))
+    signatures = np.tile(np.arange(len(minhash.SLOTS), dtype=minhash.PLACE), (len(texts), 1))
     signatures[1:, -6:] = 5000
     signatures[-1, -12:] = 5000
     n = len(texts)
     block = pa.table({
         "doc_id": np.arange(n), "component": np.arange(n), "side": np.full(n, 2), "place": np.zeros(n, int),
-        "signature": pa.array([s.tobytes() for s in signatures], pa.binary()), "text": [" ".join(t) for t in texts],
+        "signature": pa.array([s.tobytes() for s in signatures], pa.binary()), "packed": [minhash._packed(" ".join(t)) for t in texts],
     })
     links = minhash._joining_links(minhash.fewest_matches(0.85, 1e-4), 85)(block).to_pylist()
     assert [{link["a"], link["b"]} for link in links] == [{0, n - 1}]

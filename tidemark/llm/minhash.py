@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -18,6 +19,7 @@ from tidemark.llm.scratch import stored
 
 WIDTH = 5  # words in a shingle
 BANDS, ROWS = 22, 5
+PLACE = np.dtype("<u2")  # of a signature
 BATCH = 22  # signature places compared before each decision
 BLOCK = 2000  # rows of one band value that are compared in one task
 BLOCK_BYTES = 1 << 24  # and their text, about
@@ -30,21 +32,33 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """One 32-bit minimum per hash function."""
+    """The first 16 bits of the minimum under each hash function."""
     low = np.full(len(SLOTS), ~np.uint64(0))
     for i in range(0, len(shingles), 4096):  # bounds memory for very long texts
         np.minimum(low, (SLOTS[:, None] * shingles[i : i + 4096]).min(axis=1), out=low)
-    return (low >> np.uint64(32)).astype("<u4").tobytes()
+    return (low >> np.uint64(48)).astype(PLACE).tobytes()
+
+
+def _packed(text: str) -> bytes:
+    """Texts are shuffled more than once, so they travel compressed."""
+    return zlib.compress(text.encode("utf-8", "surrogatepass"), 1)
+
+
+def _packed_set(packed: bytes) -> np.ndarray:
+    return shingle_set(zlib.decompress(packed).decode("utf-8", "surrogatepass"))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(t) for t in batch["text"].to_pylist()]
+        texts = batch["text"].to_pylist()
+        sets = [shingle_set(t) for t in texts]
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "shingles": pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
             "signature": pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+            "size": pa.array([len(t or "") for t in texts], pa.int64()),
+            "packed": pa.array([_packed(t) if len(s) else None for t, s in zip(texts, sets)], pa.binary()),
         })
 
 
@@ -82,7 +96,7 @@ def plausible(left: np.ndarray, right: np.ndarray, bounds: list[int]) -> np.ndar
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, len(SLOTS))
+    return np.frombuffer(b"".join(column.to_pylist()), PLACE).reshape(-1, len(SLOTS))
 
 
 def _prune(bounds: list[int]):
@@ -98,7 +112,7 @@ def _prune(bounds: list[int]):
 
 def _verify(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = lru_cache(64)(shingle_set)
+        sets = lru_cache(64)(_packed_set)
         for batch in batches:
             keep = []
             for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
@@ -112,8 +126,8 @@ def _verify(percent: int):
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
-    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
+    left = docs.select(F.col("doc_id").alias("a"), F.col("packed").alias("left"))
+    right = docs.select(F.col("doc_id").alias("b"), F.col("packed").alias("right"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(_verify(percent), "a long, b long")
 
 
@@ -129,7 +143,7 @@ def _joining_links(bounds: list[int], percent: int):
     def run(batch: pa.Table) -> pa.Table:
         ids, side, place = (batch[c].to_numpy() for c in ("doc_id", "side", "place"))
         group, sigs = np.unique(batch["component"].to_numpy(), return_inverse=True)[1], _matrix(batch["signature"].combine_chunks())
-        sets = [shingle_set(t) for t in batch["text"].to_pylist()]
+        sets = [_packed_set(t) for t in batch["packed"].to_pylist()]
         names, codes = np.unique(np.concatenate(sets), return_inverse=True)
         sets = np.split(codes, np.cumsum([len(s) for s in sets])[:-1])
         own, untried, links = np.zeros(len(names), bool), np.ones(len(ids), bool), []
@@ -157,7 +171,7 @@ def _joining_links(bounds: list[int], percent: int):
 def _blocks(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Split each band value with several components into blocks of bounded size
     and pair the blocks, so that no task holds a whole hot value. ``side`` is 2 in
-    a block on its own. ``docs`` has doc_id, signature, text and its size."""
+    a block on its own. ``docs`` has doc_id, signature, packed (its text) and size."""
     sizes = rows.join(docs.select("doc_id", "size"), "doc_id").groupBy("band").agg(
         F.min("component").alias("x"), F.max("component").alias("y"),
         F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)).cast("int").alias("parts"),
@@ -166,7 +180,7 @@ def _blocks(rows: DataFrame, docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("own", F.pmod(F.hash("doc_id"), "parts"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return rows.select(
-        "band", "place", "doc_id", "component", "signature", "text",
+        "band", "place", "doc_id", "component", "signature", "packed",
         F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
         F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
     )
@@ -192,9 +206,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
     the texts it compares and returns only links that join groups, so a large
     group of texts that are alike but not similar enough makes no rows per pair.
     """
-    docs = docs.select("doc_id", "text")
     bounds = fewest_matches(percent / 100, miss)
-    found = stored(docs.mapInArrow(_features, "doc_id long, n_shingles long, shingles binary, signature binary"), "signatures")
+    found = stored(docs.select("doc_id", "text").mapInArrow(
+        _features, "doc_id long, n_shingles long, shingles binary, signature binary, size long, packed binary"
+    ), "signatures")
     sets = found.filter("n_shingles > 0").groupBy("shingles").agg(F.min("doc_id").alias("doc_id"))
     unique = stored(found.select("doc_id", "signature").join(sets.select("doc_id"), "doc_id", "left_semi"), "sets")
     bands = unique.select("doc_id", F.posexplode(F.array(*[
@@ -204,21 +219,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
     pairs = bands.join(first, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     pairs = stored(pairs, "pairs")
     shared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(shared, "doc_id", "left_semi"), "texts")
+    texts = stored(found.select("doc_id", "size", "packed").join(shared, "doc_id", "left_semi"), "texts")
     left = unique.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
     right = unique.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
     likely = pairs.join(left, "a").join(right, "b").mapInArrow(_prune(bounds), "a long, b long")
     links = stored(_confirmed(likely, texts, percent), "links")
     groups = components(links)
     at = bands.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    blocks = _blocks(at, unique.join(texts.withColumn("size", F.octet_length("text")), "doc_id"))
+    blocks = _blocks(at, unique.join(texts, "doc_id"))
     more = stored(blocks.groupBy("band", "first", "second").applyInArrow(_joining_links(bounds, percent), "a long, b long"), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
     sets = sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
-    return found.drop("signature").join(sets, "shingles", "left").select(
+    return found.select("doc_id", "n_shingles", "shingles").join(sets, "shingles", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
     )
