@@ -2,6 +2,7 @@ import pytest
 
 from helpers import tick, ticks
 from tidemark.operators import quality
+from tidemark.plans import reports
 
 
 def _instruments(spark, symbols=("AAA", "BBB")):
@@ -49,6 +50,15 @@ def test_violations_agree_with_report(spark):
     assert sum(per_rule.values()) == sum(v for k, v in report.items() if not k.startswith("has_"))
 
 
+def test_quarantine_is_stored_beside_its_report(spark, odd_dir, scratch):
+    returned = reports.tick_rule_violations(spark, odd_dir, scratch)
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert returned.count() == quarantine.count() > 0
+    stored = {r["rule"]: (r["observed"], r["passed"]) for r in spark.read.parquet(f"{scratch}/report").collect()}
+    full = {r["rule"]: (r["observed"], r["passed"]) for r in reports.tick_rules_full_table(spark, odd_dir).collect()}
+    assert stored == {k: v for k, v in full.items() if not k.startswith("has_")}
+
+
 def test_missing_column_fails_presence_first(spark):
     df = ticks(spark, [tick(t="2025-03-14 09:30:00")]).drop("spread")
     report = {r["rule"]: r["observed"] for r in quality.tick_rules_full(df, _instruments(spark)).collect()}

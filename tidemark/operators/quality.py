@@ -110,6 +110,14 @@ def tick_rule_violations(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def violation_report(violations: DataFrame) -> DataFrame:
+    """The row rules with the number of ticks in ``violations`` that break each:
+    the same figures as ``tick_rules_full``, without another look at the ticks."""
+    names = [name for name, _, _ in suite_row_rules()]
+    counts = violations.agg(*[F.count_if(F.col("rule") == name).alias(name) for name in names])
+    return counts.unpivot([], names, "rule", "observed").withColumn("passed", F.col("observed") == 0)
+
+
 def tick_gate(ticks: DataFrame, as_of=None, freshness: str = "60 minutes") -> DataFrame:
     """Freshness plus four violation counts over the whole clean tick table.
 

@@ -24,6 +24,7 @@ from tidemark.operators.ticks import (
     with_tick_metrics,
 )
 from tidemark.plans import layers
+from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_instruments, read_vendor_bars
 
 SESSION_CLOSE = "2025-03-14T10:00:00+00:00"
@@ -163,8 +164,19 @@ def tick_rules_full_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.tick_rules_full(layers.silver(spark, source_dir), read_instruments(spark, source_dir))
 
 
-def tick_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.tick_rule_violations(layers.silver(spark, source_dir), read_instruments(spark, source_dir))
+def tick_rule_violations(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every clean tick that breaks a row rule, once per rule.
+
+    The ticks are written to the table ``quarantine`` below ``root`` (by default a new
+    folder in the shared one), and the count per rule to ``report`` beside it, so that
+    both tell of the same ticks when the log has moved on.
+    """
+    root = root or fresh_dir(spark, "tick-rules")
+    broken = quality.tick_rule_violations(layers.silver(spark, source_dir), read_instruments(spark, source_dir))
+    broken.write.parquet(f"{root}/quarantine")
+    kept = spark.read.schema(broken.schema).parquet(f"{root}/quarantine")
+    quality.violation_report(kept).write.parquet(f"{root}/report")
+    return kept
 
 
 def tick_gate(spark: SparkSession, source_dir: str, as_of=SESSION_CLOSE) -> DataFrame:
