@@ -198,3 +198,17 @@ def test_failed_start_stops_the_other_layers(spark, scratch, monkeypatch):
     with pytest.raises(RuntimeError, match="gold cannot start"):
         medallion.start_medallion(spark, src, os.path.join(scratch, "lake"))
     assert not spark.streams.active
+
+
+def _log_folder(spark, scratch):
+    """A log stored as a folder of two files, with a tick every ten seconds."""
+    log = os.path.join(scratch, "feed_messages.parquet")
+    for minute in (0, 2):
+        ticks = [tick_json(event_time=_t(f"{minute:02d}:{s}"), ltp=float(s)) for s in range(10, 60, 10)]
+        _drop_file(spark, log, ticks, f"2025-03-03 04:{minute:02d}:10")
+
+
+def test_rate_of_a_log_stored_as_a_folder(spark, scratch):
+    _log_folder(spark, scratch)
+    rates = {r["window_start"].minute * 60 + r["window_start"].second: r["messages"] for r in streams.stream_ingest_rate(spark, scratch).collect()}
+    assert rates == {10: 5}

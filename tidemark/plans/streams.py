@@ -126,7 +126,7 @@ def stream_ingest_rate(spark: SparkSession, source_dir: str, width: str = "5 sec
     root = fresh_dir(spark, "ingest-rate")
     counted = _stream_rate(stream_feed(spark, source_dir), width, delay)
     _drain(append_stream(counted, f"{root}/rate", f"{root}/_checkpoints/rate", None, DRAIN))
-    return spark.read.parquet(f"{root}/rate")
+    return spark.read.schema(counted.schema).parquet(f"{root}/rate")
 
 
 def encode_messages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,14 +67,22 @@ def stream_messages(
     return reader.schema(MESSAGE_SCHEMA).load(path)
 
 
-def stream_feed(spark: SparkSession, source_dir: str, options: dict | None = None) -> DataFrame:
-    """The message-log table of a folder of input tables, read as a stream.
+def feed_source(spark: SparkSession, source_dir: str) -> tuple[str, dict]:
+    """Folder and reader options by which a file stream reads the message log.
 
-    A file stream watches a folder; the file-name filter picks the log's
-    files out of it.
+    A file stream watches a folder. A log stored as a folder of files is watched
+    itself; one stored as a single file is picked out of ``source_dir`` by name.
     """
-    opts = {"pathGlobFilter": f"{FEED_TABLE}.parquet", **(options or {})}
-    return stream_messages(spark, source_dir, "parquet", opts)
+    path = table_path(source_dir, FEED_TABLE)
+    if is_folder(spark, path):
+        return path, {}
+    return source_dir, {"pathGlobFilter": os.path.basename(path)}
+
+
+def stream_feed(spark: SparkSession, source_dir: str, options: dict | None = None) -> DataFrame:
+    """The message-log table of a folder of input tables, read as a stream."""
+    source, opts = feed_source(spark, source_dir)
+    return stream_messages(spark, source, "parquet", {**opts, **(options or {})})
 
 
 def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +98,19 @@ def read_vendor_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, VENDOR_BAR_TABLE))
 
 
+def _place(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whichever store holds ``path``."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    files, place = _place(spark, path)
+    return files.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there and is a folder."""
+    files, place = _place(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
