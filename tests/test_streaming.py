@@ -212,3 +212,9 @@ def test_rate_of_a_log_stored_as_a_folder(spark, scratch):
     _log_folder(spark, scratch)
     rates = {r["window_start"].minute * 60 + r["window_start"].second: r["messages"] for r in streams.stream_ingest_rate(spark, scratch).collect()}
     assert rates == {10: 5}
+
+
+def test_layers_of_a_log_stored_as_a_folder(spark, scratch):
+    _log_folder(spark, scratch)
+    rows = {r["layer"]: r["rows"] for r in streams.run_medallion_streams(spark, scratch).collect()}
+    assert rows == {"bronze": 10, "silver": 10, "gold": 1}

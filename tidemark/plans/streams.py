@@ -17,7 +17,7 @@ from tidemark.plans import layers
 from tidemark.schemas import BRONZE_SCHEMA, CANDLE_COLUMNS, CANDLE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from tidemark.session import fresh_dir, use_utc
 from tidemark.sources.sinks import append_stream
-from tidemark.sources.tables import path_exists, stream_feed
+from tidemark.sources.tables import feed_source, path_exists, stream_feed
 from tidemark.streaming import medallion
 from tidemark.streaming.alerts import ALERT_SCHEMA, start_alerts
 from tidemark.streaming.offsets import from_offsets
@@ -104,8 +104,9 @@ def run_medallion_streams(spark: SparkSession, source_dir: str) -> DataFrame:
     reports the rows each layer committed."""
     use_utc(spark)
     root = fresh_dir(spark, "medallion")
+    source, options = feed_source(spark, source_dir)
     queries = medallion.start_medallion(
-        spark, source_dir, root, options={"pathGlobFilter": "feed_messages.parquet"},
+        spark, source, root, options=options,
         triggers={"bronze": DRAIN, "silver": DRAIN, "gold": DRAIN},
     )
     _drain(*queries)
