@@ -79,3 +79,12 @@ def test_trees_learn_a_rule():
     y = ((x[:, 0] > 4) != (x[:, 3] > 6)).astype(float)
     trees = BoostedTrees().fit(x[:2000], y[:2000])
     assert ((trees.predict(x[2000:]) > 0.5) == y[2000:]).mean() > 0.97
+
+
+def test_every_document_is_learnt_from(spark, monkeypatch):
+    seen, fit = [], BoostedTrees.fit
+    monkeypatch.setattr(BoostedTrees, "fit", lambda self, x, y, count: seen.append(count.sum()) or fit(self, x, y, count))
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('mail a', id % 10, '@b.cd') AS text")
+    personal.fit(docs)
+    held = docs.filter("pmod(xxhash64(doc_id), 4) = 3").count()
+    assert seen == [2 * (30_000 - held)]  # each address as it stands and rewritten
