@@ -93,3 +93,16 @@ def test_bronze_keeps_every_batch_and_adds_none_twice(spark, small_dir, scratch)
         write_bronze(batch, scratch + "/bronze")
     stored = spark.read.parquet(scratch + "/bronze")
     assert stored.count() == stored.select("topic", "partition", "offset").distinct().count() == feed.count()
+
+
+def test_arriving_candles_are_worked_out_once(spark, small_dir, scratch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        worked_out.add(1)
+        return day
+
+    arriving = layers.gold(spark, small_dir).withColumn("event_date", F.udf(counted, "date")("event_date"))
+    gold_path = os.path.join(scratch, "gold")
+    backfill.upsert_daily(spark, arriving, gold_path, os.path.join(scratch, "daily"))
+    assert worked_out.value == spark.read.parquet(gold_path).count()

@@ -8,6 +8,7 @@ rerun over the same input changes nothing, and other dates are left alone.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -103,15 +104,18 @@ def upsert_daily(spark: SparkSession, new_candles: DataFrame, gold_path: str, da
     of those dates are replaced; every other date is left as it is.
     """
     use_utc(spark)
-    batch = new_candles.select(*CANDLE_COLUMNS)
-    dates = sorted(r[0] for r in batch.select("event_date").distinct().collect())
-    if not dates:
-        return
-    stored = _read_if_exists(spark, gold_path)
-    if stored is not None:
-        seen = stored.filter(F.col("event_date").isin(dates)).select(*CANDLE_KEY)
-        batch = batch.join(seen, _null_safe_key(batch, seen, CANDLE_KEY), "left_anti")
-    batch.write.mode("append").partitionBy("event_date").parquet(gold_path)
+    arrived = new_candles.select(*CANDLE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)  # its dates and rows are read
+    try:
+        dates = sorted(r[0] for r in arrived.select("event_date").distinct().collect())
+        if not dates:
+            return
+        batch, stored = arrived, _read_if_exists(spark, gold_path)
+        if stored is not None:
+            seen = stored.filter(F.col("event_date").isin(dates)).select(*CANDLE_KEY)
+            batch = batch.join(seen, _null_safe_key(batch, seen, CANDLE_KEY), "left_anti")
+        batch.write.mode("append").partitionBy("event_date").parquet(gold_path)
+    finally:
+        arrived.unpersist()
     touched = spark.read.parquet(gold_path).filter(F.col("event_date").isin(dates))
     replace_partitions(symbol_daily(stage_candles(touched)), daily_path, ["event_date"])
 
