@@ -92,3 +92,13 @@ def test_reports_on_a_lake_read_recent_dates_only(spark, scratch, sink):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan and ">= 2025-03-05" in plan
     assert "from_json" not in plan
+
+
+def test_no_task_copies_two_days(spark, scratch):
+    days = [f"2025-03-{d:02d}" for d in range(3, 13)]
+    source, target = os.path.join(scratch, "silver"), os.path.join(scratch, "compacted")
+    for _ in range(2):
+        ticks(spark, [tick(t=f"{day} 09:00:00") for day in days]).write.mode("append").partitionBy("event_date").parquet(source)
+    compact_layer(spark, "silver", source, target, "event_date", SILVER_SCHEMA)
+    tasks = [os.path.basename(f).split("-")[1] for f in _files(target)]
+    assert len(tasks) == len(set(tasks)) == len(days) - 1

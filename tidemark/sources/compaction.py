@@ -60,17 +60,21 @@ def compact_layer(spark: SparkSession, layer: str, source: str, target: str, par
     before = _state(closed, partition_col).withColumn("wanted", F.ceil(F.col("bytes") / file_bytes).cast("int"))
     days = before.collect()  # a row per calendar day
     current = {r["partition_value"]: r for r in up_to_date(spark, source, target, partition_col, schema)}
-    due = [(r["partition_value"], r["digest"], r["wanted"]) for r in days
-           if r["files"] > r["wanted"] and r["partition_value"] not in current]
+    due, files = [], 0
+    for r in days:
+        if r["files"] > r["wanted"] and r["partition_value"] not in current:
+            due.append((r["partition_value"], r["digest"], r["wanted"], files))
+            files += r["wanted"]
     if due:
         plan = spark.createDataFrame(due, StructType([
-            StructField("_day", StringType()), StructField(COPY, StringType()), StructField("_files", IntegerType())]))
+            StructField("_day", StringType()), StructField(COPY, StringType()), StructField("_files", IntegerType()),
+            StructField("_first", IntegerType())]))
         rows = closed.filter(F.col(partition_col).cast("string").isin([d[0] for d in due]))
         rows = rows.join(F.broadcast(plan), F.col(partition_col).cast("string") == F.col("_day"))
-        # Rows of one day and slice meet in one task, so a day gets at most its wanted files.
-        slices = F.pmod(F.xxhash64(*[f.name for f in schema.fields]), F.col("_files"))
-        rows = rows.withColumn("_slice", slices).repartition(sum(d[2] for d in due), "_day", "_slice")
-        replace_partitions(rows.drop("_day", "_files", "_slice"), target, [partition_col, COPY])
+        # Each task writes one file, so a day gets at most its wanted files and no task more than one file's rows.
+        slices = F.pmod(F.xxhash64(*[f.name for f in schema.fields]), F.col("_files")).cast("int")
+        rows = rows.repartitionById(files, F.col("_first") + slices)
+        replace_partitions(rows.drop("_day", "_files", "_first"), target, [partition_col, COPY])
         current = {r["partition_value"]: r for r in up_to_date(spark, source, target, partition_col, schema)}
     report = [(layer, r["partition_value"], r["rows"], current.get(r["partition_value"], r)["rows"],
                r["files"], current.get(r["partition_value"], r)["files"]) for r in days]

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions import utc_date
 
 DEFAULT_FORMAT = "parquet"
+OPEN_FILES = 16
 
 
 def append_stream(
@@ -42,14 +43,24 @@ def append_stream(
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = DEFAULT_FORMAT) -> None:
-    """Writes ``df`` replacing exactly the partitions it holds rows for."""
-    (
-        df.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
+    """Writes ``df`` replacing exactly the partitions it holds rows for.
+
+    A task keeps a file open for each of up to ``OPEN_FILES`` partitions, so it need
+    not hold its rows in memory to sort them by partition.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, str(OPEN_FILES))
+    try:
+        (
+            df.write.format(fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .save(path)
+        )
+    finally:
+        conf.set(setting, before)
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
