@@ -218,3 +218,11 @@ def test_layers_of_a_log_stored_as_a_folder(spark, scratch):
     _log_folder(spark, scratch)
     rows = {r["layer"]: r["rows"] for r in streams.run_medallion_streams(spark, scratch).collect()}
     assert rows == {"bronze": 10, "silver": 10, "gold": 1}
+
+
+def test_small_micro_batch_writes_one_file_per_date(spark, scratch):
+    """Also when it holds ticks without a time, whose keys are kept apart."""
+    silver = os.path.join(scratch, "silver")
+    batch = [tick_json(event_time=_t(f"00:{s}"), ltp=float(s)) for s in range(10, 50)] + [tick_json(event_time=None)]
+    SilverWriter(silver, os.path.join(scratch, "marks"))(messages(spark, batch), 0)
+    assert spark.read.parquet(silver).count() == 41 and len(spark.read.parquet(silver).inputFiles()) == 2

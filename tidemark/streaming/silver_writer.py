@@ -97,7 +97,9 @@ class SilverWriter:
         return _partitions(spark, self._keys, "bucket", [str(b) for b in buckets], KEY_SCHEMA)
 
     def _remember(self, untimed: DataFrame) -> None:
-        keys = untimed.select(*TICK_KEY, _bucket().alias("bucket")).repartition("bucket")
+        # A fixed number of tasks shares the buckets' many small files, however few the keys.
+        tasks = untimed.sparkSession.sparkContext.defaultParallelism
+        keys = untimed.select(*TICK_KEY, _bucket().alias("bucket")).repartition(tasks, "bucket")
         keys.write.mode("append").partitionBy("bucket").parquet(self._keys)
 
     # -- watermark bookkeeping (three values per micro-batch, on the driver) ------
@@ -163,6 +165,8 @@ class SilverWriter:
                 replace_partitions(late, self.late_path, ["batch"])
             if found["kept"]:
                 self._append(spark, dedup_earliest(rows.filter(in_time).drop("late")).select(*SILVER_COLUMNS), found)
+                if found["buckets"]:
+                    self._remember(rows.filter(untimed).select(*TICK_KEY).distinct())
             self._advance(found["hi"])
             self._save(spark, batch_id + 1)
         finally:
@@ -180,15 +184,7 @@ class SilverWriter:
             if rows is not None:
                 rows = rows.select(*TICK_KEY)
                 batch = batch.join(rows, _null_safe(batch, rows, TICK_KEY), "left_anti")
-        if not found["buckets"]:
-            batch.write.mode("append").partitionBy("event_date").parquet(self.path)
-            return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # its new keys are written, too
-        try:
-            batch.write.mode("append").partitionBy("event_date").parquet(self.path)
-            self._remember(batch.filter(F.col("event_time").isNull()))
-        finally:
-            batch.unpersist()
+        batch.write.mode("append").partitionBy("event_date").parquet(self.path)
 
 
 def _bucket():
