@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from helpers import messages, tick_json
 from tidemark.operators.candles import candles, closed_windows
+from tidemark.operators.ticks import parse_ticks
 from tidemark.plans import layers, streams
-from tidemark.streaming import medallion
+from tidemark.streaming import medallion, silver_writer
 from tidemark.streaming.silver_writer import SilverWriter
 
 DRAIN = {"availableNow": True}
@@ -226,3 +227,17 @@ def test_small_micro_batch_writes_one_file_per_date(spark, scratch):
     batch = [tick_json(event_time=_t(f"00:{s}"), ltp=float(s)) for s in range(10, 50)] + [tick_json(event_time=None)]
     SilverWriter(silver, os.path.join(scratch, "marks"))(messages(spark, batch), 0)
     assert spark.read.parquet(silver).count() == 41 and len(spark.read.parquet(silver).inputFiles()) == 2
+
+
+def test_micro_batch_from_one_file_is_parsed_on_all_cores(spark, scratch, monkeypatch):
+    tasks = []
+
+    def parse(rows):
+        tasks.append(rows.groupBy(F.spark_partition_id()).count().collect())
+        return parse_ticks(rows)
+
+    monkeypatch.setattr(silver_writer, "parse_ticks", parse)
+    batch = messages(spark, [tick_json(ltp=float(i)) for i in range(1, 801)]).coalesce(1)
+    SilverWriter(os.path.join(scratch, "silver"), os.path.join(scratch, "marks"))(batch, 0)
+    cores = spark.sparkContext.defaultParallelism
+    assert len(tasks[0]) == cores and max(r["count"] for r in tasks[0]) < 2 * 800 / cores

@@ -150,7 +150,7 @@ class SilverWriter:
             self._load(spark, batch_id)
         # The parsed micro-batch feeds its bounds and both writes: keep it for the
         # length of this micro-batch (bounded by the trigger's intake cap).
-        rows = self.valid(messages).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self.valid(_spread(messages)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             in_time, untimed = ~F.col("late"), F.col("event_time").isNull()
             found = rows.agg(
@@ -187,6 +187,13 @@ class SilverWriter:
         batch.write.mode("append").partitionBy("event_date").parquet(self.path)
 
 
+def _spread(messages: DataFrame) -> DataFrame:
+    """The messages dealt evenly to all cores. A scan packs a few compressed files into
+    a task or two, which would parse the whole micro-batch."""
+    tasks = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(tasks, "partition", "offset")
+
+
 def _bucket():
     return F.pmod(F.xxhash64("symbol", "ltp", "volume"), F.lit(KEY_BUCKETS)).cast("int")
 
