@@ -76,6 +76,15 @@ def test_sample_documents(spark, sample_dir):
     assert found(minhash.near_duplicates(df)) == brute([(r.doc_id, r.text) for r in df.collect()])
 
 
+def test_few_unwanted_texts_are_moved(spark):
+    docs = spark.range(-20_000, 20_000).selectExpr("id AS doc_id", "'text' AS text")
+    wanted = docs.select("doc_id").filter("doc_id % 9 = 0")
+    got = {r.doc_id for r in minhash._narrowed(docs, wanted).collect()}
+    want = {r.doc_id for r in wanted.collect()}
+    assert want <= got and len(got - want) < 0.08 * 40_000
+    assert minhash._narrowed(docs, wanted.limit(0)).count() == 0
+
+
 def test_empty_table(frame):
     assert minhash.near_duplicates(frame([], "doc_id long, text string")).count() == 0
 
