@@ -89,3 +89,57 @@ def test_planted_passages(frame):
         assert r.similarity >= 0.8 and r.end - r.start >= 40
         assert text[r.doc_id][r.start] == text[r.first_doc_id][r.first_start]
     assert passages.repeated_passages(df.limit(0)).count() == 0
+
+
+def test_no_similar_passage_is_missed(frame):
+    """Passages with a changed word, whose halves stand in many earlier documents,
+    and chains in which only neighbours are similar: all are joined by rows."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]  # invented text
+    docs, groups = [], []
+
+    def add(*parts):
+        body = [rng.choices(words, k=60), *parts, rng.choices(words, k=60)]
+        docs.append((len(docs), " ".join(w for part in body for w in part)))
+        return len(docs) - 1
+
+    for _ in range(60):
+        passage = rng.choices(words, k=60)
+        for _ in range(3):
+            add(passage[:32]), add(passage[28:])
+        groups.append([add(passage), add([*passage[:30], "changed", *passage[31:]])])
+    for _ in range(20):
+        passage, chain = rng.choices(words, k=100), []
+        for at in (20, 40, 60, 80):
+            chain.append(add(passage))
+            passage = [*passage[:at], "changed", *passage[at + 1 :]]
+        groups.append(chain)
+    rows = passages.repeated_passages(frame(docs, "doc_id long, text string")).collect()
+    root = {d: d for d, _ in docs}
+    for a, b in sorted((r.doc_id, r.first_doc_id) for r in rows):
+        old, new = root[a], root[b]
+        root = {d: new if r == old else r for d, r in root.items()}
+    assert all(len({root[d] for d in group}) == 1 for group in groups)
+    assert len(set(root.values())) == len(docs) - sum(len(group) - 1 for group in groups)
+
+
+def test_similar_parts_at_the_threshold():
+    rng = np.random.default_rng(6)
+    for run, gap, other_gap, similar in [(36, 9, 9, True), (33, 4, 12, True), (33, 4, 13, False), (20, 5, 5, False), (21, 5, 5, True)]:
+        left, right, *rest = (rng.integers(1, 1 << 62, n).astype(np.uint64) for n in (run, run, 50, 50, gap, other_gap, 50, 50))
+        a = np.concatenate([rest[0], left, rest[2], right, rest[4]])
+        b = np.concatenate([rest[1], left, rest[3], right, rest[5]])
+        found = [part[:4] for part in passages.similar_parts(a, b, 80)]
+        assert found == [(50, 50 + 2 * run + gap, 50, 50 + 2 * run + other_gap)] * similar
+
+
+def test_similar_parts_may_overlap():
+    """A changed stretch on either side of a common one: each half is similar, the whole is not."""
+    rng = np.random.default_rng(7)
+    a = rng.integers(1, 1 << 62, 120).astype(np.uint64)
+    b = a.copy()
+    for at in (30, 80):
+        b[at : at + 8] = rng.integers(1, 1 << 62, 8)
+    b[:5] = b[-5:] = 0
+    parts = [part[:2] for part in passages.similar_parts(a, b, 80)]
+    assert parts == [(5, 80), (38, 115)]
