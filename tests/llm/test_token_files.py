@@ -42,6 +42,12 @@ def test_coder_learns():
     assert sum(map(len, range_coder.encode(ids))) < 0.6 * len(ids)  # 16 bits each before
 
 
+def test_coder_knows_common_ids():
+    """Ids in random order, of which 50 occur: 5.6 bits each are needed."""
+    ids = np.random.default_rng(5).choice(np.random.default_rng(6).integers(0, 49_000, 50), 40_000)
+    assert 8 * sum(map(len, range_coder.encode(ids))) < 6.5 * len(ids)
+
+
 PARTS = ["<|endoftext|>", "don't", "I'LL", "a\x1cb", " ", " ", "é", " ́x", "ΣΑΣ", "İx", "ﬁ", "Ⅷ9²", "日本", "##", "'s'", "\x00", "𝔘", "×÷", "퟿"]
 
 
