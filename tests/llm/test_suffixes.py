@@ -65,3 +65,32 @@ def test_suffix_array_and_prefixes():
         for k in range(1, size):
             a, b = text[order[k - 1] :], text[order[k] :]
             assert shared[k] == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def test_later_rows():
+    """All but the first place of each group, however often that one occurs."""
+    new = np.array([True, False, False, True, True, False, False])
+    assert suffixes._later(new, np.array([5, 3, 4, 9, 2, 2, 7])).tolist() == [0, 2, 5, 6]
+    assert suffixes._later(new[:0], np.zeros(0, int)).tolist() == []
+
+
+def test_texts_are_hashed_once(spark, frame, monkeypatch):
+    """Texts are hashed once, however many steps use their anchors."""
+    seen, marks = spark.sparkContext.accumulator(0), suffixes._marks
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield from marks(iter([batch]))
+
+    monkeypatch.setattr(suffixes, "_marks", counted)
+    docs = odd_documents()
+    assert found(suffixes.without_repeats(frame(docs, "doc_id long, text string"))) == brute(docs)
+    assert seen.value == len(docs)
+
+
+def test_prefixes_of_some_suffixes():
+    """Both suffixes move on behind a byte in which they differ."""
+    data = np.frombuffer(b"abcdxefghi--abcdyefghi", np.uint8)
+    order = np.array([0, 12, 1, 13, 2, 14, 3, 15, 4, 16, 5, 17])
+    assert suffixes.common_prefixes(data, order)[1::2].tolist() == [4, 3, 2, 1, 0, 5]
