@@ -143,3 +143,23 @@ def test_similar_parts_may_overlap():
     b[:5] = b[-5:] = 0
     parts = [part[:2] for part in passages.similar_parts(a, b, 80)]
     assert parts == [(5, 80), (38, 115)]
+
+
+def test_texts_are_hashed_once(spark, frame, monkeypatch):
+    """The windows of a text are computed once, for counting and for use."""
+    seen, windows = spark.sparkContext.accumulator(0), passages._windows
+
+    def counted(span):
+        def run(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield from windows(span)(iter([batch]))
+
+        return run
+
+    monkeypatch.setattr(passages, "_windows", counted)
+    rng = random.Random(9)
+    shared = [f"w{i}" for i in range(60)]  # invented text
+    docs = [(d, " ".join(shared + [f"v{rng.randrange(5000)}" for _ in range(60)])) for d in range(4)]
+    rows = passages.repeated_passages(frame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows} == {1, 2, 3} and seen.value == len(docs)
